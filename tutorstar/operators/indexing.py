@@ -1,10 +1,15 @@
 """Dense, repeatable row numbers over a global order without a single-task window.
 
 `Window.orderBy(...)` with no partition moves every row into one task. Instead the rows are
-range-partitioned and sorted (Spark's `orderBy`), tagged with `monotonically_increasing_id`
-(partition index in the upper bits, position within the partition in the lower 33 bits), and
-fixed with a reliable checkpoint. Per-partition row counts, one small row per partition, give
-each partition's offset; the index is offset + position + 1.
+range-partitioned and sorted (Spark's `orderBy`) and tagged with `monotonically_increasing_id`
+(partition index in the upper bits, position within the partition in the lower 33 bits).
+Per-partition row counts, one small row per partition, give each partition's offset; the index
+is offset + position + 1.
+
+The numbering survives recomputation after a lost executor: range bounds come from a seeded
+sample of the same input, each partition is sorted on the given order, and offsets depend only
+on per-partition counts. Rows that tie on the whole order may swap numbers, which is why the
+order should cover every column that distinguishes rows.
 """
 
 from __future__ import annotations
@@ -12,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tutorstar.sources.tables import checkpoint
 
 _LOCAL_BITS = 33
 
@@ -23,7 +27,7 @@ def dense_index(df: DataFrame, order: list[Column], start: int = 0, name: str =
     Rows that tie on every ordering column may take their numbers in either order; give the
     full row as the order when the numbering must be repeatable.
     """
-    tagged = checkpoint(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     # One row per non-empty partition: the number of partitions bounds this table.

@@ -63,7 +63,11 @@ TUTORS = DimensionSpec(
      ("contract_rate", "decimal(10,2)"), ("active_students", "int")),
 )
 
-_OPEN = ts_lit(settings.OPEN_END)
+
+
+def _open() -> Column:
+    return ts_lit(settings.OPEN_END)
+
 _CHANGE_TAGS = [settings.INSERT, settings.UPDATE]
 
 
@@ -93,7 +97,7 @@ def init_versions(raw: DataFrame, spec: DimensionSpec,
         *_typed_attrs(spec),
         F.col("created").alias("created_ts"),
         F.col("updated").alias("effective_start_ts"),
-        _OPEN.alias("effective_end_ts"),
+        _open().alias("effective_end_ts"),
         F.lit(True).alias("is_current"),
         F.coalesce(sbid, F.lit("migration")).alias("source_batch_id"),
         F.when(sbid.isNull(), c).otherwise(F.col("ingest_ts")).alias("raw_ingest_ts"),
@@ -132,7 +136,7 @@ def _close(versions: DataFrame, spec: DimensionSpec, winner: Column, next_update
     """Set end and current flag: non-winners close at their own clock; winners stay open until
     the next UPDATE drop of their key."""
     end = (F.when(~winner, F.col("slv_ingest_ts"))
-           .when(next_update.isNull(), _OPEN)
+           .when(next_update.isNull(), _open())
            .otherwise(load_clock(next_update)))
     current = winner & next_update.isNull()
     return (versions.withColumn("effective_end_ts", end)
@@ -140,34 +144,73 @@ def _close(versions: DataFrame, spec: DimensionSpec, winner: Column, next_update
             .select(*spec.columns))
 
 
-def rebuild(raw: DataFrame, spec: DimensionSpec, through: dt.date | None = None,
-            before: dt.date | None = None) -> DataFrame:
-    """The dimension after replaying the snapshot and every change drop in date order,
-    optionally only the drops up to `through` or strictly before `before`."""
-    init = init_versions(raw, spec)
-    changes = change_rows(raw)
-    if through is not None:
-        changes = changes.where(F.col("ingest_date") <= F.lit(through))
-    if before is not None:
-        changes = changes.where(F.col("ingest_date") < F.lit(before))
-    versions = _numbered_changes(changes, spec, _max_sk(init, spec))
+def advance(prev: DataFrame, raw: DataFrame, spec: DimensionSpec, drops: list[dt.date],
+            snapshots: bool = False) -> DataFrame:
+    """The dimension after applying change drops `drops` (ascending, all later than the drops
+    already in `prev`) to `prev`, exactly as applying them one at a time in order would.
 
+    With `snapshots`, returns the whole dimension after every drop in `drops`, tagged with
+    `snapshot_date`; otherwise only the dimension after the last one."""
+    drops = sorted(drops)
+    if not drops:
+        return prev.withColumn("snapshot_date", F.lit(None).cast("date")) if snapshots else prev
+    changes = change_rows(raw).where(F.col("ingest_date").isin(*drops))
+    versions = _numbered_changes(changes, spec, _max_sk(prev, spec))
+
+    base_drop = drops[0] - dt.timedelta(days=1)
     per_drop = versions.groupBy(spec.key, "_drop").agg(
         F.max(F.struct("_updated", spec.sk))[spec.sk].alias("_win"),
         F.max("_is_update").alias("_has_update"),
     )
-    snapshot_keys = init.select(spec.key).distinct().select(
-        spec.key, F.lit(settings.MIGRATION_DATE).alias("_drop"),
+    open_keys = prev.where(F.col("is_current")).select(spec.key).distinct().select(
+        spec.key, F.lit(base_drop).alias("_drop"),
         F.lit(None).cast("int").alias("_win"), F.lit(False).alias("_has_update"))
     later = Window.partitionBy(spec.key).orderBy("_drop").rowsBetween(1, Window.unboundedFollowing)
-    timeline = per_drop.unionByName(snapshot_keys).withColumn(
+    timeline = per_drop.unionByName(open_keys).withColumn(
         "_next_update", F.min(F.when(F.col("_has_update"), F.col("_drop"))).over(later))
 
-    first_update = timeline.where(F.col("_drop") == F.lit(settings.MIGRATION_DATE)).select(spec.key, "_next_update")
-    old = _close(init.join(first_update, spec.key, "left"), spec, F.lit(True), F.col("_next_update"))
-    new = versions.join(timeline.select(spec.key, "_drop", "_win", "_next_update"), [spec.key, "_drop"])
-    new = _close(new, spec, F.col(spec.sk) == F.col("_win"), F.col("_next_update"))
-    return old.unionByName(new)
+    first_update = timeline.where(F.col("_drop") == F.lit(base_drop)).select(spec.key, "_next_update")
+    still_open = (prev.where(F.col("is_current")).join(first_update, spec.key, "left")
+                  .withColumn("_win", F.col(spec.sk)).withColumn("_drop", F.lit(base_drop)))
+    closed = (prev.where(~F.col("is_current"))
+              .withColumn("_win", F.lit(None).cast("int")).withColumn("_next_update", F.lit(None).cast("date"))
+              .withColumn("_drop", F.lit(base_drop)))
+    new = (versions.join(timeline.select(spec.key, "_drop", "_win", "_next_update"), [spec.key, "_drop"])
+           .withColumn("effective_end_ts", F.lit(None).cast("timestamp_ntz"))
+           .withColumn("is_current", F.lit(None).cast("boolean")))
+    rows = (closed.select(*spec.columns, "_win", "_next_update", "_drop", F.lit(True).alias("_kept_as_is"))
+            .unionByName(still_open.select(*spec.columns, "_win", "_next_update", "_drop", F.lit(False).alias("_kept_as_is")))
+            .unionByName(new.select(*spec.columns, "_win", "_next_update", "_drop", F.lit(False).alias("_kept_as_is"))))
+
+    if snapshots:
+        dates = F.array(*[F.lit(d) for d in drops])
+        rows = rows.withColumn("snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("_drop"))))
+        as_of = F.col("snapshot_date")
+    else:
+        as_of = F.lit(drops[-1])
+    nxt = F.when(F.col("_next_update") <= as_of, F.col("_next_update"))
+    winner = F.col(spec.sk) == F.col("_win")
+    end = (F.when(F.col("_kept_as_is"), F.col("effective_end_ts"))
+           .when(~winner, F.col("slv_ingest_ts"))
+           .when(nxt.isNull(), _open())
+           .otherwise(load_clock(nxt)))
+    current = F.when(F.col("_kept_as_is"), F.col("is_current")).otherwise(winner & nxt.isNull())
+    out = rows.withColumn("effective_end_ts", end).withColumn("is_current", current)
+    return out.select(*spec.columns, *(["snapshot_date"] if snapshots else []))
+
+
+def change_drops(raw: DataFrame) -> list[dt.date]:
+    """Drops after the migration that hold change rows, ascending."""
+    return sorted(r[0] for r in change_rows(raw).select("ingest_date").distinct().collect())
+
+
+def rebuild(raw: DataFrame, spec: DimensionSpec, through: dt.date | None = None,
+            before: dt.date | None = None) -> DataFrame:
+    """The dimension after replaying the snapshot and every change drop in date order,
+    optionally only the drops up to `through` or strictly before `before`."""
+    drops = [d for d in change_drops(raw)
+             if (through is None or d <= through) and (before is None or d < before)]
+    return advance(init_versions(raw, spec), raw, spec, drops)
 
 
 def expire(prev: DataFrame, raw: DataFrame, spec: DimensionSpec, drop: dt.date) -> DataFrame:

@@ -65,3 +65,39 @@ def next_load_clock(raw_sessions: DataFrame, sessions: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         [(last_drop, clock_of(nxt) if nxt else None, last_stamp.date() + dt.timedelta(days=1) if last_stamp else None)],
         "last_drop date, next_clock timestamp_ntz, next_business_day date")
+
+
+# DuckDB statements of the same results over the landed tables, used by the tests.
+
+RAW_PARTITION_INVENTORY_SQL = """
+SELECT table_name, ingest_date, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE source_batch_id IS NULL) AS migration_rows,
+  COUNT(DISTINCT source_batch_id) AS batch_ids, MIN(ingest_ts) AS first_ingest_ts, MAX(ingest_ts) AS last_ingest_ts
+FROM (SELECT 'raw_sessions' AS table_name, ingest_date, source_batch_id, ingest_ts FROM raw_sessions
+      UNION ALL SELECT 'raw_students', ingest_date, source_batch_id, ingest_ts FROM raw_students
+      UNION ALL SELECT 'raw_tutors', ingest_date, source_batch_id, ingest_ts FROM raw_tutors)
+GROUP BY ALL
+"""
+
+DROP_CHANGE_COUNTS_SQL = """
+WITH d AS (SELECT ingest_date FROM raw_sessions UNION SELECT ingest_date FROM raw_students
+           UNION SELECT ingest_date FROM raw_tutors)
+SELECT d.ingest_date,
+  (SELECT COUNT(*) FROM raw_sessions r WHERE r.ingest_date = d.ingest_date) AS session_rows,
+  (SELECT COUNT(*) FROM raw_students r WHERE r.ingest_date = d.ingest_date AND change_type = 'INSERT') AS student_inserts,
+  (SELECT COUNT(*) FROM raw_students r WHERE r.ingest_date = d.ingest_date AND change_type = 'UPDATE') AS student_updates,
+  (SELECT COUNT(*) FROM raw_tutors r WHERE r.ingest_date = d.ingest_date AND change_type = 'INSERT') AS tutor_inserts,
+  (SELECT COUNT(*) FROM raw_tutors r WHERE r.ingest_date = d.ingest_date AND change_type = 'UPDATE') AS tutor_updates
+FROM d WHERE d.ingest_date > DATE '2025-12-31'
+"""
+
+BOOK_STATE_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM book_sessions) AS sessions, (SELECT COUNT(*) FROM book_students) AS students,
+  (SELECT COUNT(*) FROM book_students WHERE status = 'Active') AS active_students,
+  (SELECT COUNT(*) FROM book_tutors) AS tutors, (SELECT MAX(stamp) FROM book_sessions) AS last_session_ts
+"""
+
+NEXT_LOAD_CLOCK_SQL = """
+SELECT MAX(ingest_date) AS last_drop, CAST(MAX(ingest_date) + 1 AS TIMESTAMP) + INTERVAL 1 HOUR AS next_clock,
+  (SELECT CAST(MAX(stamp) AS DATE) + 1 FROM book_sessions) AS next_business_day
+FROM raw_sessions
+"""

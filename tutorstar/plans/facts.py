@@ -190,3 +190,93 @@ def load_reconciliation(raw: DataFrame) -> DataFrame:
     return out.select("ingest_date", "raw_rows", "null_key_rows",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in ["facts", "duplicates", "descriptor_errors", "units_errors", "stamp_errors"]])
+
+
+# DuckDB statements of the same results over the landed tables, used by the tests.
+
+# Every emission with a session_id, with its clock, drop and the typed repaired values.
+REPAIRED_EMISSIONS_SQL = """
+SELECT e.*,
+  CAST(e.session_id AS INTEGER) AS f_session_id,
+  CAST(e.student_id AS INTEGER) AS f_student_id,
+  COALESCE(CAST(ROUND(CAST(NULLIF(e.tutor_id, '') AS DOUBLE)) AS INTEGER), 0) AS f_tutor_id,
+  CAST(NULLIF(e.subject_id, '') AS INTEGER) AS f_subject_id,
+  CASE WHEN e.stamp IS NULL OR e.stamp > e.clk THEN e.clk ELSE e.stamp END AS f_session_ts,
+  COALESCE(CASE WHEN CAST(NULLIF(e.duration, '') AS DOUBLE) >= 60
+                THEN CAST(NULLIF(e.duration, '') AS DOUBLE) / 60
+                ELSE CAST(NULLIF(e.duration, '') AS DOUBLE) END, 1.0) AS f_duration,
+  COALESCE(CAST(ROUND(CAST(NULLIF(e.status, '') AS DOUBLE)) AS INTEGER), 0) AS f_status,
+  COALESCE(e.source_batch_id, 'migration') AS f_source_batch_id,
+  COALESCE(e.ingest_ts, e.clk) AS f_raw_ingest_ts
+FROM (SELECT r.*, CASE WHEN r.source_batch_id IS NULL AND {migration_clock}
+                       THEN TIMESTAMP '2025-12-31 01:00:00'
+                       ELSE CAST(r.ingest_date AS TIMESTAMP) + INTERVAL 1 HOUR END AS clk
+      FROM raw_sessions r WHERE r.session_id IS NOT NULL) e
+"""
+
+_FACT_SELECT = """
+SELECT f_session_id AS session_id, f_student_id AS student_id, f_tutor_id AS tutor_id,
+  f_subject_id AS subject_id, f_session_ts AS session_ts, CAST(f_session_ts AS DATE) AS session_date,
+  f_duration AS duration, f_status AS status, f_source_batch_id AS source_batch_id,
+  f_raw_ingest_ts AS raw_ingest_ts, clk AS slv_ingest_ts
+"""
+
+_KEPT_ORDER = """ORDER BY stamp DESC NULLS LAST, ingest_ts DESC NULLS LAST, tutor_id DESC NULLS LAST,
+  subject_id DESC NULLS LAST, duration DESC NULLS LAST, status DESC NULLS LAST,
+  student_id DESC NULLS LAST, source_batch_id DESC NULLS LAST, ingest_date DESC"""
+
+# Migration facts: one per session_id over rows without lineage, on the fixed migration clock.
+HISTORY_FACTS_SQL = (
+    "WITH rep AS (" + REPAIRED_EMISSIONS_SQL.format(migration_clock="TRUE") + "), "
+    "ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY session_id " + _KEPT_ORDER + ") AS rn "
+    "FROM rep WHERE source_batch_id IS NULL) " + _FACT_SELECT + " FROM ranked WHERE rn = 1")
+
+# Daily facts of every drop: one per drop and session_id text.
+_DAILY_RANKED = (
+    "WITH rep AS (" + REPAIRED_EMISSIONS_SQL.format(migration_clock="FALSE") + "), "
+    "ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY ingest_date, session_id " + _KEPT_ORDER + ") AS rn "
+    "FROM rep WHERE source_batch_id IS NOT NULL AND ingest_date > DATE '2025-12-31') ")
+DAILY_FACTS_SQL = _DAILY_RANKED + _FACT_SELECT + ", ingest_date FROM ranked WHERE rn = 1"
+
+LATEST_DROP_FACTS_SQL = (_DAILY_RANKED + _FACT_SELECT +
+                         " FROM ranked WHERE rn = 1 AND ingest_date = (SELECT MAX(ingest_date) FROM raw_sessions)")
+
+BACKFILL_FACTS_SQL = ("SELECT * FROM (" + HISTORY_FACTS_SQL + ") UNION ALL SELECT * EXCLUDE (ingest_date) FROM ("
+                      + DAILY_FACTS_SQL + ")")
+
+# Error log of every daily drop, with the drop.
+ALL_ERRORS_SQL = _DAILY_RANKED + """, judged AS (
+  SELECT *, CASE WHEN rn > 1 THEN 'DUPLICATE_EMISSION'
+                 WHEN tutor_id = '' OR subject_id = '' OR duration = '' OR status = '' THEN 'ERR_INVALID_DESCRIPTOR'
+                 WHEN CAST(NULLIF(duration, '') AS DOUBLE) > 60 THEN 'ERR_UNITS_RANGE'
+                 WHEN stamp > clk THEN 'ERR_INVALID_STAMP' END AS reason
+  FROM ranked)
+SELECT session_id AS raw_session_id, student_id AS raw_student_id, tutor_id AS raw_tutor_id,
+  subject_id AS raw_subject_id, stamp AS raw_stamp, duration AS raw_duration, status AS raw_status,
+  source_batch_id, ingest_ts AS source_ingest_ts, reason AS source_err_desc, clk AS slv_ingest_ts, ingest_date
+FROM judged WHERE reason IS NOT NULL"""
+
+REPAIR_SESSION_ROWS_SQL = ("WITH rep AS (" + REPAIRED_EMISSIONS_SQL.format(migration_clock="FALSE") + ") "
+                           + _FACT_SELECT + ", ingest_date FROM rep")
+
+MAX_TUTOR_TEXT_SQL = "SELECT student_id, MAX(tutor_id) AS latest_tutor FROM raw_sessions GROUP BY student_id"
+
+MONTHS_TOUCHED_SQL = ("SELECT ingest_date, LAST_DAY(session_date) AS eomonth, COUNT(*) AS facts, SUM(duration) AS hours "
+                      "FROM (" + DAILY_FACTS_SQL + ") GROUP BY ALL")
+
+LOAD_RECONCILIATION_SQL = """
+WITH raw_counts AS (
+  SELECT ingest_date, COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE session_id IS NULL) AS null_key_rows
+  FROM raw_sessions WHERE source_batch_id IS NOT NULL AND ingest_date > DATE '2025-12-31' GROUP BY ALL),
+facts AS (SELECT ingest_date, COUNT(*) AS facts FROM (""" + DAILY_FACTS_SQL + """) GROUP BY ALL),
+errs AS (SELECT ingest_date,
+  COUNT(*) FILTER (WHERE source_err_desc = 'DUPLICATE_EMISSION') AS duplicates,
+  COUNT(*) FILTER (WHERE source_err_desc = 'ERR_INVALID_DESCRIPTOR') AS descriptor_errors,
+  COUNT(*) FILTER (WHERE source_err_desc = 'ERR_UNITS_RANGE') AS units_errors,
+  COUNT(*) FILTER (WHERE source_err_desc = 'ERR_INVALID_STAMP') AS stamp_errors
+  FROM (""" + ALL_ERRORS_SQL + """) GROUP BY ALL)
+SELECT r.ingest_date, r.raw_rows, r.null_key_rows, COALESCE(f.facts, 0) AS facts,
+  COALESCE(e.duplicates, 0) AS duplicates, COALESCE(e.descriptor_errors, 0) AS descriptor_errors,
+  COALESCE(e.units_errors, 0) AS units_errors, COALESCE(e.stamp_errors, 0) AS stamp_errors
+FROM raw_counts r LEFT JOIN facts f USING (ingest_date) LEFT JOIN errs e USING (ingest_date)
+"""

@@ -67,15 +67,17 @@ class StepFailed(RuntimeError):
 
 
 class RawDrops:
-    """The three raw tables as landed drop folders (`<root>/<table>/ingest_date=D/`).
+    """The three raw tables, read afresh on every access so that new drops are discovered.
 
-    Each read discovers the drop folders present at that moment; filters on `ingest_date`
-    prune to the folders needed."""
+    `landed` reads drop folders (`<root>/<table>/ingest_date=D/`), the layout the loads prune
+    on; `tables` reads one table per raw table (`<root>/<table>.parquet`)."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, layout: str = "landed"):
+        self.spark, self.root, self.layout = spark, root.rstrip("/"), layout
 
     def table(self, name: str) -> DataFrame:
+        if self.layout == "tables":
+            return read_table(self.spark, self.root, name)
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     @property
@@ -92,10 +94,12 @@ class RawDrops:
 
     def drops(self) -> list[dt.date]:
         """Daily drops after the migration present in any raw table, ascending."""
-        dates = set()
+        dates = None
         for name in RAW_TABLES:
-            dates |= {r[0] for r in self.table(name).select("ingest_date").distinct().collect()}
-        return sorted(d for d in dates if d > settings.MIGRATION_DATE)
+            d = self.table(name).select("ingest_date")
+            dates = d if dates is None else dates.unionByName(d)
+        found = dates.where(F.col("ingest_date") > F.lit(settings.MIGRATION_DATE)).distinct().collect()
+        return sorted(r[0] for r in found)
 
     @staticmethod
     def stage(spark: SparkSession, source_root: str, root: str) -> "RawDrops":
@@ -157,11 +161,22 @@ class SilverStore:
     def write_snapshot(self, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> int:
         return self.write_partitioned(dim.withColumn("snapshot_date", F.lit(drop)), f"dim_{spec.name}", "snapshot_date")
 
-    def record(self, drop: dt.date, counts: dict) -> None:
-        row = [(counts.get("facts"), counts.get("errors"), counts.get("students"), counts.get("tutors"),
-                dt.datetime.now().replace(microsecond=0), drop)]
-        self.write_partitioned(self.spark.createDataFrame(row, LOADS_SCHEMA), "loads", "drop")
-
+    def counts(self, drops: list[dt.date]) -> dict:
+        """Rows stored per table for each of `drops`."""
+        out = {d: {"facts": 0, "errors": 0, "students": 0, "tutors": 0} for d in drops}
+        for key, df, col in [("facts", self.facts(), "load_date"), ("errors", self.errors(), "load_date"),
+                             ("students", self.snapshots(scd2.STUDENTS), "snapshot_date"),
+                             ("tutors", self.snapshots(scd2.TUTORS), "snapshot_date")]:
+            for d, n in df.where(F.col(col).isin(*drops)).groupBy(col).count().collect():
+                out[d][key] = n
+        return out
+
+    def record(self, counts: dict) -> None:
+        """Mark drops as completed, with the rows written per table."""
+        now = dt.datetime.now().replace(microsecond=0)
+        rows = [(c.get("facts"), c.get("errors"), c.get("students"), c.get("tutors"), now, d)
+                for d, c in sorted(counts.items())]
+        self.write_partitioned(self.spark.createDataFrame(rows, LOADS_SCHEMA), "loads", "drop")
 
 def _step(drop: dt.date, name: str, fn):
     try:
@@ -181,49 +196,53 @@ def load_migration(raw: RawDrops, store: SilverStore) -> dict:
         "tutors": _step(d, "init tutors", lambda: store.write_snapshot(
             scd2.init_versions(raw.tutors, scd2.TUTORS), scd2.TUTORS, d)),
     }
-    _step(d, "record", lambda: store.record(d, counts))
+    _step(d, "record", lambda: store.record({d: counts}))
     return counts
 
 
-def _apply_dimension(raw_dim: DataFrame, store: SilverStore, spec: scd2.DimensionSpec, drop: dt.date) -> int:
-    prev = store.dimension(spec, before=drop)
-    if prev is None:
-        prev = scd2.init_versions(raw_dim, spec)
-    return store.write_snapshot(scd2.apply_drop(prev, raw_dim, spec, drop), spec, drop)
+def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date]) -> dict:
+    """Silver load of consecutive drops, with the same result as loading them one at a time in
+    ascending order: facts and error log per drop on each drop's clock, then expire and insert
+    for students and tutors, with one dated snapshot of each dimension per drop.
+
+    Each table is written once for the whole range, replacing exactly the partitions of these
+    drops (so partial output of an unfinished run is overwritten), and every drop is recorded
+    as completed only after all of its tables are written. Stops at the first failed step."""
+    drops = sorted(drops)
+    if not drops:
+        return {}
+    first = drops[0]
+    sessions = raw.sessions.where(F.col("ingest_date").isin(*drops))
+    _step(first, "facts", lambda: store.write_partitioned(
+        fact_plans.batch_facts(sessions, keep_drop=True), "fct_sessions", "load_date"))
+    _step(first, "errors", lambda: store.write_partitioned(
+        fact_plans.session_errors(sessions, keep_drop=True), "err_sessions", "load_date"))
+    for spec, raw_dim in [(scd2.STUDENTS, raw.students), (scd2.TUTORS, raw.tutors)]:
+        def run(spec=spec, raw_dim=raw_dim):
+            prev = store.dimension(spec, before=first)
+            if prev is None:
+                prev = scd2.init_versions(raw_dim, spec)
+            snaps = scd2.advance(prev, raw_dim, spec, drops, snapshots=True)
+            return store.write_partitioned(snaps, f"dim_{spec.name}", "snapshot_date")
+        _step(first, f"{spec.name} expire and insert", run)
+    counts = _step(first, "count", lambda: store.counts(drops))
+    _step(first, "record", lambda: store.record(counts))
+    log.info("loaded drops %s..%s", drops[0], drops[-1])
+    return counts
 
 
 def daily_silver_load(raw: RawDrops, store: SilverStore, drop: dt.date) -> dict:
     """One drop's silver load on clock 01:00 of the drop date: facts, error log, then expire and
-    insert for students and for tutors. Stops at the first failed step, naming it; returns the
-    rows written per table."""
-    sessions = raw.sessions.where(F.col("ingest_date") == F.lit(drop))
-    counts = {
-        "facts": _step(drop, "facts", lambda: store.write_partitioned(
-            fact_plans.batch_facts(sessions, drop, keep_drop=True), "fct_sessions", "load_date")),
-        "errors": _step(drop, "errors", lambda: store.write_partitioned(
-            fact_plans.session_errors(sessions, drop, keep_drop=True), "err_sessions", "load_date")),
-        "students": _step(drop, "students", lambda: _apply_dimension(raw.students, store, scd2.STUDENTS, drop)),
-        "tutors": _step(drop, "tutors", lambda: _apply_dimension(raw.tutors, store, scd2.TUTORS, drop)),
-    }
-    _step(drop, "record", lambda: store.record(drop, counts))
-    log.info("loaded drop %s: %s", drop, counts)
-    return counts
+    insert for students and for tutors. Returns the rows written per table."""
+    return load_drops(raw, store, [drop])[drop]
 
 
-def bootstrap(raw: RawDrops, store: SilverStore, through: dt.date) -> None:
-    """Set-based initial load of the migration and every drop up to `through`: facts and errors
-    of all those drops in one job each, and the dimensions after `through` in closed form."""
+def bootstrap(raw: RawDrops, store: SilverStore, through: dt.date) -> list[dt.date]:
+    """Initial load: the migration and every drop up to `through`."""
     load_migration(raw, store)
-    sessions = raw.sessions.where(F.col("ingest_date") <= F.lit(through))
-    store.write_partitioned(fact_plans.batch_facts(sessions, keep_drop=True), "fct_sessions", "load_date")
-    store.write_partitioned(fact_plans.session_errors(sessions, keep_drop=True), "err_sessions", "load_date")
-    if through > settings.MIGRATION_DATE:
-        store.write_snapshot(scd2.rebuild(raw.students, scd2.STUDENTS, through=through), scd2.STUDENTS, through)
-        store.write_snapshot(scd2.rebuild(raw.tutors, scd2.TUTORS, through=through), scd2.TUTORS, through)
-    done = [d for d in raw.drops() if d <= through]
-    if done:
-        rows = [(None, None, None, None, dt.datetime.now().replace(microsecond=0), d) for d in done]
-        store.write_partitioned(raw.spark.createDataFrame(rows, LOADS_SCHEMA), "loads", "drop")
+    drops = [d for d in raw.drops() if d <= through]
+    load_drops(raw, store, drops)
+    return drops
 
 
 def resume_daily_loads(raw: RawDrops, store: SilverStore) -> list[dt.date]:
@@ -235,8 +254,7 @@ def resume_daily_loads(raw: RawDrops, store: SilverStore) -> list[dt.date]:
         done = store.completed()
     last = max(done)
     todo = [d for d in raw.drops() if d > last]
-    for d in todo:
-        daily_silver_load(raw, store, d)
+    load_drops(raw, store, todo)
     return todo
 
 

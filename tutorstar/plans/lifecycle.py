@@ -132,3 +132,112 @@ def seasonal_signups(students: DataFrame) -> DataFrame:
     d = F.to_date("created")
     return (students.groupBy(F.year(d).alias("year"), cal.season(d).alias("season"))
             .agg(F.count(F.lit(1)).alias("new_students")))
+
+
+# DuckDB statements of the same results over the books, used by the tests.
+
+LATEST_SESSION_SQL = """
+SELECT session_id, student_id, tutor_id, subject_id, stamp, duration, status FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY student_id ORDER BY stamp DESC, session_id DESC) AS rn
+  FROM book_sessions) WHERE rn = 1
+"""
+
+_PERIODS = """
+WITH o AS (
+  SELECT *, LAG(CAST(stamp AS DATE)) OVER (PARTITION BY student_id ORDER BY stamp, session_id) AS prev_day
+  FROM book_sessions),
+p AS (
+  SELECT *, SUM(CASE WHEN prev_day IS NULL OR CAST(stamp AS DATE) - prev_day > 7 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY student_id ORDER BY stamp, session_id ROWS UNBOUNDED PRECEDING) AS period_no
+  FROM o)
+"""
+
+PERIOD_START_SQL = _PERIODS + """
+SELECT session_id, student_id, tutor_id, subject_id, stamp, duration, status FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY student_id ORDER BY period_no DESC, stamp, session_id) AS rn FROM p)
+WHERE rn = 1
+"""
+
+ACTIVITY_PERIODS_SQL = _PERIODS + """
+SELECT student_id, CAST(period_no AS INTEGER) AS period_no,
+  arg_min(session_id, (stamp, session_id)) AS first_session_id, MIN(stamp) AS start_ts, MAX(stamp) AS end_ts,
+  COUNT(*) AS sessions, COUNT(*) FILTER (WHERE status <> 2) AS billable_sessions, SUM(duration) AS hours
+FROM p GROUP BY ALL
+"""
+
+TUTOR_LOAD_SQL = """
+WITH l AS (""" + LATEST_SESSION_SQL + """),
+d AS (SELECT l.tutor_id, COUNT(*) AS n, MAX(s.updated) AS u FROM book_students s JOIN l USING (student_id)
+      WHERE s.status = 'Active' GROUP BY l.tutor_id)
+SELECT t.tutor_id, t.active_students AS recorded_load, COALESCE(d.n, 0) AS derived_load, d.u AS last_change_ts
+FROM book_tutors t LEFT JOIN d USING (tutor_id)
+"""
+
+AVAILABLE_TUTORS_SQL = """
+WITH l AS (""" + LATEST_SESSION_SQL + """)
+SELECT s.student_id, l.tutor_id AS last_tutor_id,
+  COALESCE((SELECT t.active_students < 30 FROM book_tutors t WHERE t.tutor_id = l.tutor_id), FALSE) AS last_tutor_available,
+  (SELECT COUNT(*) FROM book_tutors WHERE active_students < 30) AS open_tutors
+FROM book_students s JOIN l USING (student_id)
+"""
+
+AWAITING_FIRST_SESSION_SQL = """
+SELECT student_id, first_name, last_name, status, created FROM book_students
+WHERE student_id NOT IN (SELECT student_id FROM book_sessions)
+"""
+
+SESSION_CONTEXT_SQL = """
+WITH ps AS (""" + PERIOD_START_SQL + """), l AS (""" + LATEST_SESSION_SQL + """)
+SELECT c.student_id, c.summer_cutoff_month, c.summer_cutoff_day, c.returnable, c.school_year_start_month,
+  ps.session_id AS period_start_id, ps.stamp AS period_start_ts, ps.subject_id AS period_subject_id,
+  ps.tutor_id AS period_tutor_id, l.session_id AS last_session_id, l.stamp AS last_session_ts
+FROM student_calendar c LEFT JOIN ps USING (student_id) LEFT JOIN l USING (student_id)
+"""
+
+_DUE = """
+WITH b AS (SELECT CAST(MAX(stamp) AS DATE) + 1 AS day FROM book_sessions),
+ps AS (""" + PERIOD_START_SQL + """), l AS (""" + LATEST_SESSION_SQL + """),
+due AS (
+  SELECT s.student_id, l.session_id AS last_session_id, l.stamp AS last_session_ts, ps.stamp AS period_start_ts,
+    ps.tutor_id, ps.subject_id
+  FROM book_students s JOIN l USING (student_id) JOIN ps USING (student_id)
+  WHERE s.status = 'Active' AND CAST(l.stamp AS DATE) = (SELECT day FROM b) - 7)
+"""
+
+SESSIONS_DUE_SQL = _DUE + "SELECT * FROM due"
+
+CHURN_FLAGS_SQL = _DUE + """
+SELECT d.student_id, d.subject_id,
+  CAST(CAST(d.last_session_ts AS DATE) - CAST(d.period_start_ts AS DATE) AS INTEGER) AS prep_days,
+  (d.subject_id = 1 AND CAST(d.last_session_ts AS DATE) - CAST(d.period_start_ts AS DATE) > 120)
+  OR (d.subject_id <> 1 AND CAST(d.last_session_ts AS DATE) >
+      make_date(year((SELECT day FROM b)), c.summer_cutoff_month, c.summer_cutoff_day)) AS leaves,
+  d.subject_id <> 1 AND CAST(d.last_session_ts AS DATE) >
+      make_date(year((SELECT day FROM b)), c.summer_cutoff_month, c.summer_cutoff_day) AS returnable_after
+FROM due d JOIN student_calendar c USING (student_id)
+"""
+
+RETURN_CANDIDATES_SQL = """
+WITH l AS (""" + LATEST_SESSION_SQL + """)
+SELECT s.student_id, s.grade, s.grade + 1 AS next_grade, l.tutor_id AS last_tutor_id,
+  COALESCE((SELECT t.active_students < 30 FROM book_tutors t WHERE t.tutor_id = l.tutor_id), FALSE) AS preferred_tutor_open
+FROM book_students s JOIN student_calendar c USING (student_id) LEFT JOIN l USING (student_id)
+WHERE s.status = 'Inactive' AND s.grade < 12 AND c.returnable = 1 AND c.school_year_start_month = 9
+"""
+
+RATE_TIER_AUDIT_SQL = """
+WITH o AS (SELECT year(MIN(created)) AS y FROM book_students)
+SELECT student_id, contract_rate, CAST(year(created) - (SELECT y FROM o) AS INTEGER) AS years,
+  CASE WHEN year(created) - (SELECT y FROM o) < 2 THEN 80 WHEN year(created) - (SELECT y FROM o) < 3 THEN 100
+       ELSE 120 END AS tier_rate,
+  contract_rate = CASE WHEN year(created) - (SELECT y FROM o) < 2 THEN 80
+                       WHEN year(created) - (SELECT y FROM o) < 3 THEN 100 ELSE 120 END AS matches
+FROM book_students
+"""
+
+SEASONAL_SIGNUPS_SQL = """
+SELECT CAST(year(created) AS INTEGER) AS year,
+  CASE WHEN month(created) BETWEEN 9 AND 11 THEN 'fall' WHEN month(created) BETWEEN 6 AND 8 THEN 'summer'
+       ELSE 'spring' END AS season, COUNT(*) AS new_students
+FROM book_students GROUP BY ALL
+"""

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tutorstar import settings
 from tutorstar.functions import calendar as cal
 from tutorstar.functions.repair import ts_lit
+from tutorstar.plans.facts import BACKFILL_FACTS_SQL
 
 DEFAULT_GENERATED_AT = dt.datetime(2026, 4, 1, 6, 0, 0)
 
@@ -24,8 +25,14 @@ ACTIVE_COLUMNS = ["student_id", "first_name", "last_name", "sex", "date_of_birth
                   "contract_rate", "current_subject", "current_tutor", "first_session_ts", "last_session_ts",
                   "lifetime_billable_sessions", "lifetime_cancelled_sessions", "as_of_ts", "gold_generated_at"]
 
-_BILLABLE = F.col("status") != settings.CANCELLED
-_KNOWN_SUBJECT = F.col("subject_id").between(0, 6)
+
+
+def _billable() -> Column:
+    return F.col("status") != settings.CANCELLED
+
+
+def _known_subject() -> Column:
+    return F.col("subject_id").between(0, 6)
 
 
 def current(dim: DataFrame) -> DataFrame:
@@ -85,11 +92,11 @@ def active_students_report(facts: DataFrame, students: DataFrame, tutors: DataFr
     among tutors with a current version."""
     ts_sid = (F.col("session_ts"), F.col("session_id"))
     per_pair = facts.groupBy("student_id", "tutor_id").agg(
-        F.min(F.when(_BILLABLE, F.col("session_ts"))).alias("_first"),
-        F.max(F.when(_BILLABLE, F.col("session_ts"))).alias("_last"),
-        F.count_if(_BILLABLE).alias("_billable"),
-        F.count_if(~_BILLABLE).alias("_cancelled"),
-        F.max(F.when(_KNOWN_SUBJECT, F.struct(*ts_sid, F.col("subject_id")))).alias("_subject"),
+        F.min(F.when(_billable(), F.col("session_ts"))).alias("_first"),
+        F.max(F.when(_billable(), F.col("session_ts"))).alias("_last"),
+        F.count_if(_billable()).alias("_billable"),
+        F.count_if(~_billable()).alias("_cancelled"),
+        F.max(F.when(_known_subject(), F.struct(*ts_sid, F.col("subject_id")))).alias("_subject"),
         F.max(F.struct(*ts_sid)).alias("_latest"),
     )
     names = (current(tutors).groupBy("tutor_id").agg(
@@ -130,7 +137,7 @@ def contractor_utilization(facts: DataFrame, cap: int = settings.TUTOR_CAP) -> D
 
 
 def _subject_facts(facts: DataFrame) -> DataFrame:
-    return (facts.where(_KNOWN_SUBJECT)
+    return (facts.where(_known_subject())
             .withColumn("eomonth", cal.eomonth(F.col("session_date")))
             .withColumn("subject", cal.subject_name(F.col("subject_id"))))
 
@@ -188,3 +195,125 @@ def contractor_name_collisions(tutors: DataFrame) -> DataFrame:
         F.count_distinct("tutor_id").alias("tutors"),
         F.min("tutor_id").alias("min_tutor_id"), F.max("tutor_id").alias("max_tutor_id"))
     return out.where(F.col("tutors") >= 2)
+
+
+# DuckDB statements of the same results over the landed tables, used by the tests.
+
+_DIM_SQL = """
+WITH init AS (
+  SELECT CAST({key} AS INTEGER) AS {sk}, CAST({key} AS INTEGER) AS {key}, {typed},
+    created AS created_ts, updated AS effective_start_ts, TIMESTAMP '9999-12-31 23:59:59' AS effective_end_ts,
+    TRUE AS is_current, COALESCE(source_batch_id, 'migration') AS source_batch_id,
+    CASE WHEN source_batch_id IS NULL THEN TIMESTAMP '2025-12-31 01:00:00' ELSE ingest_ts END AS raw_ingest_ts,
+    TIMESTAMP '2025-12-31 01:00:00' AS slv_ingest_ts, DATE '2025-12-31' AS d
+  FROM {table} WHERE change_type IS NULL),
+chg AS (
+  SELECT r.*, (SELECT COALESCE(MAX({sk}), 0) FROM init)
+      + ROW_NUMBER() OVER (ORDER BY ingest_date, {key} NULLS FIRST, ingest_ts NULLS FIRST, updated NULLS FIRST,
+                           {rest}) AS sk
+  FROM {table} r WHERE change_type IN ('INSERT', 'UPDATE') AND ingest_date > DATE '2025-12-31'),
+ver AS (
+  SELECT CAST(sk AS INTEGER) AS {sk}, CAST({key} AS INTEGER) AS {key}, {typed}, created AS created_ts,
+    CAST(ingest_date AS TIMESTAMP) + INTERVAL 1 HOUR AS effective_start_ts, source_batch_id,
+    ingest_ts AS raw_ingest_ts, CAST(ingest_date AS TIMESTAMP) + INTERVAL 1 HOUR AS slv_ingest_ts,
+    ingest_date AS d,
+    ROW_NUMBER() OVER (PARTITION BY CAST({key} AS INTEGER), ingest_date ORDER BY updated DESC, sk DESC) = 1 AS winner
+  FROM chg),
+upd AS (SELECT DISTINCT CAST({key} AS INTEGER) AS k, ingest_date AS d FROM chg WHERE change_type = 'UPDATE'),
+all_versions AS (
+  SELECT i.* EXCLUDE (effective_end_ts, is_current), TRUE AS winner FROM init i
+  UNION ALL SELECT * FROM ver),
+closed AS (
+  SELECT v.*, (SELECT MIN(u.d) FROM upd u WHERE u.k = v.{key} AND u.d > v.d) AS next_upd FROM all_versions v)
+SELECT {sk}, {key}, {names}, created_ts, effective_start_ts,
+  CASE WHEN NOT winner THEN slv_ingest_ts WHEN next_upd IS NULL THEN TIMESTAMP '9999-12-31 23:59:59'
+       ELSE CAST(next_upd AS TIMESTAMP) + INTERVAL 1 HOUR END AS effective_end_ts,
+  winner AND next_upd IS NULL AS is_current, source_batch_id, raw_ingest_ts, slv_ingest_ts
+FROM closed
+"""
+
+
+def _dimension_sql(table: str, key: str, sk: str, attrs: list[tuple[str, str]]) -> str:
+    sql_types = {"string": "VARCHAR", "date": "DATE", "int": "INTEGER", "decimal(10,2)": "DECIMAL(10,2)"}
+    typed = ", ".join(f"CAST({a} AS {sql_types[t]}) AS {a}" for a, t in attrs)
+    rest = ", ".join(f"{c} NULLS FIRST" for c in [a for a, _ in attrs] + ["created", "change_type", "source_batch_id"])
+    return _DIM_SQL.format(table=table, key=key, sk=sk, typed=typed, rest=rest, names=", ".join(a for a, _ in attrs))
+
+
+STUDENT_DIMENSION_SQL = _dimension_sql("raw_students", "student_id", "student_sk", [
+    ("first_name", "string"), ("last_name", "string"), ("sex", "string"), ("date_of_birth", "date"),
+    ("grade", "int"), ("status", "string"), ("contract_rate", "decimal(10,2)")])
+TUTOR_DIMENSION_SQL = _dimension_sql("raw_tutors", "tutor_id", "tutor_sk", [
+    ("first_name", "string"), ("last_name", "string"), ("sex", "string"), ("date_of_birth", "date"),
+    ("contract_rate", "decimal(10,2)"), ("active_students", "int")])
+
+
+def _with_facts_and_dims(body: str) -> str:
+    return ("WITH f AS (" + BACKFILL_FACTS_SQL + "), s AS (" + STUDENT_DIMENSION_SQL + "), t AS ("
+            + TUTOR_DIMENSION_SQL + "), subj(subject_id, subject) AS (VALUES (1, 'SAT/ACT/PSAT+'), (2, 'Math'), "
+            "(3, 'Science'), (4, 'Foreign Language'), (5, 'Language Arts'), (6, 'Social Studies'), (0, 'Other')), "
+            "st(status, status_name) AS (VALUES (0, 'Completed'), (1, 'No-Show'), (2, 'Cancelled')) " + body)
+
+
+_JOINED = """
+  FROM f JOIN (SELECT * FROM s WHERE is_current) cs ON cs.student_id = f.student_id
+  JOIN (SELECT * FROM t WHERE is_current) ct ON ct.tutor_id = f.tutor_id
+  JOIN subj ON subj.subject_id = f.subject_id JOIN st ON st.status = f.status
+"""
+
+MONTHLY_REVENUE_SQL = _with_facts_and_dims("""
+SELECT strftime(f.session_date, '%B %Y') AS month, LAST_DAY(f.session_date) AS eomonth,
+  SUM(CAST(cs.contract_rate AS DOUBLE) * f.duration) AS revenue,
+  ct.last_name || ', ' || ct.first_name AS contractor, SUM(f.duration) AS hours,
+  SUM(CAST(ct.contract_rate AS DOUBLE) * f.duration) AS expense, CAST(COUNT(*) AS BIGINT) AS sessions,
+  subj.subject, st.status_name AS status
+""" + _JOINED + " GROUP BY ALL")
+
+BILLABLE_REVENUE_SQL = _with_facts_and_dims("""
+SELECT eomonth, revenue, expense, revenue - expense AS margin, hours, sessions FROM (
+SELECT LAST_DAY(f.session_date) AS eomonth, SUM(CAST(cs.contract_rate AS DOUBLE) * f.duration) AS revenue,
+  SUM(CAST(ct.contract_rate AS DOUBLE) * f.duration) AS expense, SUM(f.duration) AS hours,
+  CAST(COUNT(*) AS BIGINT) AS sessions
+""" + _JOINED + " WHERE f.status IN (0, 1) GROUP BY ALL)")
+
+ACTIVE_STUDENTS_SQL = _with_facts_and_dims("""
+, tn AS (SELECT tutor_id, arg_max(last_name || ', ' || first_name, tutor_sk) AS name FROM t WHERE is_current GROUP BY tutor_id)
+SELECT a.student_id, a.first_name, a.last_name, a.sex, a.date_of_birth, a.grade, a.status, a.contract_rate,
+  (SELECT subj.subject FROM f JOIN subj ON subj.subject_id = f.subject_id WHERE f.student_id = a.student_id
+   ORDER BY f.session_ts DESC, f.session_id DESC, f.subject_id DESC LIMIT 1) AS current_subject,
+  (SELECT tn.name FROM f JOIN tn ON tn.tutor_id = f.tutor_id WHERE f.student_id = a.student_id
+   ORDER BY f.session_ts DESC, f.session_id DESC, tn.name DESC LIMIT 1) AS current_tutor,
+  (SELECT MIN(session_ts) FROM f WHERE f.student_id = a.student_id AND f.status <> 2) AS first_session_ts,
+  (SELECT MAX(session_ts) FROM f WHERE f.student_id = a.student_id AND f.status <> 2) AS last_session_ts,
+  (SELECT NULLIF(COUNT(*), 0) FROM f WHERE f.student_id = a.student_id AND f.status <> 2) AS lifetime_billable_sessions,
+  (SELECT COUNT(*) FROM f WHERE f.student_id = a.student_id AND f.status = 2) AS lifetime_cancelled_sessions,
+  (SELECT MAX(slv_ingest_ts) FROM f) AS as_of_ts, TIMESTAMP '2026-04-01 06:00:00' AS gold_generated_at
+FROM s a WHERE a.is_current AND a.status = 'Active'
+""")
+
+UNMATCHED_FACT_KEYS_SQL = _with_facts_and_dims("""
+, flags AS (SELECT f.duration,
+    f.student_id NOT IN (SELECT student_id FROM s WHERE is_current) AS no_s,
+    f.tutor_id NOT IN (SELECT tutor_id FROM t WHERE is_current) AS no_t,
+    f.subject_id IS NULL OR f.subject_id NOT BETWEEN 0 AND 6 AS no_subj,
+    f.status IS NULL OR f.status NOT BETWEEN 0 AND 2 AS no_st FROM f)
+SELECT 'no_current_student' AS reason, COUNT(*) FILTER (WHERE no_s) AS facts, COALESCE(SUM(duration) FILTER (WHERE no_s), 0.0) AS hours FROM flags
+UNION ALL SELECT 'no_current_tutor', COUNT(*) FILTER (WHERE no_t), COALESCE(SUM(duration) FILTER (WHERE no_t), 0.0) FROM flags
+UNION ALL SELECT 'unknown_subject', COUNT(*) FILTER (WHERE no_subj), COALESCE(SUM(duration) FILTER (WHERE no_subj), 0.0) FROM flags
+UNION ALL SELECT 'unknown_status', COUNT(*) FILTER (WHERE no_st), COALESCE(SUM(duration) FILTER (WHERE no_st), 0.0) FROM flags
+""")
+
+CONTRACTOR_UTILIZATION_SQL = _with_facts_and_dims("""
+SELECT tutor_id, LAST_DAY(session_date) AS eomonth, SUM(duration) AS hours, COUNT(*) AS sessions,
+  COUNT(DISTINCT student_id) AS students, COUNT(DISTINCT student_id) / 30.0 AS utilization FROM f GROUP BY ALL
+""")
+
+SUBJECT_DEMAND_SQL = _with_facts_and_dims("""
+SELECT LAST_DAY(f.session_date) AS eomonth, subj.subject, COUNT(*) AS sessions, SUM(f.duration) AS hours,
+  COUNT(DISTINCT f.student_id) AS students FROM f JOIN subj ON subj.subject_id = f.subject_id GROUP BY ALL
+""")
+
+CONTRACTOR_NAME_COLLISIONS_SQL = ("WITH t AS (" + TUTOR_DIMENSION_SQL + ") SELECT last_name || ', ' || first_name "
+                                  "AS contractor, COUNT(DISTINCT tutor_id) AS tutors, MIN(tutor_id) AS min_tutor_id, "
+                                  "MAX(tutor_id) AS max_tutor_id FROM t WHERE is_current GROUP BY ALL "
+                                  "HAVING COUNT(DISTINCT tutor_id) >= 2")

@@ -319,15 +319,14 @@ def daily_extract(spark: SparkSession, root: str, day: dt.date | None = None, se
 
 # Silver loads, resume, reports refresh and the stream.
 
-def _stage(spark: SparkSession, root: str, purpose: str) -> tuple[jobs.RawDrops, jobs.SilverStore, str]:
+def _store(spark: SparkSession, root: str, purpose: str) -> tuple[jobs.RawDrops, jobs.SilverStore, str]:
     base = scratch_dir(spark, purpose)
-    raw = jobs.RawDrops.stage(spark, root, f"{base}/raw")
-    return raw, jobs.SilverStore(spark, f"{base}/silver"), base
+    return jobs.RawDrops(spark, root, layout="tables"), jobs.SilverStore(spark, f"{base}/silver"), base
 
 
 def daily_silver_load(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
     """Load one drop on top of the state after all earlier drops; return that drop's facts."""
-    raw, store, _ = _stage(spark, root, "daily-load")
+    raw, store, _ = _store(spark, root, "daily-load")
     drop = drop or raw.sessions.agg(F.max("ingest_date")).first()[0]
     jobs.bootstrap(raw, store, drop - dt.timedelta(days=1))
     jobs.daily_silver_load(raw, store, drop)
@@ -336,7 +335,7 @@ def daily_silver_load(spark: SparkSession, root: str, drop: dt.date | None = Non
 
 def resume_daily_loads(spark: SparkSession, root: str, last_completed: dt.date = DEFAULT_RESUME_AFTER) -> DataFrame:
     """Restart from a store completed through `last_completed` and load every later drop."""
-    raw, store, _ = _stage(spark, root, "resume")
+    raw, store, _ = _store(spark, root, "resume")
     jobs.bootstrap(raw, store, last_completed)
     jobs.resume_daily_loads(raw, store)
     return jobs.final_facts(store)
@@ -344,12 +343,15 @@ def resume_daily_loads(spark: SparkSession, root: str, last_completed: dt.date =
 
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load all drops, rebuild both gold reports, and return the rows written per report."""
-    raw, store, _ = _stage(spark, root, "refresh")
+    raw, store, _ = _store(spark, root, "refresh")
     jobs.bootstrap(raw, store, max(raw.drops(), default=settings.MIGRATION_DATE))
     counts = jobs.refresh_reports(store)
     return spark.createDataFrame(sorted(counts.items()), "report string, row_count long")
 
 
 def stream_daily_loads(spark: SparkSession, root: str) -> DataFrame:
-    raw, store, base = _stage(spark, root, "stream")
+    """Land the raw tables as drop folders, then ingest them with the streaming job."""
+    base = scratch_dir(spark, "stream")
+    raw = jobs.RawDrops.stage(spark, root, f"{base}/raw")
+    store = jobs.SilverStore(spark, f"{base}/silver")
     return run_stream(raw, store, f"{base}/stream-checkpoint").select(*fact_plans.FACT_COLUMNS)
