@@ -154,7 +154,9 @@ class SilverStore:
     def write_partitioned(self, df: DataFrame, name: str, column: str) -> int:
         """Replace the partitions present in `df`; returns the rows written."""
         seen = Observation(f"{name}-rows")
-        (df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        # Rebalance on the partition column: few files per partition, while adaptive execution
+        # still splits a partition that is too large into several tasks.
+        (df.observe(seen, F.count(F.lit(1)).alias("rows")).hint("rebalance", column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(name)))
         return int(seen.get["rows"])
 
@@ -200,14 +202,15 @@ def load_migration(raw: RawDrops, store: SilverStore) -> dict:
     return counts
 
 
-def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date]) -> dict:
+def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date], keep_history: bool = True) -> dict:
     """Silver load of consecutive drops, with the same result as loading them one at a time in
     ascending order: facts and error log per drop on each drop's clock, then expire and insert
     for students and tutors, with one dated snapshot of each dimension per drop.
 
     Each table is written once for the whole range, replacing exactly the partitions of these
     drops (so partial output of an unfinished run is overwritten), and every drop is recorded
-    as completed only after all of its tables are written. Stops at the first failed step."""
+    as completed only after all of its tables are written. Stops at the first failed step.
+    Without `keep_history` only the dimension snapshot after the last drop is written."""
     drops = sorted(drops)
     if not drops:
         return {}
@@ -222,7 +225,10 @@ def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date]) -> dict:
             prev = store.dimension(spec, before=first)
             if prev is None:
                 prev = scd2.init_versions(raw_dim, spec)
-            snaps = scd2.advance(prev, raw_dim, spec, drops, snapshots=True)
+            if keep_history:
+                snaps = scd2.advance(prev, raw_dim, spec, drops, snapshots=True)
+            else:
+                snaps = scd2.advance(prev, raw_dim, spec, drops).withColumn("snapshot_date", F.lit(drops[-1]))
             return store.write_partitioned(snaps, f"dim_{spec.name}", "snapshot_date")
         _step(first, f"{spec.name} expire and insert", run)
     counts = _step(first, "count", lambda: store.counts(drops))
@@ -237,11 +243,12 @@ def daily_silver_load(raw: RawDrops, store: SilverStore, drop: dt.date) -> dict:
     return load_drops(raw, store, [drop])[drop]
 
 
-def bootstrap(raw: RawDrops, store: SilverStore, through: dt.date) -> list[dt.date]:
-    """Initial load: the migration and every drop up to `through`."""
+def bootstrap(raw: RawDrops, store: SilverStore, through: dt.date, keep_history: bool = False) -> list[dt.date]:
+    """Initial load: the migration and every drop up to `through`, in one set-based pass. By
+    default only the dimension snapshot after `through` is kept, which is all later loads read."""
     load_migration(raw, store)
     drops = [d for d in raw.drops() if d <= through]
-    load_drops(raw, store, drops)
+    load_drops(raw, store, drops, keep_history=keep_history)
     return drops
 
 
