@@ -17,6 +17,7 @@ def data_dir(name: str) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("tutorstar-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))

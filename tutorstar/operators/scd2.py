@@ -144,20 +144,24 @@ def _close(versions: DataFrame, spec: DimensionSpec, winner: Column, next_update
             .select(*spec.columns))
 
 
-def advance(prev: DataFrame, raw: DataFrame, spec: DimensionSpec, drops: list[dt.date],
+def advance(prev: DataFrame, raw: DataFrame, spec: DimensionSpec, drops: list[dt.date] | None,
             snapshots: bool = False) -> DataFrame:
     """The dimension after applying change drops `drops` (ascending, all later than the drops
     already in `prev`) to `prev`, exactly as applying them one at a time in order would.
 
     With `snapshots`, returns the whole dimension after every drop in `drops`, tagged with
-    `snapshot_date`; otherwise only the dimension after the last one."""
-    drops = sorted(drops)
-    if not drops:
-        return prev.withColumn("snapshot_date", F.lit(None).cast("date")) if snapshots else prev
-    changes = change_rows(raw).where(F.col("ingest_date").isin(*drops))
+    `snapshot_date`; otherwise only the dimension after the last one. `drops=None` applies
+    every change drop after the migration (no snapshots)."""
+    if drops is None:
+        changes, base_drop = change_rows(raw), settings.MIGRATION_DATE
+    else:
+        drops = sorted(drops)
+        if not drops:
+            return prev.withColumn("snapshot_date", F.lit(None).cast("date")) if snapshots else prev
+        changes = change_rows(raw).where(F.col("ingest_date").isin(*drops))
+        base_drop = drops[0] - dt.timedelta(days=1)
     versions = _numbered_changes(changes, spec, _max_sk(prev, spec))
 
-    base_drop = drops[0] - dt.timedelta(days=1)
     per_drop = versions.groupBy(spec.key, "_drop").agg(
         F.max(F.struct("_updated", spec.sk))[spec.sk].alias("_win"),
         F.max("_is_update").alias("_has_update"),
@@ -182,12 +186,12 @@ def advance(prev: DataFrame, raw: DataFrame, spec: DimensionSpec, drops: list[dt
             .unionByName(still_open.select(*spec.columns, "_win", "_next_update", "_drop", F.lit(False).alias("_kept_as_is")))
             .unionByName(new.select(*spec.columns, "_win", "_next_update", "_drop", F.lit(False).alias("_kept_as_is"))))
 
-    if snapshots:
+    if snapshots and drops is not None:
         dates = F.array(*[F.lit(d) for d in drops])
         rows = rows.withColumn("snapshot_date", F.explode(F.filter(dates, lambda d: d >= F.col("_drop"))))
         as_of = F.col("snapshot_date")
     else:
-        as_of = F.lit(drops[-1])
+        as_of = F.lit(drops[-1]) if drops is not None else F.col("_next_update")
     nxt = F.when(F.col("_next_update") <= as_of, F.col("_next_update"))
     winner = F.col(spec.sk) == F.col("_win")
     end = (F.when(F.col("_kept_as_is"), F.col("effective_end_ts"))
@@ -196,7 +200,7 @@ def advance(prev: DataFrame, raw: DataFrame, spec: DimensionSpec, drops: list[dt
            .otherwise(load_clock(nxt)))
     current = F.when(F.col("_kept_as_is"), F.col("is_current")).otherwise(winner & nxt.isNull())
     out = rows.withColumn("effective_end_ts", end).withColumn("is_current", current)
-    return out.select(*spec.columns, *(["snapshot_date"] if snapshots else []))
+    return out.select(*spec.columns, *(["snapshot_date"] if snapshots and drops is not None else []))
 
 
 def change_drops(raw: DataFrame) -> list[dt.date]:
@@ -208,6 +212,8 @@ def rebuild(raw: DataFrame, spec: DimensionSpec, through: dt.date | None = None,
             before: dt.date | None = None) -> DataFrame:
     """The dimension after replaying the snapshot and every change drop in date order,
     optionally only the drops up to `through` or strictly before `before`."""
+    if through is None and before is None:
+        return advance(init_versions(raw, spec), raw, spec, None)
     drops = [d for d in change_drops(raw)
              if (through is None or d <= through) and (before is None or d < before)]
     return advance(init_versions(raw, spec), raw, spec, drops)
