@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 
 
-def dense_index(df: DataFrame, order: list[Column], start: int = 0, name: str = "_idx") -> DataFrame:
+def dense_index(df: DataFrame, order: list[Column], start: int | Column = 0, name: str = "_idx") -> DataFrame:
     """`df` with a column `name` numbering its rows start+1, start+2, ... in `order`.
 
     Rows that tie on every ordering column may take their numbers in either order; give the
-    full row as the order when the numbering must be repeatable.
+    full row as the order when the numbering must be repeatable. `start` may be a scalar
+    subquery column, so the offset is computed inside the same plan.
     """
+    start = start if isinstance(start, Column) else F.lit(start)
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
@@ -36,5 +38,5 @@ def dense_index(df: DataFrame, order: list[Column], start: int = 0, name: str =
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = (tagged.withColumn("_pid", pid).withColumn("_pos", pos)
            .join(F.broadcast(offsets), "_pid")
-           .withColumn(name, (F.lit(start) + F.col("_off") + F.col("_pos") + F.lit(1)).cast("long")))
+           .withColumn(name, (start + F.col("_off") + F.col("_pos") + F.lit(1)).cast("long")))
     return out.drop("_mid", "_pid", "_pos", "_off")

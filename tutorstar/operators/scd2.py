@@ -105,12 +105,12 @@ def init_versions(raw: DataFrame, spec: DimensionSpec,
     )
 
 
-def _max_sk(dim: DataFrame, spec: DimensionSpec) -> int:
-    top = dim.agg(F.max(spec.sk)).first()[0]
-    return int(top) if top is not None else 0
+def _max_sk(dim: DataFrame, spec: DimensionSpec) -> Column:
+    """Largest surrogate key of `dim`, 0 when empty, as a scalar subquery."""
+    return F.coalesce(dim.agg(F.max(spec.sk).cast("long")).scalar(), F.lit(0).cast("long"))
 
 
-def _numbered_changes(changes: DataFrame, spec: DimensionSpec, base: int) -> DataFrame:
+def _numbered_changes(changes: DataFrame, spec: DimensionSpec, base: Column) -> DataFrame:
     """Change rows as typed versions, numbered base+1.. by drop, then the in-drop rank order.
 
     Keeps `_drop`, `_updated` and `_is_update` for the current-version rules."""

@@ -52,12 +52,12 @@ def available_tutors(sessions: DataFrame, students: DataFrame, tutors: DataFrame
                      cap: int = settings.TUTOR_CAP) -> DataFrame:
     """Per student with sessions: last tutor, whether that tutor is under the cap, and the
     number of tutors under the cap."""
-    open_count = tutors.where(F.col("active_students") < cap).count()
+    open_count = tutors.where(F.col("active_students") < cap).agg(F.count(F.lit(1))).scalar()
     last = students.select("student_id").join(_last_tutor(sessions), "student_id")
     out = last.join(_open_tutors(tutors, cap).withColumnRenamed("tutor_id", "last_tutor_id"), "last_tutor_id", "left")
     return out.select("student_id", "last_tutor_id",
                       F.coalesce(F.col("_open"), F.lit(False)).alias("last_tutor_available"),
-                      F.lit(open_count).cast("long").alias("open_tutors"))
+                      open_count.cast("long").alias("open_tutors"))
 
 
 def students_awaiting_first_session(sessions: DataFrame, students: DataFrame) -> DataFrame:
@@ -120,9 +120,8 @@ def return_candidates(sessions: DataFrame, students: DataFrame, tutors: DataFram
 
 def contract_rate_tier_audit(students: DataFrame, opening_year: int | None = None) -> DataFrame:
     """Each student's rate against the tier of the year of sign-up."""
-    if opening_year is None:
-        opening_year = students.agg(F.min("created")).first()[0].year
-    years = F.year("created") - F.lit(opening_year)
+    first_year = F.lit(opening_year) if opening_year is not None else students.agg(F.year(F.min("created"))).scalar()
+    years = F.year("created") - first_year
     tier = cal.rate_tier(years)
     return students.select("student_id", "contract_rate", years.cast("int").alias("years"),
                            tier.cast("int").alias("tier_rate"), (F.col("contract_rate") == tier).alias("matches"))

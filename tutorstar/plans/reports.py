@@ -114,7 +114,7 @@ def active_students_report(facts: DataFrame, students: DataFrame, tutors: DataFr
         F.max("_subject")["subject_id"].alias("_subject_id"),
         F.max(tutor_pick)["n"].alias("current_tutor"),
     )
-    as_of = facts.agg(F.max("slv_ingest_ts")).first()[0]
+    as_of = facts.agg(F.max("slv_ingest_ts")).scalar()
     active = current(students).where(F.col("status") == "Active")
     out = active.join(stats, "student_id", "left")
     return out.select(
@@ -123,7 +123,7 @@ def active_students_report(facts: DataFrame, students: DataFrame, tutors: DataFr
         "current_tutor", "first_session_ts", "last_session_ts",
         F.when(F.col("_billable") > 0, F.col("_billable")).cast("long").alias("lifetime_billable_sessions"),
         F.coalesce(F.col("_cancelled"), F.lit(0)).cast("long").alias("lifetime_cancelled_sessions"),
-        F.lit(as_of).cast("timestamp_ntz").alias("as_of_ts"),
+        as_of.alias("as_of_ts"),
         ts_lit(generated_at).alias("gold_generated_at"),
     )
 
