@@ -6,6 +6,7 @@ Silver layout below one root folder (all tables Parquet, with declared schemas):
   err_sessions/load_date=D/      error log of drop D
   dim_students/snapshot_date=D/  the whole student dimension after drop D
   dim_tutors/snapshot_date=D/    the whole tutor dimension after drop D
+  dim_subjects/, dim_appt_status/  the static lookups
   loads/drop=D/                  one row per completed drop with the rows written per table
   gold/active_students/, gold/monthly_rev/
 
@@ -27,7 +28,7 @@ from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, I
                                StructField, StructType, TimestampNTZType)
 
 from tutorstar import settings
-from tutorstar.operators import scd2
+from tutorstar.operators import lookups, scd2
 from tutorstar.plans import facts as fact_plans
 from tutorstar.plans import reports
 from tutorstar.sources.drops import stage_parquet_drops
@@ -163,6 +164,11 @@ class SilverStore:
     def write_snapshot(self, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> int:
         return self.write_partitioned(dim.withColumn("snapshot_date", F.lit(drop)), f"dim_{spec.name}", "snapshot_date")
 
+    def write_lookups(self) -> None:
+        """Declare the two static lookup dimensions."""
+        lookups.seed_subjects(self.spark).write.mode("overwrite").parquet(self.path("dim_subjects"))
+        lookups.seed_statuses(self.spark).write.mode("overwrite").parquet(self.path("dim_appt_status"))
+
     def counts(self, drops: list[dt.date]) -> dict:
         """Rows stored per table for each of `drops`."""
         out = {d: {"facts": 0, "errors": 0, "students": 0, "tutors": 0} for d in drops}
@@ -198,6 +204,7 @@ def load_migration(raw: RawDrops, store: SilverStore) -> dict:
         "tutors": _step(d, "init tutors", lambda: store.write_snapshot(
             scd2.init_versions(raw.tutors, scd2.TUTORS), scd2.TUTORS, d)),
     }
+    _step(d, "lookups", lambda: store.write_lookups())
     _step(d, "record", lambda: store.record({d: counts}))
     return counts
 
