@@ -5,9 +5,9 @@ import pytest
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_dir
 from tutorstar import runs
-from tutorstar.sql import reference_sql
+from tutorstar.sql import statements
 
-STATEMENTS = reference_sql()
+STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

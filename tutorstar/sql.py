@@ -18,7 +18,7 @@ def _init(dimension_sql: str) -> str:
     return "SELECT * FROM (" + dimension_sql + ") WHERE source_batch_id = 'migration' OR slv_ingest_ts = TIMESTAMP '2025-12-31 01:00:00'"
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     return {
         "repair_session_rows": facts.REPAIR_SESSION_ROWS_SQL,
         "load_session_history": facts.HISTORY_FACTS_SQL,
