@@ -95,3 +95,19 @@ def test_faulted_and_copied_day_is_repaired_to_one_fact_per_session(spark):
     assert facts.count() == ids
     assert facts.select("session_id").distinct().count() == ids
     assert facts.where(F.col("duration") > 10).count() == 0
+
+
+def test_load_fails_loudly_on_an_id_that_is_not_numeric(spark):
+    import pytest
+    # Made-up raw row for the test: a malformed session id.
+    rows = [("12a", "7", "1", "2", dt.datetime(2026, 1, 1, 9), "1.0", "0", "dl-20260102",
+             dt.datetime(2026, 1, 2), dt.date(2026, 1, 2))]
+    raw = spark.createDataFrame(rows, drops.raw_schema("raw_sessions").add("ingest_date", "date"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT|malformed"):
+        fact_plans.load_session_batch(raw, dt.date(2026, 1, 2)).collect()
+
+
+def test_reconciliation_law_holds(spark):
+    raw = read_table(spark, data_dir("odd"), "raw_sessions")
+    for r in fact_plans.load_reconciliation(raw).collect():
+        assert r["raw_rows"] == r["null_key_rows"] + r["facts"] + r["duplicates"]

@@ -117,11 +117,20 @@ def load_session_batch(raw: DataFrame, drop: dt.date | None = None, impute_tutor
 
 
 def backfill_session_facts(raw: DataFrame, keep_drop: bool = False) -> DataFrame:
-    """The whole fact table: the migration load and every daily drop, each deduplicated alone."""
-    history = load_session_history(raw)
+    """The whole fact table: the migration load and every daily drop, each deduplicated alone.
+
+    One scan and one aggregation: migration rows (no lineage) group by session_id alone under
+    the migration drop, daily rows by their drop and session_id."""
+    migration = F.col("source_batch_id").isNull()
+    rows = raw.where(F.col("session_id").isNotNull()
+                     & (migration | (F.col("ingest_date") > F.lit(settings.MIGRATION_DATE))))
+    rows = rows.withColumn("_load", F.when(migration, F.lit(settings.MIGRATION_DATE)).otherwise(F.col("ingest_date")))
+    kept = kept_emissions(rows, ["_load", "session_id"])
+    clock = F.when(F.col("source_batch_id").isNull(), ts_lit(settings.MIGRATION_CLOCK)).otherwise(load_clock("_load"))
+    cols = repaired(kept, clock)
     if keep_drop:
-        history = history.withColumn("load_date", F.lit(settings.MIGRATION_DATE))
-    return history.unionByName(batch_facts(raw, keep_drop=keep_drop))
+        cols.append(F.col("_load").alias("load_date"))
+    return kept.select(*cols)
 
 
 def session_errors(raw: DataFrame, drop: dt.date | None = None, keep_drop: bool = False) -> DataFrame:
