@@ -201,6 +201,19 @@ def load_reconciliation(raw: DataFrame) -> DataFrame:
                         for c in ["facts", "duplicates", "descriptor_errors", "units_errors", "stamp_errors"]])
 
 
+
+def late_arrival_report(raw: DataFrame) -> DataFrame:
+    """Per daily drop and lateness in days: facts, hours and distinct students. lateness_days is
+    the drop's business day (the day before the drop) minus the session date: 0 is on time,
+    positive means the session arrived late or was backdated and restates an earlier period,
+    -1 means a future stamp clamped to the load clock."""
+    facts = batch_facts(raw, keep_drop=True)
+    lateness = F.datediff(F.date_sub(F.col("load_date"), 1), F.col("session_date"))
+    return (facts.groupBy(F.col("load_date").alias("ingest_date"), lateness.alias("lateness_days"))
+            .agg(F.count(F.lit(1)).alias("facts"), F.sum("duration").alias("hours"),
+                 F.count_distinct("student_id").alias("students")))
+
+
 # DuckDB statements of the same results over the landed tables, used by the tests.
 
 # Every emission with a session_id, with its clock, drop and the typed repaired values.
@@ -289,3 +302,7 @@ SELECT r.ingest_date, r.raw_rows, r.null_key_rows, COALESCE(f.facts, 0) AS facts
   COALESCE(e.units_errors, 0) AS units_errors, COALESCE(e.stamp_errors, 0) AS stamp_errors
 FROM raw_counts r LEFT JOIN facts f USING (ingest_date) LEFT JOIN errs e USING (ingest_date)
 """
+
+LATE_ARRIVAL_SQL = ("SELECT ingest_date, CAST((ingest_date - 1) - session_date AS INTEGER) AS lateness_days, "
+                    "COUNT(*) AS facts, SUM(duration) AS hours, COUNT(DISTINCT student_id) AS students FROM ("
+                    + DAILY_FACTS_SQL + ") GROUP BY ALL")

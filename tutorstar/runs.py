@@ -87,6 +87,10 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return fact_plans.load_reconciliation(_t(spark, root, "raw_sessions"))
 
 
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return fact_plans.late_arrival_report(_t(spark, root, "raw_sessions"))
+
+
 # Type-2 dimensions.
 
 def init_student_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,7 @@ def statements() -> dict[str, str]:
         "max_tutor_text_per_student": facts.MAX_TUTOR_TEXT_SQL,
         "months_touched_by_drop": facts.MONTHS_TOUCHED_SQL,
         "load_reconciliation": facts.LOAD_RECONCILIATION_SQL,
+        "late_arrival_report": facts.LATE_ARRIVAL_SQL,
         "rebuild_student_dimension_history": reports.STUDENT_DIMENSION_SQL,
         "rebuild_tutor_dimension_history": reports.TUTOR_DIMENSION_SQL,
         "student_dimension_as_of": _as_of(reports.STUDENT_DIMENSION_SQL),
