@@ -197,6 +197,25 @@ def contractor_name_collisions(tutors: DataFrame) -> DataFrame:
     return out.where(F.col("tutors") >= 2)
 
 
+
+def student_retention_cohorts(facts: DataFrame, offsets: tuple[int, ...] = (1, 3, 6)) -> DataFrame:
+    """Monthly cohorts of students by the month of their first billable session, and how many
+    of each cohort still have a billable session 1, 3 and 6 months later.
+
+    Facts are reduced to one row per student and active month before the cohort join, so the
+    work grows with student-months, not with sessions."""
+    billable = facts.where(_billable())
+    months = billable.select("student_id", F.trunc("session_date", "month").alias("month")).distinct()
+    cohorts = months.groupBy("student_id").agg(F.min("month").alias("cohort"))
+    joined = months.join(cohorts, "student_id").withColumn("k", F.months_between("month", "cohort").cast("int"))
+    out = joined.groupBy("cohort").agg(
+        F.count_if(F.col("k") == 0).alias("cohort_students"),
+        *[F.count_if(F.col("k") == k).alias(f"retained_{k}") for k in offsets])
+    return out.select(F.last_day("cohort").alias("cohort_month"), F.col("cohort_students").cast("long"),
+                      *[F.col(f"retained_{k}").cast("long") for k in offsets],
+                      *[(F.col(f"retained_{k}") / F.col("cohort_students")).alias(f"retention_{k}") for k in offsets])
+
+
 # DuckDB statements of the same results over the landed tables, used by the tests.
 
 _DIM_SQL = """
@@ -317,3 +336,16 @@ CONTRACTOR_NAME_COLLISIONS_SQL = ("WITH t AS (" + TUTOR_DIMENSION_SQL + ") SELEC
                                   "AS contractor, COUNT(DISTINCT tutor_id) AS tutors, MIN(tutor_id) AS min_tutor_id, "
                                   "MAX(tutor_id) AS max_tutor_id FROM t WHERE is_current GROUP BY ALL "
                                   "HAVING COUNT(DISTINCT tutor_id) >= 2")
+
+STUDENT_RETENTION_SQL = _with_facts_and_dims("""
+, m AS (SELECT DISTINCT student_id, date_trunc('month', session_date) AS month FROM f WHERE status <> 2),
+c AS (SELECT student_id, MIN(month) AS cohort FROM m GROUP BY student_id),
+j AS (SELECT c.cohort, datediff('month', c.cohort, m.month) AS k FROM m JOIN c USING (student_id))
+SELECT LAST_DAY(cohort) AS cohort_month, COUNT(*) FILTER (WHERE k = 0) AS cohort_students,
+  COUNT(*) FILTER (WHERE k = 1) AS retained_1, COUNT(*) FILTER (WHERE k = 3) AS retained_3,
+  COUNT(*) FILTER (WHERE k = 6) AS retained_6,
+  COUNT(*) FILTER (WHERE k = 1) / COUNT(*) FILTER (WHERE k = 0) AS retention_1,
+  COUNT(*) FILTER (WHERE k = 3) / COUNT(*) FILTER (WHERE k = 0) AS retention_3,
+  COUNT(*) FILTER (WHERE k = 6) / COUNT(*) FILTER (WHERE k = 0) AS retention_6
+FROM j GROUP BY cohort
+""")

@@ -193,6 +193,10 @@ def approx_monthly_active_students(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_monthly_active_students(_facts(spark, root))
 
 
+def student_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.student_retention_cohorts(_facts(spark, root))
+
+
 def export_student_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The active-student report as text, newest last session first, written as one file."""
     report = active_students_report(spark, root)
