@@ -306,3 +306,14 @@ FROM raw_counts r LEFT JOIN facts f USING (ingest_date) LEFT JOIN errs e USING (
 LATE_ARRIVAL_SQL = ("SELECT ingest_date, CAST((ingest_date - 1) - session_date AS INTEGER) AS lateness_days, "
                     "COUNT(*) AS facts, SUM(duration) AS hours, COUNT(DISTINCT student_id) AS students FROM ("
                     + DAILY_FACTS_SQL + ") GROUP BY ALL")
+
+# Latest drop's facts with a missing subject defaulted to test prep.
+IMPUTED_SUBJECT_SQL = LATEST_DROP_FACTS_SQL.replace(
+    "f_subject_id AS subject_id", "COALESCE(f_subject_id, 1) AS subject_id")
+
+# Latest drop's facts with a missing tutor taken from the student's greatest known tutor text.
+IMPUTED_TUTOR_SQL = LATEST_DROP_FACTS_SQL.replace(
+    "f_tutor_id AS tutor_id",
+    "CASE WHEN tutor_id IS NULL OR tutor_id = '' THEN COALESCE((SELECT CAST(ROUND(CAST(MAX(k.tutor_id) AS DOUBLE)) "
+    "AS INTEGER) FROM raw_sessions k WHERE k.student_id = ranked.student_id AND k.tutor_id <> ''), 0) "
+    "ELSE f_tutor_id END AS tutor_id")

@@ -230,7 +230,7 @@ chg AS (
   SELECT r.*, (SELECT COALESCE(MAX({sk}), 0) FROM init)
       + ROW_NUMBER() OVER (ORDER BY ingest_date, {key} NULLS FIRST, ingest_ts NULLS FIRST, updated NULLS FIRST,
                            {rest}) AS sk
-  FROM {table} r WHERE change_type IN ('INSERT', 'UPDATE') AND ingest_date > DATE '2025-12-31'),
+  FROM {table} r WHERE change_type IN ('INSERT', 'UPDATE') AND ingest_date > DATE '2025-12-31' {limit}),
 ver AS (
   SELECT CAST(sk AS INTEGER) AS {sk}, CAST({key} AS INTEGER) AS {key}, {typed}, created AS created_ts,
     CAST(ingest_date AS TIMESTAMP) + INTERVAL 1 HOUR AS effective_start_ts, source_batch_id,
@@ -252,11 +252,63 @@ FROM closed
 """
 
 
-def _dimension_sql(table: str, key: str, sk: str, attrs: list[tuple[str, str]]) -> str:
+def _dimension_sql(table: str, key: str, sk: str, attrs: list[tuple[str, str]], limit: str = "") -> str:
     sql_types = {"string": "VARCHAR", "date": "DATE", "int": "INTEGER", "decimal(10,2)": "DECIMAL(10,2)"}
     typed = ", ".join(f"CAST({a} AS {sql_types[t]}) AS {a}" for a, t in attrs)
     rest = ", ".join(f"{c} NULLS FIRST" for c in [a for a, _ in attrs] + ["created", "change_type", "source_batch_id"])
-    return _DIM_SQL.format(table=table, key=key, sk=sk, typed=typed, rest=rest, names=", ".join(a for a, _ in attrs))
+    return _DIM_SQL.format(table=table, key=key, sk=sk, typed=typed, rest=rest, names=", ".join(a for a, _ in attrs),
+                           limit=limit)
+
+
+_STUDENT_ATTRS = [("first_name", "string"), ("last_name", "string"), ("sex", "string"), ("date_of_birth", "date"),
+                  ("grade", "int"), ("status", "string"), ("contract_rate", "decimal(10,2)")]
+_TUTOR_ATTRS = [("first_name", "string"), ("last_name", "string"), ("sex", "string"), ("date_of_birth", "date"),
+                ("contract_rate", "decimal(10,2)"), ("active_students", "int")]
+
+
+def _step_sql(table: str, key: str, sk: str, attrs: list[tuple[str, str]], drop: str, step: str) -> str:
+    """One drop's expire, insert or apply, on the dimension replayed up to the drop before."""
+    sql_types = {"string": "VARCHAR", "date": "DATE", "int": "INTEGER", "decimal(10,2)": "DECIMAL(10,2)"}
+    typed = ", ".join(f"CAST({a} AS {sql_types[t]}) AS {a}" for a, t in attrs)
+    rest = ", ".join(f"{c} NULLS FIRST" for c in [a for a, _ in attrs] + ["created", "change_type", "source_batch_id"])
+    names = ", ".join(a for a, _ in attrs)
+    clock = f"(TIMESTAMP '{drop} 01:00:00')"
+    prev = _dimension_sql(table, key, sk, attrs, limit=f"AND ingest_date < DATE '{drop}'")
+    expire = f"""SELECT {sk}, {key}, {names}, created_ts, effective_start_ts,
+      CASE WHEN is_current AND {key} IN (SELECT CAST({key} AS INTEGER) FROM {table}
+           WHERE ingest_date = DATE '{drop}' AND change_type = 'UPDATE') THEN {clock} ELSE effective_end_ts END
+        AS effective_end_ts,
+      is_current AND {key} NOT IN (SELECT CAST({key} AS INTEGER) FROM {table}
+           WHERE ingest_date = DATE '{drop}' AND change_type = 'UPDATE') AS is_current,
+      source_batch_id, raw_ingest_ts, slv_ingest_ts FROM p"""
+    insert = f"""SELECT {sk}, {key}, {names}, created_ts, {clock} AS effective_start_ts,
+      CASE WHEN rn = 1 THEN TIMESTAMP '9999-12-31 23:59:59' ELSE {clock} END AS effective_end_ts, rn = 1 AS is_current,
+      source_batch_id, ingest_ts AS raw_ingest_ts, {clock} AS slv_ingest_ts
+    FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY updated DESC, {sk} DESC) AS rn FROM (
+      SELECT CAST((SELECT COALESCE(MAX({sk}), 0) FROM p) + ROW_NUMBER() OVER (
+               ORDER BY {key} NULLS FIRST, ingest_ts NULLS FIRST, updated NULLS FIRST, {rest}) AS INTEGER) AS {sk},
+        CAST({key} AS INTEGER) AS {key}, {typed}, created AS created_ts, updated, source_batch_id, ingest_ts
+      FROM {table} WHERE ingest_date = DATE '{drop}' AND change_type IN ('INSERT', 'UPDATE')))"""
+    body = {"expire": expire, "insert": insert, "apply": f"{expire} UNION ALL {insert}"}[step]
+    return f"WITH p AS ({prev}) {body}"
+
+
+def _init_sql(table: str, key: str, sk: str, attrs: list[tuple[str, str]]) -> str:
+    sql_types = {"string": "VARCHAR", "date": "DATE", "int": "INTEGER", "decimal(10,2)": "DECIMAL(10,2)"}
+    typed = ", ".join(f"CAST({a} AS {sql_types[t]}) AS {a}" for a, t in attrs)
+    return f"""SELECT CAST({key} AS INTEGER) AS {sk}, CAST({key} AS INTEGER) AS {key}, {typed}, created AS created_ts,
+      updated AS effective_start_ts, TIMESTAMP '9999-12-31 23:59:59' AS effective_end_ts, TRUE AS is_current,
+      COALESCE(source_batch_id, 'migration') AS source_batch_id,
+      CASE WHEN source_batch_id IS NULL THEN TIMESTAMP '2025-12-31 01:00:00' ELSE ingest_ts END AS raw_ingest_ts,
+      TIMESTAMP '2025-12-31 01:00:00' AS slv_ingest_ts FROM {table} WHERE change_type IS NULL"""
+
+
+STUDENT_INIT_SQL = _init_sql("raw_students", "student_id", "student_sk", _STUDENT_ATTRS)
+TUTOR_INIT_SQL = _init_sql("raw_tutors", "tutor_id", "tutor_sk", _TUTOR_ATTRS)
+STUDENT_STEP_SQL = {step: _step_sql("raw_students", "student_id", "student_sk", _STUDENT_ATTRS, "2026-01-01", step)
+                    for step in ["expire", "insert", "apply"]}
+TUTOR_STEP_SQL = {step: _step_sql("raw_tutors", "tutor_id", "tutor_sk", _TUTOR_ATTRS, "2026-01-01", step)
+                  for step in ["expire", "insert", "apply"]}
 
 
 STUDENT_DIMENSION_SQL = _dimension_sql("raw_students", "student_id", "student_sk", [

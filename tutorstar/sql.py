@@ -14,10 +14,6 @@ def _as_of(dimension_sql: str) -> str:
             "AND effective_end_ts > TIMESTAMP '2026-02-15 12:00:00'")
 
 
-def _init(dimension_sql: str) -> str:
-    return "SELECT * FROM (" + dimension_sql + ") WHERE source_batch_id = 'migration' OR slv_ingest_ts = TIMESTAMP '2025-12-31 01:00:00'"
-
-
 def statements() -> dict[str, str]:
     return {
         "repair_session_rows": facts.REPAIR_SESSION_ROWS_SQL,
@@ -31,6 +27,16 @@ def statements() -> dict[str, str]:
         "months_touched_by_drop": facts.MONTHS_TOUCHED_SQL,
         "load_reconciliation": facts.LOAD_RECONCILIATION_SQL,
         "late_arrival_report": facts.LATE_ARRIVAL_SQL,
+        "impute_missing_subject": facts.IMPUTED_SUBJECT_SQL,
+        "impute_missing_tutor": facts.IMPUTED_TUTOR_SQL,
+        "init_student_dimension": reports.STUDENT_INIT_SQL,
+        "init_tutor_dimension": reports.TUTOR_INIT_SQL,
+        "expire_student_versions": reports.STUDENT_STEP_SQL["expire"],
+        "insert_student_versions": reports.STUDENT_STEP_SQL["insert"],
+        "apply_student_changes": reports.STUDENT_STEP_SQL["apply"],
+        "expire_tutor_versions": reports.TUTOR_STEP_SQL["expire"],
+        "insert_tutor_versions": reports.TUTOR_STEP_SQL["insert"],
+        "apply_tutor_changes": reports.TUTOR_STEP_SQL["apply"],
         "rebuild_student_dimension_history": reports.STUDENT_DIMENSION_SQL,
         "rebuild_tutor_dimension_history": reports.TUTOR_DIMENSION_SQL,
         "student_dimension_as_of": _as_of(reports.STUDENT_DIMENSION_SQL),
