@@ -37,8 +37,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the shared folder for one run's intermediate tables."""
     return f"{shared_dir(spark)}/tutorstar-{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder: fixes a result and cuts its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
