@@ -31,11 +31,12 @@ ERROR_COLUMNS = ["raw_session_id", "raw_student_id", "raw_tutor_id", "raw_subjec
 
 
 def repaired(rows: DataFrame, clock: Column, known_tutor: Column | None = None,
-             default_subject: int | None = None) -> list[Column]:
+             default_subject: int | None = None, migration_at_clock: bool = False) -> list[Column]:
     """Typed fact columns of raw emissions, on load clock `clock`.
 
     `known_tutor` (raw text) replaces a NULL or blank tutor before the default of 0;
-    `default_subject` replaces a NULL or blank subject."""
+    `default_subject` replaces a NULL or blank subject. With `migration_at_clock`, rows without
+    lineage (migration rows) take the clock as raw_ingest_ts, as the fact loads record them."""
     tutor = F.col("tutor_id")
     if known_tutor is not None:
         tutor = F.coalesce(blank_to_null(tutor), known_tutor)
@@ -53,7 +54,8 @@ def repaired(rows: DataFrame, clock: Column, known_tutor: Column | None = None,
         duration_hours("duration").alias("duration"),
         repaired_code("status").alias("status"),
         F.coalesce(F.col("source_batch_id"), F.lit("migration")).alias("source_batch_id"),
-        F.coalesce(F.col("ingest_ts"), clock).alias("raw_ingest_ts"),
+        (F.when(F.col("source_batch_id").isNull(), clock).otherwise(F.coalesce(F.col("ingest_ts"), clock))
+         if migration_at_clock else F.coalesce(F.col("ingest_ts"), clock)).alias("raw_ingest_ts"),
         clock.alias("slv_ingest_ts"),
     ]
 
@@ -84,7 +86,7 @@ def latest_drop(raw: DataFrame) -> dt.date:
 def load_session_history(raw: DataFrame, clock: dt.datetime = settings.MIGRATION_CLOCK) -> DataFrame:
     """Migration load: one fact per session_id text over all rows without lineage, at a fixed clock."""
     kept = kept_emissions(migration_rows(raw), ["session_id"])
-    return kept.select(*repaired(kept, ts_lit(clock)))
+    return kept.select(*repaired(kept, ts_lit(clock), migration_at_clock=True))
 
 
 def known_tutors(raw: DataFrame) -> DataFrame:
@@ -103,7 +105,8 @@ def batch_facts(raw: DataFrame, drop: dt.date | None = None, impute_tutor: bool
         kept = kept.join(known_tutors(raw), "student_id", "left")
         known = F.col("_known_tutor")
     subject = settings.TEST_PREP_SUBJECT if impute_subject else None
-    cols = repaired(kept, load_clock("ingest_date"), known_tutor=known, default_subject=subject)
+    cols = repaired(kept, load_clock("ingest_date"), known_tutor=known, default_subject=subject,
+                    migration_at_clock=True)
     if keep_drop:
         cols.append(F.col("ingest_date").alias("load_date"))
     return kept.select(*cols)
@@ -127,7 +130,7 @@ def backfill_session_facts(raw: DataFrame, keep_drop: bool = False) -> DataFrame
     rows = rows.withColumn("_load", F.when(migration, F.lit(settings.MIGRATION_DATE)).otherwise(F.col("ingest_date")))
     kept = kept_emissions(rows, ["_load", "session_id"])
     clock = F.when(F.col("source_batch_id").isNull(), ts_lit(settings.MIGRATION_CLOCK)).otherwise(load_clock("_load"))
-    cols = repaired(kept, clock)
+    cols = repaired(kept, clock, migration_at_clock=True)
     if keep_drop:
         cols.append(F.col("_load").alias("load_date"))
     return kept.select(*cols)
@@ -236,12 +239,13 @@ FROM (SELECT r.*, CASE WHEN r.source_batch_id IS NULL AND {migration_clock}
       FROM raw_sessions r WHERE r.session_id IS NOT NULL) e
 """
 
-_FACT_SELECT = """
+_SELECT_REPAIRED = """
 SELECT f_session_id AS session_id, f_student_id AS student_id, f_tutor_id AS tutor_id,
   f_subject_id AS subject_id, f_session_ts AS session_ts, CAST(f_session_ts AS DATE) AS session_date,
   f_duration AS duration, f_status AS status, f_source_batch_id AS source_batch_id,
-  f_raw_ingest_ts AS raw_ingest_ts, clk AS slv_ingest_ts
+  {raw_ingest_ts} AS raw_ingest_ts, clk AS slv_ingest_ts
 """
+_FACT_SELECT = _SELECT_REPAIRED.format(raw_ingest_ts="CASE WHEN source_batch_id IS NULL THEN clk ELSE f_raw_ingest_ts END")
 
 _KEPT_ORDER = """ORDER BY stamp DESC NULLS LAST, ingest_ts DESC NULLS LAST, tutor_id DESC NULLS LAST,
   subject_id DESC NULLS LAST, duration DESC NULLS LAST, status DESC NULLS LAST,
@@ -279,7 +283,7 @@ SELECT session_id AS raw_session_id, student_id AS raw_student_id, tutor_id AS r
 FROM judged WHERE reason IS NOT NULL"""
 
 REPAIR_SESSION_ROWS_SQL = ("WITH rep AS (" + REPAIRED_EMISSIONS_SQL.format(migration_clock="FALSE") + ") "
-                           + _FACT_SELECT + ", ingest_date FROM rep")
+                           + _SELECT_REPAIRED.format(raw_ingest_ts="f_raw_ingest_ts") + ", ingest_date FROM rep")
 
 MAX_TUTOR_TEXT_SQL = "SELECT student_id, MAX(tutor_id) AS latest_tutor FROM raw_sessions GROUP BY student_id"
 
