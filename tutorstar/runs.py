@@ -44,60 +44,74 @@ def _dims(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 # Session facts and the error log.
 
 def repair_session_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw session emission with a key, repaired to typed values on its drop's clock; repeats stay."""
     return fact_plans.repair_session_rows(_t(spark, root, "raw_sessions"))
 
 
 def load_session_history(spark: SparkSession, root: str) -> DataFrame:
+    """Migration facts: one per session over rows without lineage, on the fixed migration clock."""
     return fact_plans.load_session_history(_t(spark, root, "raw_sessions"))
 
 
 def load_session_batch(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
+    """Daily facts of one drop (default the latest): one per session, repaired rows kept."""
     return fact_plans.load_session_batch(_t(spark, root, "raw_sessions"), drop)
 
 
 def impute_missing_tutor(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
+    """Daily facts where a missing tutor falls back to the student's known tutor, then 0."""
     return fact_plans.load_session_batch(_t(spark, root, "raw_sessions"), drop, impute_tutor=True)
 
 
 def impute_missing_subject(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
+    """Daily facts where a missing subject becomes test prep."""
     return fact_plans.load_session_batch(_t(spark, root, "raw_sessions"), drop, impute_subject=True)
 
 
 def quarantine_session_errors(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
+    """Error log of one drop: duplicate emissions and defective kept emissions, with raw values."""
     return fact_plans.quarantine_session_errors(_t(spark, root, "raw_sessions"), drop)
 
 
 def backfill_session_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The whole fact table: the migration and every daily drop, each deduplicated on its own."""
     return _facts(spark, root)
 
 
 def backfill_session_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The whole error log: every daily drop judged on its own clock."""
     return fact_plans.session_errors(_t(spark, root, "raw_sessions"))
 
 
 def max_tutor_text_per_student(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's greatest tutor id text over all drops, the known-tutor lookup."""
     return fact_plans.max_tutor_text_per_student(_t(spark, root, "raw_sessions"))
 
 
 def months_touched_by_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Report months each daily drop restates, with fact counts and hours."""
     return fact_plans.months_touched_by_drop(_t(spark, root, "raw_sessions"))
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily drop: raw rows against keyless rows, facts, duplicates and each error kind."""
     return fact_plans.load_reconciliation(_t(spark, root, "raw_sessions"))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily drop and lateness in days: facts, hours and students, showing late and backdated sessions."""
     return fact_plans.late_arrival_report(_t(spark, root, "raw_sessions"))
 
 
 # Type-2 dimensions.
 
 def init_student_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Migration load of the student dimension: one open current version per snapshot row."""
     return scd2.init_versions(_t(spark, root, "raw_students"), scd2.STUDENTS)
 
 
 def init_tutor_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Migration load of the tutor dimension: one open current version per snapshot row."""
     return scd2.init_versions(_t(spark, root, "raw_tutors"), scd2.TUTORS)
 
 
@@ -110,46 +124,57 @@ def _dimension_step(spark: SparkSession, root: str, table: str, spec: scd2.Dimen
 
 
 def insert_student_versions(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+    """Student versions added by one change drop, with dense surrogate keys and one current winner."""
     return _dimension_step(spark, root, "raw_students", scd2.STUDENTS, "insert", drop)
 
 
 def expire_student_versions(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+    """The student dimension with the current versions of keys updated in one drop closed."""
     return _dimension_step(spark, root, "raw_students", scd2.STUDENTS, "expire", drop)
 
 
 def apply_student_changes(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+    """The whole student dimension after one change drop: expire, then insert."""
     return _dimension_step(spark, root, "raw_students", scd2.STUDENTS, "apply", drop)
 
 
 def insert_tutor_versions(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+    """Tutor versions added by one change drop, with dense surrogate keys and one current winner."""
     return _dimension_step(spark, root, "raw_tutors", scd2.TUTORS, "insert", drop)
 
 
 def expire_tutor_versions(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+    """The tutor dimension with the current versions of keys updated in one drop closed."""
     return _dimension_step(spark, root, "raw_tutors", scd2.TUTORS, "expire", drop)
 
 
 def apply_tutor_changes(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+    """The whole tutor dimension after one change drop: expire, then insert."""
     return _dimension_step(spark, root, "raw_tutors", scd2.TUTORS, "apply", drop)
 
 
 def rebuild_student_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The student dimension after replaying the snapshot and every change drop."""
     return scd2.rebuild(_t(spark, root, "raw_students"), scd2.STUDENTS)
 
 
 def rebuild_tutor_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """The tutor dimension after replaying the snapshot and every change drop."""
     return scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS)
 
 
 def student_dimension_as_of(spark: SparkSession, root: str, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Student versions valid at a moment (default 2026-02-15 12:00)."""
     return scd2.as_of(rebuild_student_dimension_history(spark, root), moment)
 
 
 def tutor_dimension_as_of(spark: SparkSession, root: str, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Tutor versions valid at a moment (default 2026-02-15 12:00)."""
     return scd2.as_of(rebuild_tutor_dimension_history(spark, root), moment)
 
 
 def dimension_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    """Version, current-version, overlap and surrogate-key checks of both dimensions."""
     students, tutors = _dims(spark, root)
     return scd2.integrity(students, scd2.STUDENTS).unionByName(scd2.integrity(tutors, scd2.TUTORS))
 
@@ -158,42 +183,52 @@ def dimension_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 def active_students_report(spark: SparkSession, root: str,
                            generated_at: dt.datetime = reports.DEFAULT_GENERATED_AT) -> DataFrame:
+    """Gold report of current active students with lifetime statistics and freshness stamps."""
     return reports.active_students_report(_facts(spark, root), *_dims(spark, root), generated_at)
 
 
 def monthly_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gold report of revenue, expense, hours and sessions by month, contractor, subject and status."""
     return reports.monthly_revenue_report(_facts(spark, root), *_dims(spark, root))
 
 
 def billable_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, expense, margin, hours and sessions of completed and no-show sessions."""
     return reports.billable_revenue_by_month(_facts(spark, root), *_dims(spark, root))
 
 
 def unmatched_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Facts the revenue report drops, counted by reason."""
     return reports.unmatched_fact_keys(_facts(spark, root), *_dims(spark, root))
 
 
 def contractor_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Contractor names shared by several current tutors."""
     return reports.contractor_name_collisions(rebuild_tutor_dimension_history(spark, root))
 
 
 def contractor_utilization(spark: SparkSession, root: str, cap: int = settings.TUTOR_CAP) -> DataFrame:
+    """Per tutor and month: hours, sessions, distinct students and share of capacity."""
     return reports.contractor_utilization(_facts(spark, root), cap)
 
 
 def subject_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject and month: sessions, hours and distinct students."""
     return reports.subject_demand(_facts(spark, root))
 
 
 def approx_subject_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Subject demand with a sketch-based count of distinct students."""
     return reports.approx_subject_demand(_facts(spark, root))
 
 
 def approx_monthly_active_students(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: billable facts and a sketch-based count of distinct students."""
     return reports.approx_monthly_active_students(_facts(spark, root))
 
 
 def student_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cohorts by first billable session and how many return 1, 3 and 6 months later."""
     return reports.student_retention_cohorts(_facts(spark, root))
 
 
@@ -207,6 +242,7 @@ def export_student_report(spark: SparkSession, root: str, path: str | None = Non
 
 
 def export_revenue_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The revenue report as an all-text extract, written as one file and read back."""
     path = path or scratch_dir(spark, "revenue-extract")
     drops.write_extract(all_text(monthly_revenue_report(spark, root)), path)
     return drops.read_extract(spark, path, reports.REVENUE_COLUMNS)
@@ -219,69 +255,85 @@ def _books(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def latest_session_per_student(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's most recent session in the operational book."""
     return lifecycle.latest_session(_t(spark, root, "book_sessions"))
 
 
 def period_start_session(spark: SparkSession, root: str, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """First session of each student's latest activity period."""
     return lifecycle.period_start(_t(spark, root, "book_sessions"), gap)
 
 
 def student_activity_periods(spark: SparkSession, root: str, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """Every activity period of every student with bounds and totals."""
     return lifecycle.activity_periods(_t(spark, root, "book_sessions"), gap)
 
 
 def tutor_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per tutor: recorded load beside the active students whose latest session is theirs."""
     return lifecycle.tutor_load(*_books(spark, root, "book_sessions", "book_students", "book_tutors"))
 
 
 def available_tutors(spark: SparkSession, root: str, cap: int = settings.TUTOR_CAP) -> DataFrame:
+    """Per student with sessions: last tutor, whether it has room, and the tutors under the cap."""
     return lifecycle.available_tutors(*_books(spark, root, "book_sessions", "book_students", "book_tutors"), cap)
 
 
 def students_awaiting_first_session(spark: SparkSession, root: str) -> DataFrame:
+    """Students who signed up but have no session yet."""
     return lifecycle.students_awaiting_first_session(*_books(spark, root, "book_sessions", "book_students"))
 
 
 def student_session_context(spark: SparkSession, root: str) -> DataFrame:
+    """Per student: school calendar, current period start and latest session."""
     return lifecycle.student_session_context(*_books(spark, root, "book_sessions", "student_calendar"))
 
 
 def sessions_due(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Active students whose weekly session falls due on a business day."""
     return lifecycle.sessions_due(*_books(spark, root, "book_sessions", "book_students"), day)
 
 
 def churn_flags(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """For students due on a business day: whether they leave and whether they may return."""
     return lifecycle.churn_flags(*_books(spark, root, "book_sessions", "book_students", "student_calendar"), day)
 
 
 def return_candidates(spark: SparkSession, root: str, day: dt.date = lifecycle.DEFAULT_RETURN_DAY) -> DataFrame:
+    """Inactive students who may return at their school-year start month."""
     return lifecycle.return_candidates(
         *_books(spark, root, "book_sessions", "book_students", "book_tutors", "student_calendar"), day)
 
 
 def contract_rate_tier_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each student's rate against the tier of their sign-up year."""
     return lifecycle.contract_rate_tier_audit(_t(spark, root, "book_students"))
 
 
 def seasonal_signups(spark: SparkSession, root: str) -> DataFrame:
+    """New students per year and season."""
     return lifecycle.seasonal_signups(_t(spark, root, "book_students"))
 
 
 # Inventories and counts.
 
 def raw_partition_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Landed drops of each raw table with row counts and lineage."""
     return audits.raw_partition_inventory(*_books(spark, root, "raw_sessions", "raw_students", "raw_tutors"))
 
 
 def drop_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily drop: session emissions and student and tutor inserts and updates."""
     return audits.drop_change_counts(*_books(spark, root, "raw_sessions", "raw_students", "raw_tutors"))
 
 
 def book_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of the operational books."""
     return audits.book_state_counts(*_books(spark, root, "book_sessions", "book_students", "book_tutors"))
 
 
 def next_load_clock(spark: SparkSession, root: str) -> DataFrame:
+    """The latest drop, the next load clock and the next business day."""
     return audits.next_load_clock(*_books(spark, root, "raw_sessions", "book_sessions"))
 
 
@@ -296,6 +348,7 @@ def land_session_batch(spark: SparkSession, root: str, day: dt.date | None = Non
 
 
 def land_student_changes(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Students updated on one business day, tagged INSERT or UPDATE, landed as a text drop and read back."""
     df = extract.land_student_changes(_t(spark, root, "book_students"), day)
     path = scratch_dir(spark, "student-drop")
     drops.write_drops(df, path)
@@ -303,6 +356,7 @@ def land_student_changes(spark: SparkSession, root: str, day: dt.date | None = N
 
 
 def land_tutor_changes(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Tutors updated on one business day, tagged INSERT or UPDATE, landed as a text drop and read back."""
     df = extract.land_tutor_changes(_t(spark, root, "book_tutors"), day)
     path = scratch_dir(spark, "tutor-drop")
     drops.write_drops(df, path)
@@ -310,10 +364,12 @@ def land_tutor_changes(spark: SparkSession, root: str, day: dt.date | None = Non
 
 
 def inject_session_faults(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Rendered book sessions with one of six faults at a 7% rate."""
     return extract.inject_session_faults(_t(spark, root, "book_sessions"), seed)
 
 
 def inject_duplicate_emissions(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Faulted rendered sessions plus exact or altered copies at a 2% rate."""
     return extract.inject_duplicate_emissions(_t(spark, root, "book_sessions"), seed)
 
 
