@@ -170,13 +170,17 @@ class SilverStore:
         lookups.seed_statuses(self.spark).write.mode("overwrite").parquet(self.path("dim_appt_status"))
 
     def counts(self, drops: list[dt.date]) -> dict:
-        """Rows stored per table for each of `drops`."""
+        """Rows stored per table for each of `drops`, in one pass over the four tables' partitions."""
         out = {d: {"facts": 0, "errors": 0, "students": 0, "tutors": 0} for d in drops}
-        for key, df, col in [("facts", self.facts(), "load_date"), ("errors", self.errors(), "load_date"),
-                             ("students", self.snapshots(scd2.STUDENTS), "snapshot_date"),
-                             ("tutors", self.snapshots(scd2.TUTORS), "snapshot_date")]:
-            for d, n in df.where(F.col(col).isin(*drops)).groupBy(col).count().collect():
-                out[d][key] = n
+        parts = [("facts", self.facts(), "load_date"), ("errors", self.errors(), "load_date"),
+                 ("students", self.snapshots(scd2.STUDENTS), "snapshot_date"),
+                 ("tutors", self.snapshots(scd2.TUTORS), "snapshot_date")]
+        tagged = None
+        for key, df, col in parts:
+            one = df.where(F.col(col).isin(*drops)).select(F.lit(key).alias("t"), F.col(col).alias("d"))
+            tagged = one if tagged is None else tagged.unionByName(one)
+        for key, d, n in tagged.groupBy("t", "d").count().collect():
+            out[d][key] = n
         return out
 
     def record(self, counts: dict) -> None:
