@@ -107,3 +107,11 @@ def test_integrity_counts_match_brute_force(spark):
     real = scd2.rebuild(_raw(spark, "raw_students"), scd2.STUDENTS)
     got = scd2.integrity(real, scd2.STUDENTS).first()
     assert tuple(got)[1:] == _brute_integrity([r.asDict() for r in real.collect()], "student_id", "student_sk")
+
+
+def test_rebuilt_dimensions_keep_the_laws_when_keys_are_inserted_once(spark):
+    from tutorstar import runs
+    for row in runs.dimension_integrity_check(spark, data_dir("sf0.01")).collect():
+        assert row["current_versions"] == row["natural_keys"]
+        assert (row["keys_without_current"], row["keys_with_many_current"], row["overlapping_pairs"],
+                row["repeated_sks"]) == (0, 0, 0, 0)
