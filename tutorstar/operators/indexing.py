@@ -6,10 +6,11 @@ range-partitioned and sorted (Spark's `orderBy`) and tagged with `monotonically_
 Per-partition row counts, one small row per partition, give each partition's offset; the index
 is offset + position + 1.
 
-The numbering survives recomputation after a lost executor: range bounds come from a seeded
-sample of the same input, each partition is sorted on the given order, and offsets depend only
-on per-partition counts. Rows that tie on the whole order may swap numbers, which is why the
-order should cover every column that distinguishes rows.
+The tagged rows are written once as a reliable checkpoint in the shared checkpoint folder, so
+the numbering is computed by one sort, every consumer of the result sees the same numbers, and
+a lost executor re-reads the checkpoint instead of re-sorting. Rows that tie on the whole order
+may take either number, which is why the order should cover every column that distinguishes
+rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tutorstar.sources.tables import shared_dir
+
 
 _LOCAL_BITS = 33
 
@@ -29,7 +32,8 @@ def dense_index(df: DataFrame, order: list[Column], start: int | Column = 0, nam
     subquery column, so the offset is computed inside the same plan.
     """
     start = start if isinstance(start, Column) else F.lit(start)
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    shared_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     # One row per non-empty partition: the number of partitions bounds this table.
