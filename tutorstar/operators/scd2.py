@@ -10,11 +10,13 @@ C = 01:00 on D, is two steps on the previous dimension P:
   the version with the latest `updated`, then the largest key, stays open and current, the
   others are closed at C.
 
-Replaying all drops in order has a closed form, which `rebuild` computes in one set-based pass:
-surrogate keys are one dense numbering of all change rows ordered by drop first, and a version
-that is current after its own drop stays open until the first later drop holding an UPDATE of
-its key. The per-key timeline holds one row per key and drop, so its size is bounded by the
-number of drops, never by the number of change rows.
+Applying a run of drops in order has a closed form, which `advance` computes in one set-based
+pass from any stored dimension (and `rebuild` from the snapshot): surrogate keys are one dense
+numbering of all change rows ordered by drop first, and a version that is current after its own
+drop stays open until the first later drop holding an UPDATE of its key. The per-key timeline
+holds one row per key and drop, so its size is bounded by the number of drops, never by the
+number of change rows. `advance` can also emit the whole dimension after every drop of the run,
+for dated snapshots, in the same pass.
 """
 
 from __future__ import annotations
