@@ -216,6 +216,50 @@ def student_retention_cohorts(facts: DataFrame, offsets: tuple[int, ...] = (1, 3
                       *[(F.col(f"retained_{k}") / F.col("cohort_students")).alias(f"retention_{k}") for k in offsets])
 
 
+
+def _rate_at_session(cells: DataFrame, dim: DataFrame, key: str, rate: str) -> DataFrame:
+    """Cells (with `session_ts` and `month`) joined to every version of their key valid at
+    session_ts; a key's earliest version also covers the time before it starts.
+
+    A range join made an equi-join: each version is repeated for the months its validity
+    overlaps (clipped to the months the cells span), cells join on key and month, and the exact
+    interval test filters. A pooled key's cells spread over its months instead of one task."""
+    lo = cells.agg(F.min("month")).scalar()
+    hi = cells.agg(F.max("month")).scalar()
+    first = dim.groupBy(key).agg(F.min("effective_start_ts").alias("_first"))
+    v = (dim.join(first, key)
+         .select(key, F.col("contract_rate").alias(rate), F.col("effective_end_ts").alias("_to"),
+                 F.when(F.col("effective_start_ts") == F.col("_first"), F.lit(None))
+                 .otherwise(F.col("effective_start_ts")).alias("_from")))
+    start_month = F.greatest(F.coalesce(F.trunc(F.to_date("_from"), "month"), lo), lo)
+    end_month = F.least(F.trunc(F.to_date("_to"), "month"), hi)
+    v = v.where(start_month <= end_month).withColumn(
+        "month", F.explode(F.sequence(start_month, end_month, F.expr("INTERVAL 1 MONTH"))))
+    hit = (F.col("_from").isNull() | (F.col("_from") <= F.col("session_ts"))) & (F.col("session_ts") < F.col("_to"))
+    return cells.join(v, [key, "month"]).where(hit).drop("_from", "_to")
+
+
+def revenue_at_session_rates(facts: DataFrame, students: DataFrame, tutors: DataFrame) -> DataFrame:
+    """Monthly revenue, expense, hours and sessions priced with the student and tutor rates of
+    the versions valid at each session's time, by month, subject and status."""
+    cells = (facts.groupBy("student_id", "tutor_id", "subject_id", "status", "session_ts")
+             .agg(F.sum("duration").alias("_hours"), F.count(F.lit(1)).alias("_n"))
+             .withColumn("subject", cal.subject_name(F.col("subject_id")))
+             .withColumn("status_name", cal.status_name(F.col("status")))
+             .where(F.col("subject").isNotNull() & F.col("status_name").isNotNull())
+             .withColumn("month", F.trunc(F.to_date("session_ts"), "month")))
+    priced = _rate_at_session(cells, students, "student_id", "_s_rate")
+    priced = _rate_at_session(priced.drop("month").withColumn("month", F.trunc(F.to_date("session_ts"), "month")),
+                              tutors, "tutor_id", "_t_rate")
+    out = priced.groupBy(F.last_day("month").alias("eomonth"), "subject", F.col("status_name").alias("status")).agg(
+        F.sum(F.col("_s_rate") * F.col("_hours")).cast("double").alias("revenue"),
+        F.sum(F.col("_t_rate") * F.col("_hours")).cast("double").alias("expense"),
+        F.sum("_hours").cast("double").alias("hours"),
+        F.sum("_n").cast("long").alias("sessions"))
+    return out.select(cal.month_label(F.col("eomonth")).alias("month"), "eomonth", "subject", "status",
+                      "revenue", "expense", "hours", "sessions")
+
+
 # DuckDB statements of the same results over the landed tables, used by the tests.
 
 _DIM_SQL = """
@@ -401,3 +445,20 @@ SELECT LAST_DAY(cohort) AS cohort_month, COUNT(*) FILTER (WHERE k = 0) AS cohort
   COUNT(*) FILTER (WHERE k = 6) / COUNT(*) FILTER (WHERE k = 0) AS retention_6
 FROM j GROUP BY cohort
 """)
+
+REVENUE_AT_SESSION_RATES_SQL = _with_facts_and_dims("""
+, sv AS (SELECT student_id, contract_rate, effective_end_ts AS t_end,
+           CASE WHEN effective_start_ts = MIN(effective_start_ts) OVER (PARTITION BY student_id) THEN NULL
+                ELSE effective_start_ts END AS t_from FROM s),
+tv AS (SELECT tutor_id, contract_rate, effective_end_ts AS t_end,
+           CASE WHEN effective_start_ts = MIN(effective_start_ts) OVER (PARTITION BY tutor_id) THEN NULL
+                ELSE effective_start_ts END AS t_from FROM t)
+SELECT strftime(f.session_date, '%B %Y') AS month, LAST_DAY(f.session_date) AS eomonth, subj.subject,
+  st.status_name AS status, SUM(CAST(sv.contract_rate AS DOUBLE) * f.duration) AS revenue,
+  SUM(CAST(tv.contract_rate AS DOUBLE) * f.duration) AS expense, SUM(f.duration) AS hours,
+  CAST(COUNT(*) AS BIGINT) AS sessions
+FROM f JOIN sv ON sv.student_id = f.student_id AND (sv.t_from IS NULL OR sv.t_from <= f.session_ts) AND f.session_ts < sv.t_end
+  JOIN tv ON tv.tutor_id = f.tutor_id AND (tv.t_from IS NULL OR tv.t_from <= f.session_ts) AND f.session_ts < tv.t_end
+  JOIN subj ON subj.subject_id = f.subject_id JOIN st ON st.status = f.status
+GROUP BY ALL
+""")

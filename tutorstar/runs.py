@@ -227,6 +227,11 @@ def approx_monthly_active_students(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_monthly_active_students(_facts(spark, root))
 
 
+def revenue_at_session_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and expense priced with the rates valid at each session's time."""
+    return reports.revenue_at_session_rates(_facts(spark, root), *_dims(spark, root))
+
+
 def student_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cohorts by first billable session and how many return 1, 3 and 6 months later."""
     return reports.student_retention_cohorts(_facts(spark, root))

@@ -49,6 +49,7 @@ def statements() -> dict[str, str]:
         "subject_demand": reports.SUBJECT_DEMAND_SQL,
         "contractor_name_collisions": reports.CONTRACTOR_NAME_COLLISIONS_SQL,
         "student_retention_cohorts": reports.STUDENT_RETENTION_SQL,
+        "revenue_at_session_rates": reports.REVENUE_AT_SESSION_RATES_SQL,
         "latest_session_per_student": lifecycle.LATEST_SESSION_SQL,
         "period_start_session": lifecycle.PERIOD_START_SQL,
         "student_activity_periods": lifecycle.ACTIVITY_PERIODS_SQL,
