@@ -59,16 +59,15 @@ def _postings(docs: DataFrame, least_chars: int, least_parts: int) -> DataFrame:
             .select("key", F.struct("doc_id", "at").alias("place"), (F.col("dropped") == 0).alias("whole")))
 
 
-def _as_symbols(parts: Column, known: Column) -> Column:
-    """`parts` as a string with one character for each different part."""
-    code = F.transform(parts, lambda p: F.lpad(F.hex(F.array_position(known, p) % 50_000 + 32), 4, "0"))
+def _as_symbols(line: Column) -> Column:
+    """The parts of `line` as a string with one character for each, drawn from its hash."""
+    code = F.transform(_parts(line), lambda p: F.lpad(F.hex(F.pmod(F.xxhash64(p), F.lit(50_000)) + 32), 4, "0"))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
 def _distance(line: Column, original: Column) -> Column:
     """How many parts must be added, dropped or replaced to turn one line into the other; -1 if over 2."""
-    known = F.array_distinct(F.concat(_parts(line), _parts(original)))
-    return F.levenshtein(_as_symbols(_parts(line), known), _as_symbols(_parts(original), known), 2)
+    return F.levenshtein(_as_symbols(line), _as_symbols(original), 2)
 
 
 def repeated_lines(docs: DataFrame, least_chars: int, least_parts: int) -> DataFrame:
