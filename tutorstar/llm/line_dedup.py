@@ -38,7 +38,8 @@ def _neighbourhood(line: Column, least_parts: int) -> tuple[Column, ...]:
     size = F.size("hashed")
 
     def beside(i: Column, j: Column) -> Column:
-        return F.xxhash64(F.get("hashed", i), F.get("hashed", j))
+        # Hashing skips nulls, so the places before and after the line count as 0.
+        return F.xxhash64(*[F.coalesce(F.get("hashed", k), F.lit(0)) for k in (i, j)])
 
     links = F.transform(F.sequence(F.lit(0), size), lambda i: beside(i - 1, i))
     whole = F.aggregate(links, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
