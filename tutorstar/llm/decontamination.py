@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tutorstar.llm.staging import stage
+
 WINDOW_WORDS = 5
 #: Benchmark windows that are sent to every executor, at 24 bytes each; more of them are shuffled instead.
 _MOST_SENT = 1_000_000
@@ -62,7 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_contained: float = 0
     windows = template_windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
                                .where("doc_id is not null"), "doc_id", "doc_text")
     met = windows.join(asked, "hash")
-    pairs = met.groupBy("doc_id", "item_id", "hash", "asked", "values").count()
+    # Few windows meet. They are written down, so the documents are read once for both measures.
+    pairs = stage(met.select("doc_id", "item_id", "hash", "asked", "values").distinct(), "question-windows")
     held = (pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("found"))
             .join(sizes, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("contained"))
             .where(F.col("contained") >= least_contained))

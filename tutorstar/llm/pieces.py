@@ -27,7 +27,7 @@ _OWN_MARK = 0x110000
 _WORDS = re.compile(r" *[^ ]+| +")
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 #: Characters whose words are looked up and sampled together.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
