@@ -81,3 +81,28 @@ def test_stream_equals_batch(spark):
     assert jobs.read_gold(store, "monthly_rev").count() > 0
     again = stream_daily_loads(raw, store, f"{base}/checkpoint", max_files=40)
     assert spark_rows(again.select(*fact_plans.FACT_COLUMNS)) == _expected_facts(spark)
+
+
+def test_clean_drops_load_and_reloads_clear_old_errors(spark):
+    raw, store = _raw(spark), _store(spark, "clean-drop-test")
+    sessions = read_table(spark, data_dir(ROOT), "raw_sessions")
+    errors = fact_plans.session_errors(sessions, keep_drop=True).select("load_date").distinct()
+    dirty = {r[0] for r in errors.collect()}
+    clean = next(d for d in raw.drops() if d not in dirty)
+    jobs.load_migration(raw, store, facts=False)
+    # Made up: an error logged for the drop before its rows were corrected.
+    old = fact_plans.session_errors(sessions, keep_drop=True).limit(1).withColumn("load_date", F.lit(clean))
+    store.write_partitioned(old, "err_sessions", "load_date")
+    assert jobs.daily_silver_load(raw, store, clean)["errors"] == 0
+    assert store.errors().count() == 0
+    assert [r[0] for r in store.facts().select("load_date").distinct().collect()] == [clean]
+
+
+def test_resume_loads_drops_that_were_passed_over(spark):
+    raw, store = _raw(spark), _store(spark, "gap-test")
+    drops = raw.drops()
+    jobs.load_migration(raw, store)
+    jobs.load_drops(raw, store, [drops[3], drops[40]])
+    assert jobs.resume_daily_loads(raw, store) == [d for d in drops if d not in (drops[3], drops[40])]
+    assert spark_rows(jobs.final_facts(store)) == _expected_facts(spark)
+    assert _stored_dims(store) == _expected_dims(spark)

@@ -89,3 +89,16 @@ def test_results_do_not_depend_on_partition_counts(spark):
         assert spark_rows(runs.monthly_revenue_report(spark, root)) == first
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_sessions_are_priced_once_when_two_first_versions_start_together(spark):
+    # Made up: a student changed within the drop that created them, and a session before either version.
+    facts = spark.sql("""SELECT 1 session_id, 5 student_id, 9 tutor_id, 1 subject_id, 0 status, 2.0D duration,
+        TIMESTAMP_NTZ '2026-01-05 10:00:00' session_ts, DATE '2026-01-05' session_date""")
+    versions = """SELECT * FROM VALUES (80, TIMESTAMP_NTZ '2026-01-10 00:00:00', TIMESTAMP_NTZ '2026-01-10 00:00:00'),
+        (100, TIMESTAMP_NTZ '2026-01-10 00:00:00', TIMESTAMP_NTZ '2999-01-01 00:00:00')
+        AS t(contract_rate, effective_start_ts, effective_end_ts)"""
+    students = spark.sql(versions).selectExpr("5 student_id", "*")
+    tutors = spark.sql(versions).selectExpr("9 tutor_id", "*")
+    row, = reports.revenue_at_session_rates(facts, students, tutors).collect()
+    assert (row.sessions, row.revenue, row.expense) == (1, 200.0, 200.0)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
@@ -152,17 +152,23 @@ class SilverStore:
             return None
         return snaps.where(F.col("snapshot_date") == F.lit(last)).drop("snapshot_date")
 
-    def write_partitioned(self, df: DataFrame, name: str, column: str) -> int:
-        """Replace the partitions present in `df`; returns the rows written."""
-        seen = Observation(f"{name}-rows")
+    def write_partitioned(self, df: DataFrame, name: str, column: str) -> None:
+        """Replace the partitions present in `df`."""
         # Rebalance on the partition column: few files per partition, while adaptive execution
         # still splits a partition that is too large into several tasks.
-        (df.observe(seen, F.count(F.lit(1)).alias("rows")).hint("rebalance", column).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(name)))
-        return int(seen.get["rows"])
+        (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(self.path(name)))
 
-    def write_snapshot(self, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> int:
-        return self.write_partitioned(dim.withColumn("snapshot_date", F.lit(drop)), f"dim_{spec.name}", "snapshot_date")
+    def replace_drops(self, df: DataFrame, name: str, schema: StructType, drops: list[dt.date]) -> None:
+        """Replace the rows loaded from `drops`, also of those that now give no rows."""
+        stored = self._read(name, schema).where(F.col("load_date").isin(*drops)).select("load_date").distinct().collect()
+        empty = self.spark.createDataFrame([], schema).drop("load_date")
+        for drop, in stored:
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/load_date={drop}")
+        self.write_partitioned(df, name, "load_date")
+
+    def write_snapshot(self, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> None:
+        self.write_partitioned(dim.withColumn("snapshot_date", F.lit(drop)), f"dim_{spec.name}", "snapshot_date")
 
     def write_lookups(self) -> None:
         """Declare the two static lookup dimensions."""
@@ -197,54 +203,66 @@ def _step(drop: dt.date, name: str, fn):
         raise StepFailed(f"load of drop {drop}: step '{name}' failed: {exc}") from exc
 
 
-def load_migration(raw: RawDrops, store: SilverStore) -> dict:
-    """Migration load: historical facts and the initial dimensions, recorded as the migration drop."""
+def load_migration(raw: RawDrops, store: SilverStore, facts: bool = True) -> None:
+    """Migration load: historical facts and the initial dimensions, recorded as the migration drop.
+
+    Without `facts` only the dimensions are loaded, and nothing is recorded."""
     d = settings.MIGRATION_DATE
-    counts = {
-        "facts": _step(d, "facts", lambda: store.write_partitioned(
-            fact_plans.load_session_history(raw.sessions).withColumn("load_date", F.lit(d)), "fct_sessions", "load_date")),
-        "students": _step(d, "init students", lambda: store.write_snapshot(
-            scd2.init_versions(raw.students, scd2.STUDENTS), scd2.STUDENTS, d)),
-        "tutors": _step(d, "init tutors", lambda: store.write_snapshot(
-            scd2.init_versions(raw.tutors, scd2.TUTORS), scd2.TUTORS, d)),
-    }
-    _step(d, "lookups", lambda: store.write_lookups())
-    _step(d, "record", lambda: store.record({d: counts}))
-    return counts
+    if facts:
+        _step(d, "facts", lambda: store.write_partitioned(
+            fact_plans.load_session_history(raw.sessions).withColumn("load_date", F.lit(d)), "fct_sessions", "load_date"))
+    _step(d, "init students", lambda: store.write_snapshot(scd2.init_versions(raw.students, scd2.STUDENTS), scd2.STUDENTS, d))
+    _step(d, "init tutors", lambda: store.write_snapshot(scd2.init_versions(raw.tutors, scd2.TUTORS), scd2.TUTORS, d))
+    if facts:
+        _step(d, "lookups", store.write_lookups)
+        _step(d, "record", lambda: store.record(store.counts([d])))
+
+
+def replay_dimensions(raw: RawDrops, store: SilverStore, first: dt.date, through: dt.date, keep_history: bool = True) -> None:
+    """Bring both dimensions up to `through`, from the last snapshot before the drop `first`.
+
+    Every drop landed since that snapshot is applied, and gets a dated snapshot of its own; without
+    `keep_history` only the one after `through` is written."""
+    landed = [d for d in raw.drops() if d <= through]
+    for spec, changes in [(scd2.STUDENTS, raw.students), (scd2.TUTORS, raw.tutors)]:
+        def run(spec=spec, changes=changes):
+            before = store.snapshots(spec).where(F.col("snapshot_date") < F.lit(first)).agg(F.max("snapshot_date")).first()[0]
+            base = store.dimension(spec, before=first) if before else scd2.init_versions(changes, spec)
+            drops = [d for d in landed if d > (before or settings.MIGRATION_DATE)]
+            if not drops:
+                return
+            if keep_history:
+                snapshots = scd2.advance(base, changes, spec, drops, snapshots=True)
+            else:
+                snapshots = scd2.advance(base, changes, spec, drops).withColumn("snapshot_date", F.lit(drops[-1]))
+            store.write_partitioned(snapshots, f"dim_{spec.name}", "snapshot_date")
+        _step(first, f"{spec.name} expire and insert", run)
 
 
-def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date], keep_history: bool = True) -> dict:
-    """Silver load of consecutive drops, with the same result as loading them one at a time in
-    ascending order: facts and error log per drop on each drop's clock, then expire and insert
-    for students and tutors, with one dated snapshot of each dimension per drop.
+def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date], keep_history: bool = True, errors: bool = True,
+               through: dt.date | None = None) -> dict:
+    """Silver load of several drops, with the same result as loading them one at a time in order:
+    facts and error log per drop on each drop's clock, then the dimensions, replayed from the first
+    of these drops through the last one or `through`.
 
-    Each table is written once for the whole range, replacing exactly the partitions of these
-    drops (so partial output of an unfinished run is overwritten), and every drop is recorded
-    as completed only after all of its tables are written. Stops at the first failed step.
-    Without `keep_history` only the dimension snapshot after the last drop is written."""
+    Each table is written once for the whole range, replacing what was loaded from these drops
+    (so partial output of an unfinished run is overwritten, and a corrected drop without errors
+    leaves none), and every drop is recorded as completed only after all of its tables are written.
+    Stops at the first failed step. Reports don't read the error log; `errors=False` leaves it out."""
     drops = sorted(drops)
     if not drops:
         return {}
     first = drops[0]
     sessions = raw.sessions.where(F.col("ingest_date").isin(*drops))
-    _step(first, "facts", lambda: store.write_partitioned(
-        fact_plans.batch_facts(sessions, keep_drop=True), "fct_sessions", "load_date"))
-    _step(first, "errors", lambda: store.write_partitioned(
-        fact_plans.session_errors(sessions, keep_drop=True), "err_sessions", "load_date"))
-    for spec, raw_dim in [(scd2.STUDENTS, raw.students), (scd2.TUTORS, raw.tutors)]:
-        def run(spec=spec, raw_dim=raw_dim):
-            prev = store.dimension(spec, before=first)
-            if prev is None:
-                prev = scd2.init_versions(raw_dim, spec)
-            if keep_history:
-                snaps = scd2.advance(prev, raw_dim, spec, drops, snapshots=True)
-            else:
-                snaps = scd2.advance(prev, raw_dim, spec, drops).withColumn("snapshot_date", F.lit(drops[-1]))
-            return store.write_partitioned(snaps, f"dim_{spec.name}", "snapshot_date")
-        _step(first, f"{spec.name} expire and insert", run)
+    _step(first, "facts", lambda: store.replace_drops(
+        fact_plans.batch_facts(sessions, keep_drop=True), "fct_sessions", FACT_SCHEMA, drops))
+    if errors:
+        _step(first, "errors", lambda: store.replace_drops(
+            fact_plans.session_errors(sessions, keep_drop=True), "err_sessions", ERROR_SCHEMA, drops))
+    replay_dimensions(raw, store, first, through or drops[-1], keep_history)
     counts = _step(first, "count", lambda: store.counts(drops))
     _step(first, "record", lambda: store.record(counts))
-    log.info("loaded drops %s..%s", drops[0], drops[-1])
+    log.info("loaded %d drops, %s..%s", len(drops), drops[0], drops[-1])
     return counts
 
 
@@ -254,25 +272,24 @@ def daily_silver_load(raw: RawDrops, store: SilverStore, drop: dt.date) -> dict:
     return load_drops(raw, store, [drop])[drop]
 
 
-def bootstrap(raw: RawDrops, store: SilverStore, through: dt.date, keep_history: bool = False) -> list[dt.date]:
+def bootstrap(raw: RawDrops, store: SilverStore, through: dt.date, keep_history: bool = False, errors: bool = True) -> list[dt.date]:
     """Initial load: the migration and every drop up to `through`, in one set-based pass. By
     default only the dimension snapshot after `through` is kept, which is all later loads read."""
     load_migration(raw, store)
     drops = [d for d in raw.drops() if d <= through]
-    load_drops(raw, store, drops, keep_history=keep_history)
+    load_drops(raw, store, drops, keep_history=keep_history, errors=errors)
     return drops
 
 
 def resume_daily_loads(raw: RawDrops, store: SilverStore) -> list[dt.date]:
-    """Load, in order, every landed drop after the last completed one. Partial output of an
-    unfinished drop is replaced by its reload."""
-    done = store.completed()
+    """Load every landed drop that isn't completed, also one that earlier loads passed over, and
+    replay the dimensions from the first of them. Partial output of an unfinished drop is replaced."""
+    done = set(store.completed())
     if settings.MIGRATION_DATE not in done:
         load_migration(raw, store)
-        done = store.completed()
-    last = max(done)
-    todo = [d for d in raw.drops() if d > last]
-    load_drops(raw, store, todo)
+    landed = raw.drops()
+    todo = [d for d in landed if d not in done]
+    load_drops(raw, store, todo, through=max(landed, default=None))
     return todo
 
 
@@ -280,16 +297,18 @@ def final_facts(store: SilverStore) -> DataFrame:
     return store.facts().select(*fact_plans.FACT_COLUMNS)
 
 
-def refresh_reports(store: SilverStore, generated_at: dt.datetime = reports.DEFAULT_GENERATED_AT) -> dict:
-    """Rebuild both gold reports from the current silver state and replace the stored tables."""
+def refresh_reports(store: SilverStore, generated_at: dt.datetime | None = None) -> dict:
+    """Rebuild both gold reports from the current silver state and replace the stored tables.
+
+    They are stamped with `generated_at`, or else with the time of the refresh."""
+    generated_at = generated_at or dt.datetime.now().replace(microsecond=0)
     f = final_facts(store)
     students, tutors = store.dimension(scd2.STUDENTS), store.dimension(scd2.TUTORS)
     out = {}
     for name, df in [("active_students", reports.active_students_report(f, students, tutors, generated_at)),
                      ("monthly_rev", reports.monthly_revenue_report(f, students, tutors))]:
-        seen = Observation(name)
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(store.path(f"gold/{name}"))
-        out[name] = int(seen.get["rows"])
+        df.write.mode("overwrite").parquet(store.path(f"gold/{name}"))
+        out[name] = read_gold(store, name).count()
     return out
 
 

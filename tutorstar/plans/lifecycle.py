@@ -61,7 +61,8 @@ def available_tutors(sessions: DataFrame, students: DataFrame, tutors: DataFrame
 
 
 def students_awaiting_first_session(sessions: DataFrame, students: DataFrame) -> DataFrame:
-    return (students.join(sessions.select("student_id"), "student_id", "left_anti")
+    # Distinct first: the join can't split a student who holds very many sessions.
+    return (students.join(sessions.select("student_id").distinct(), "student_id", "left_anti")
             .select("student_id", "first_name", "last_name", "status", "created"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tutorstar import settings
@@ -217,20 +217,18 @@ def student_retention_cohorts(facts: DataFrame, offsets: tuple[int, ...] = (1, 3
 
 
 
-def _rate_at_session(cells: DataFrame, dim: DataFrame, key: str, rate: str) -> DataFrame:
-    """Cells (with `session_ts` and `month`) joined to every version of their key valid at
-    session_ts; a key's earliest version also covers the time before it starts.
+def _rate_at_session(cells: DataFrame, dim: DataFrame, key: str, rate: str, lo: Column, hi: Column) -> DataFrame:
+    """Cells (with `session_ts` and `month`, from `lo` to `hi`) joined to every version of their key
+    valid at session_ts; a key's earliest version also covers the time before it starts. Of several
+    that start together, only the first one that lasts does.
 
     A range join made an equi-join: each version is repeated for the months its validity
     overlaps (clipped to the months the cells span), cells join on key and month, and the exact
     interval test filters. A pooled key's cells spread over its months instead of one task."""
-    lo = cells.agg(F.min("month")).scalar()
-    hi = cells.agg(F.max("month")).scalar()
-    first = dim.groupBy(key).agg(F.min("effective_start_ts").alias("_first"))
-    v = (dim.join(first, key)
-         .select(key, F.col("contract_rate").alias(rate), F.col("effective_end_ts").alias("_to"),
-                 F.when(F.col("effective_start_ts") == F.col("_first"), F.lit(None))
-                 .otherwise(F.col("effective_start_ts")).alias("_from")))
+    start, end = F.col("effective_start_ts"), F.col("effective_end_ts")
+    by_start = Window.partitionBy(key).orderBy(start, end <= start, end, "contract_rate")
+    v = (dim.withColumn("_nth", F.row_number().over(by_start))
+         .select(key, F.col("contract_rate").alias(rate), end.alias("_to"), F.when(F.col("_nth") > 1, start).alias("_from")))
     start_month = F.greatest(F.coalesce(F.trunc(F.to_date("_from"), "month"), lo), lo)
     end_month = F.least(F.trunc(F.to_date("_to"), "month"), hi)
     v = v.where(start_month <= end_month).withColumn(
@@ -248,9 +246,10 @@ def revenue_at_session_rates(facts: DataFrame, students: DataFrame, tutors: Data
              .withColumn("status_name", cal.status_name(F.col("status")))
              .where(F.col("subject").isNotNull() & F.col("status_name").isNotNull())
              .withColumn("month", F.trunc(F.to_date("session_ts"), "month")))
-    priced = _rate_at_session(cells, students, "student_id", "_s_rate")
-    priced = _rate_at_session(priced.drop("month").withColumn("month", F.trunc(F.to_date("session_ts"), "month")),
-                              tutors, "tutor_id", "_t_rate")
+    lo, hi = (F.lit(day) for day in facts.select(F.trunc(F.to_date("session_ts"), "month").alias("month"))
+              .agg(F.min("month"), F.max("month")).first())
+    priced = _rate_at_session(cells, students, "student_id", "_s_rate", lo.cast("date"), hi.cast("date"))
+    priced = _rate_at_session(priced, tutors, "tutor_id", "_t_rate", lo.cast("date"), hi.cast("date"))
     out = priced.groupBy(F.last_day("month").alias("eomonth"), "subject", F.col("status_name").alias("status")).agg(
         F.sum(F.col("_s_rate") * F.col("_hours")).cast("double").alias("revenue"),
         F.sum(F.col("_t_rate") * F.col("_hours")).cast("double").alias("expense"),
@@ -448,11 +447,11 @@ FROM j GROUP BY cohort
 
 REVENUE_AT_SESSION_RATES_SQL = _with_facts_and_dims("""
 , sv AS (SELECT student_id, contract_rate, effective_end_ts AS t_end,
-           CASE WHEN effective_start_ts = MIN(effective_start_ts) OVER (PARTITION BY student_id) THEN NULL
-                ELSE effective_start_ts END AS t_from FROM s),
+           CASE WHEN ROW_NUMBER() OVER (PARTITION BY student_id ORDER BY effective_start_ts,
+             effective_end_ts <= effective_start_ts, effective_end_ts, contract_rate) > 1 THEN effective_start_ts END AS t_from FROM s),
 tv AS (SELECT tutor_id, contract_rate, effective_end_ts AS t_end,
-           CASE WHEN effective_start_ts = MIN(effective_start_ts) OVER (PARTITION BY tutor_id) THEN NULL
-                ELSE effective_start_ts END AS t_from FROM t)
+           CASE WHEN ROW_NUMBER() OVER (PARTITION BY tutor_id ORDER BY effective_start_ts,
+             effective_end_ts <= effective_start_ts, effective_end_ts, contract_rate) > 1 THEN effective_start_ts END AS t_from FROM t)
 SELECT strftime(f.session_date, '%B %Y') AS month, LAST_DAY(f.session_date) AS eomonth, subj.subject,
   st.status_name AS status, SUM(CAST(sv.contract_rate AS DOUBLE) * f.duration) AS revenue,
   SUM(CAST(tv.contract_rate AS DOUBLE) * f.duration) AS expense, SUM(f.duration) AS hours,

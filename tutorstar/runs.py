@@ -397,7 +397,9 @@ def daily_silver_load(spark: SparkSession, root: str, drop: dt.date | None = Non
     """Load one drop on top of the state after all earlier drops; return that drop's facts."""
     raw, store, _ = _store(spark, root, "daily-load")
     drop = drop or raw.sessions.agg(F.max("ingest_date")).first()[0]
-    jobs.bootstrap(raw, store, drop - dt.timedelta(days=1))
+    # The day's load needs the dimensions as they were, but no facts or errors of earlier drops.
+    jobs.load_migration(raw, store, facts=False)
+    jobs.replay_dimensions(raw, store, settings.MIGRATION_DATE + dt.timedelta(days=1), drop - dt.timedelta(days=1), keep_history=False)
     jobs.daily_silver_load(raw, store, drop)
     return store.facts().where(F.col("load_date") == F.lit(drop)).select(*fact_plans.FACT_COLUMNS)
 
@@ -413,8 +415,8 @@ def resume_daily_loads(spark: SparkSession, root: str, last_completed: dt.date =
 def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load all drops, rebuild both gold reports, and return the rows written per report."""
     raw, store, _ = _store(spark, root, "refresh")
-    jobs.bootstrap(raw, store, max(raw.drops(), default=settings.MIGRATION_DATE))
-    counts = jobs.refresh_reports(store)
+    jobs.bootstrap(raw, store, max(raw.drops(), default=settings.MIGRATION_DATE), errors=False)
+    counts = jobs.refresh_reports(store, reports.DEFAULT_GENERATED_AT)
     return spark.createDataFrame(sorted(counts.items()), "report string, row_count long")
 
 
