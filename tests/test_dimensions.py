@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir
+from tutorstar import runs
 from tutorstar.operators import scd2
 from tutorstar.sources.tables import read_table
 
@@ -115,3 +116,9 @@ def test_rebuilt_dimensions_keep_the_laws_when_keys_are_inserted_once(spark):
         assert row["current_versions"] == row["natural_keys"]
         assert (row["keys_without_current"], row["keys_with_many_current"], row["overlapping_pairs"],
                 row["repeated_sks"]) == (0, 0, 0, 0)
+
+
+def test_rate_history_has_every_tutor_version(spark):
+    history = runs.tutor_rate_history(spark, data_dir("sf0.001"))
+    versions = runs.rebuild_tutor_dimension_history(spark, data_dir("sf0.001")).select(history.columns)
+    assert spark_rows(history) == spark_rows(versions) and history.count() > 0

@@ -173,6 +173,12 @@ def tutor_dimension_as_of(spark: SparkSession, root: str, moment: dt.datetime =
     return scd2.as_of(rebuild_tutor_dimension_history(spark, root), moment)
 
 
+def tutor_rate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Contract rate and student load of every tutor version, with its validity, to price sessions at past rates."""
+    return rebuild_tutor_dimension_history(spark, root).select(
+        "tutor_sk", "tutor_id", "contract_rate", "active_students", "effective_start_ts", "effective_end_ts", "is_current")
+
+
 def dimension_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     """Version, current-version, overlap and surrogate-key checks of both dimensions."""
     students, tutors = _dims(spark, root)
