@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir
-from tutorstar import runs
+from tutorstar import runs, settings
 from tutorstar.operators import scd2
+from tutorstar.plans import reports
 from tutorstar.sources.tables import read_table
 
 
@@ -122,3 +123,22 @@ def test_rate_history_has_every_tutor_version(spark):
     history = runs.tutor_rate_history(spark, data_dir("sf0.001"))
     versions = runs.rebuild_tutor_dimension_history(spark, data_dir("sf0.001")).select(history.columns)
     assert spark_rows(history) == spark_rows(versions) and history.count() > 0
+
+
+def test_roster_matches_the_snapshot_of_every_drop(spark):
+    raw = _raw(spark, "raw_students")
+    got = {r["ingest_date"]: tuple(r)[1:] for r in reports.active_roster_by_drop(raw).collect()}
+    first = scd2.init_versions(raw, scd2.STUDENTS).withColumn("snapshot_date", F.lit(settings.MIGRATION_DATE))
+    drops = scd2.change_drops(raw)
+    later = scd2.advance(first.drop("snapshot_date"), raw, scd2.STUDENTS, drops, snapshots=True)
+    known, active = {}, {}
+    for r in first.unionByName(later).select("snapshot_date", "student_id", "status", "is_current").collect():
+        known.setdefault(r[0], set()).add(r[1])
+        if r[2] == "Active" and r[3]:
+            active.setdefault(r[0], set()).add(r[1])
+    expected, had, were = {}, set(), set()
+    for day in [settings.MIGRATION_DATE, *drops]:
+        now = active.get(day, set())
+        expected[day] = (len(now), len(now - had), len((now & had) - were), len(were - now))
+        had, were = known[day], now
+    assert got == expected

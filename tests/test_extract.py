@@ -111,3 +111,16 @@ def test_reconciliation_law_holds(spark):
     raw = read_table(spark, data_dir("odd"), "raw_sessions")
     for r in fact_plans.load_reconciliation(raw).collect():
         assert r["raw_rows"] == r["null_key_rows"] + r["facts"] + r["duplicates"]
+
+
+def test_changes_of_a_day_are_tagged(spark):
+    day, before = dt.datetime(2026, 1, 5, 9), dt.datetime(2025, 3, 1, 9)
+    # Made-up students: created and changed on the day, changed only, created only, and untouched.
+    rows = [(1, day, day + dt.timedelta(hours=2)), (2, before, day), (3, day, day), (4, before, before)]
+    students = spark.createDataFrame(rows, "student_id long, created timestamp_ntz, updated timestamp_ntz").select(
+        "student_id", F.lit("Ana").alias("first_name"), F.lit("Lee").alias("last_name"), F.lit("F").alias("sex"),
+        F.lit("2010-01-02").cast("date").alias("date_of_birth"), F.lit(9).alias("grade"), F.lit("Active").alias("status"),
+        F.lit(100).alias("contract_rate"), "created", "updated")
+    got = extract.land_student_changes(students, day.date()).collect()
+    assert {r["student_id"]: r["change_type"] for r in got} == {"1": "UPDATE", "2": "UPDATE", "3": "INSERT"}
+    assert {r["ingest_date"] for r in got} == {dt.date(2026, 1, 6)}

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir
+from tutorstar import runs
 from tutorstar.operators import scd2
+from tutorstar.plans import extract
 from tutorstar.plans import facts as fact_plans
 from tutorstar.plans import jobs
 from tutorstar.sources.tables import read_table, scratch_dir
@@ -106,3 +108,41 @@ def test_resume_loads_drops_that_were_passed_over(spark):
     assert jobs.resume_daily_loads(raw, store) == [d for d in drops if d not in (drops[3], drops[40])]
     assert spark_rows(jobs.final_facts(store)) == _expected_facts(spark)
     assert _stored_dims(store) == _expected_dims(spark)
+
+
+def test_extracted_text_drops_load(spark):
+    books = [read_table(spark, data_dir(ROOT), t) for t in ("book_sessions", "book_students", "book_tutors")]
+    landing, store = scratch_dir(spark, "landing-test"), _store(spark, "text-test")
+    day = extract.default_business_day(books[0], "stamp")
+    for back in (1, 0):
+        extract.land_daily_extract(*books, landing, day - dt.timedelta(days=back))
+    raw = jobs.RawDrops(spark, landing, layout="text")
+    assert jobs.resume_daily_loads(raw, store) == [day, day + dt.timedelta(days=1)]
+    expected = [fact_plans.batch_facts(extract.daily_extract(books[0], day - dt.timedelta(days=back))) for back in (1, 0)]
+    assert spark_rows(jobs.final_facts(store)) == spark_rows(expected[0].unionByName(expected[1]))
+
+
+def test_text_lines_load_like_their_records(spark):
+    silver = scratch_dir(spark, "lines-test")
+    got = spark_rows(runs.load_text_drops(spark, data_dir(ROOT), silver))
+    store = jobs.SilverStore(spark, silver)
+    lines = read_table(spark, data_dir(ROOT), "text_drops").where("line_no > 1").groupBy("raw_table").count().collect()
+    records = {r["raw_table"]: runs._text_records(spark, data_dir(ROOT), f"raw_{r['raw_table']}") for r in lines}
+    assert {t: df.count() for t, df in records.items()} == {r["raw_table"]: r["count"] for r in lines}
+    assert got == spark_rows(fact_plans.backfill_session_facts(records["sessions"]))
+    assert spark_rows(store.errors().select(*fact_plans.ERROR_COLUMNS)) == spark_rows(fact_plans.session_errors(records["sessions"]))
+    assert _stored_dims(store) == [spark_rows(scd2.rebuild(records["students"], scd2.STUDENTS)),
+                                   spark_rows(scd2.rebuild(records["tutors"], scd2.TUTORS))]
+
+
+def test_loads_into_one_store_replace_only_their_part(spark):
+    root, silver = data_dir(ROOT), scratch_dir(spark, "store-test")
+    store, drops = jobs.SilverStore(spark, silver), _raw(spark).drops()
+    history = runs.load_session_history(spark, root, silver).count()
+    for _ in range(2):
+        batch = runs.load_session_batch(spark, root, drops[0], silver).count()
+        errors = runs.quarantine_session_errors(spark, root, drops[1], silver).count()
+    assert (store.facts().count(), store.errors().count()) == (history + batch, errors)
+    runs.apply_student_changes(spark, root, drops[0], silver)
+    runs.init_student_dimension(spark, root, silver)
+    assert store.snapshots(scd2.STUDENTS).select("snapshot_date").distinct().count() == 2

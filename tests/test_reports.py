@@ -1,5 +1,6 @@
 """Report extracts, approximate counts and plan shapes."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -102,3 +103,15 @@ def test_sessions_are_priced_once_when_two_first_versions_start_together(spark):
     tutors = spark.sql(versions).selectExpr("9 tutor_id", "*")
     row, = reports.revenue_at_session_rates(facts, students, tutors).collect()
     assert (row.sessions, row.revenue, row.expense) == (1, 200.0, 200.0)
+
+
+def test_waiting_students_take_free_places_in_order(spark):
+    from tutorstar.plans import lifecycle
+    # Made up: five students wait, one has a session; the tutors have 1, 2 and no places.
+    students = spark.createDataFrame([(i, "Ana", "Lee", "Active", dt.datetime(2026, 1, 9 - i)) for i in range(1, 7)],
+                                     "student_id long, first_name string, last_name string, status string, created timestamp_ntz")
+    sessions = spark.createDataFrame([(6,)], "student_id long")
+    tutors = spark.createDataFrame([(1, 29), (2, 28), (3, 31)], "tutor_id long, active_students int")
+    got = {r["student_id"]: r["tutor_id"] for r in lifecycle.place_waiting_students(sessions, students, tutors, 30).collect()}
+    assert [got[i] is not None for i in (5, 4, 3, 2, 1)] == [True, True, True, False, False]
+    assert sorted(got[i] for i in (5, 4, 3)) == [1, 2, 2]

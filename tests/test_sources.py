@@ -17,8 +17,8 @@ def test_delimited_drops_round_trip(spark):
     schema = drops.raw_schema("raw_sessions").add("ingest_date", "date")
     df = spark.createDataFrame(rows, schema)
     path = scratch_dir(spark, "delimited-test")
-    drops.write_delimited_drops(df, path, "raw_sessions")
-    back = drops.read_delimited_drops(spark, path, "raw_sessions")
+    drops.write_drops(df, path)
+    back = drops.read_drops(spark, path, "raw_sessions")
     assert spark_rows(back.select(*df.columns)) == spark_rows(df)
     first = sorted(os.listdir(os.path.join(path.replace("file:", ""), "ingest_date=2026-01-02")))
     text = [f for f in first if f.startswith("part-")][0]
@@ -26,6 +26,28 @@ def test_delimited_drops_round_trip(spark):
         assert fh.readline().strip() == ",".join(n for n, _ in drops.RAW_SCHEMAS["raw_sessions"])
 
 
+def test_fields_of_a_line_survive_any_run_of_backslashes(spark):
+    def fields(line):
+        """The field rule, one character at a time."""
+        out, escaped = [""], False
+        for c in line:
+            if escaped or c not in "\\,":
+                out[-1] += c
+                escaped = False
+            elif c == "\\":
+                escaped = True
+            else:
+                out.append("")
+        return out
+
+    # Made-up lines of the tutor layout.
+    lines = ["1,Doe\\, Jr.," + "\\\\" * n + "," + "x" * n + "\\,y,1980-01-02,45,," for n in (0, 1, 63, 64, 65, 5000)]
+    lines += ['2,"q,o",\\\\N,M,1980-01-02,45,3', ",,,,,,", "3, A ,\\a\\\\\\,b,F,,,"]
+    df = spark.createDataFrame([(line, dt.date(2026, 1, 2)) for line in lines], "value string, ingest_date date")
+    got = drops.parse_lines(df, "raw_tutors").collect()
+    assert [list(r[:7]) for r in got] == [fields(line)[:7] for line in lines]
+
+
 def test_short_migration_rows_read_as_absent_lineage(spark):
     path = scratch_dir(spark, "short-rows-test")
     folder = os.path.join(path.replace("file:", ""), "ingest_date=2025-12-31")
@@ -35,7 +57,7 @@ def test_short_migration_rows_read_as_absent_lineage(spark):
         fh.write("tutor_id,first_name,last_name,sex,date_of_birth,contract_rate,active_students,created,updated\n")
         fh.write("0,Ana,Lee,F,1980-01-02,0,12,2021-08-24 10:00:00,2025-12-30 09:00:00.123\n")
         fh.write("5,Bo,,M,1990-03-04,45,\\N,2022-01-01 08:00:00,2022-01-01 08:00:00\n")
-    got = drops.read_delimited_drops(spark, path, "raw_tutors").collect()
+    got = drops.read_drops(spark, path, "raw_tutors").collect()
     assert len(got) == 2
     ana = [r for r in got if r["tutor_id"] == "0"][0]
     assert ana["change_type"] is None and ana["source_batch_id"] is None and ana["ingest_ts"] is None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tutorstar import settings
 from tutorstar.functions.repair import clock_of
+from tutorstar.plans.facts import BACKFILL_FACTS_SQL
 
 
 def raw_partition_inventory(raw_sessions: DataFrame, raw_students: DataFrame, raw_tutors: DataFrame) -> DataFrame:
@@ -56,6 +57,25 @@ def book_state_counts(sessions: DataFrame, students: DataFrame, tutors: DataFram
                    F.max("last_session_ts").alias("last_session_ts"))
 
 
+def reconcile_books_with_facts(sessions: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per session that the facts lack, repeat or hold with other values than the book, or that it doesn't know.
+
+    A session loaded several times is compared by its latest load."""
+    compared = {"student": ("student_id", "student_id"), "tutor": ("tutor_id", "tutor_id"), "subject": ("subject_id", "subject_id"),
+                "time": ("session_ts", "stamp"), "duration": ("duration", "duration"), "status": ("status", "status")}
+    latest = F.max(F.struct("slv_ingest_ts", *[fact for fact, _ in compared.values()])).alias("fact")
+    loaded = facts.groupBy(F.col("session_id").cast("long").alias("session_id")).agg(F.count(F.lit(1)).alias("loads"), latest)
+    book = sessions.select("session_id", F.struct(*[own for _, own in compared.values()]).alias("book"))
+    both = F.col("fact").isNotNull() & F.col("book").isNotNull()
+    differs = {f"{name}_differs": F.when(both, ~F.col(f"fact.{fact}").eqNullSafe(F.col(f"book.{own}")))
+               for name, (fact, own) in compared.items()}
+    finding = (F.when(F.col("fact").isNull(), "missing").when(F.col("book").isNull(), "unknown")
+               .when(F.greatest(*[F.col(name) for name in differs]), "altered").when(F.col("loads") > 1, "repeated"))
+    return (book.join(loaded, "session_id", "full").withColumns(differs)
+            .select("session_id", finding.alias("finding"), F.coalesce("loads", F.lit(0)).alias("loads"), *differs)
+            .where(F.col("finding").isNotNull()))
+
+
 def next_load_clock(raw_sessions: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row: the latest landed drop, the clock of the next load and the next business day."""
     spark = raw_sessions.sparkSession
@@ -101,3 +121,23 @@ SELECT MAX(ingest_date) AS last_drop, CAST(MAX(ingest_date) + 1 AS TIMESTAMP) +
   (SELECT CAST(MAX(stamp) AS DATE) + 1 FROM book_sessions) AS next_business_day
 FROM raw_sessions
 """
+
+# Sessions on which the operational book and the fact table disagree.
+RECONCILE_BOOKS_SQL = """
+WITH f AS (""" + BACKFILL_FACTS_SQL + """),
+l AS (SELECT *, COUNT(*) OVER (PARTITION BY session_id) AS n,
+        ROW_NUMBER() OVER (PARTITION BY session_id ORDER BY slv_ingest_ts DESC) AS rn FROM f),
+j AS (SELECT COALESCE(b.session_id, l.session_id) AS session_id, COALESCE(l.n, 0) AS loads,
+        b.session_id IS NULL AS unknown, l.session_id IS NULL AS missing,
+        l.student_id IS DISTINCT FROM b.student_id AS s, l.tutor_id IS DISTINCT FROM b.tutor_id AS t,
+        l.subject_id IS DISTINCT FROM b.subject_id AS u, l.session_ts IS DISTINCT FROM b.stamp AS m,
+        l.duration IS DISTINCT FROM b.duration AS d, l.status IS DISTINCT FROM b.status AS a
+      FROM (SELECT * FROM l WHERE rn = 1) l FULL JOIN book_sessions b ON b.session_id = l.session_id)
+SELECT session_id,
+  CASE WHEN missing THEN 'missing' WHEN unknown THEN 'unknown' WHEN s OR t OR u OR m OR d OR a THEN 'altered' ELSE 'repeated' END AS finding,
+  loads, CASE WHEN NOT (missing OR unknown) THEN s END AS student_differs,
+  CASE WHEN NOT (missing OR unknown) THEN t END AS tutor_differs, CASE WHEN NOT (missing OR unknown) THEN u END AS subject_differs,
+  CASE WHEN NOT (missing OR unknown) THEN m END AS time_differs, CASE WHEN NOT (missing OR unknown) THEN d END AS duration_differs,
+  CASE WHEN NOT (missing OR unknown) THEN a END AS status_differs
+FROM j WHERE missing OR unknown OR s OR t OR u OR m OR d OR a OR loads > 1
+"""

@@ -31,7 +31,7 @@ from tutorstar import settings
 from tutorstar.operators import lookups, scd2
 from tutorstar.plans import facts as fact_plans
 from tutorstar.plans import reports
-from tutorstar.sources.drops import stage_parquet_drops
+from tutorstar.sources.drops import read_drops, stage_parquet_drops
 from tutorstar.sources.tables import RAW_TABLES, read_table
 
 log = logging.getLogger(__name__)
@@ -70,8 +70,9 @@ class StepFailed(RuntimeError):
 class RawDrops:
     """The three raw tables, read afresh on every access so that new drops are discovered.
 
-    `landed` reads drop folders (`<root>/<table>/ingest_date=D/`), the layout the loads prune
-    on; `tables` reads one table per raw table (`<root>/<table>.parquet`)."""
+    `landed` reads Parquet drop folders (`<root>/<table>/ingest_date=D/`), the layout the loads
+    prune on; `text` reads folders of the same names with delimited text, as the daily extract lands
+    them; `tables` reads one table per raw table (`<root>/<table>.parquet`)."""
 
     def __init__(self, spark: SparkSession, root: str, layout: str = "landed"):
         self.spark, self.root, self.layout = spark, root.rstrip("/"), layout
@@ -79,6 +80,8 @@ class RawDrops:
     def table(self, name: str) -> DataFrame:
         if self.layout == "tables":
             return read_table(self.spark, self.root, name)
+        if self.layout == "text":
+            return read_drops(self.spark, f"{self.root}/{name}", name)
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     @property
@@ -159,9 +162,12 @@ class SilverStore:
         (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(name)))
 
-    def replace_drops(self, df: DataFrame, name: str, schema: StructType, drops: list[dt.date]) -> None:
-        """Replace the rows loaded from `drops`, also of those that now give no rows."""
-        stored = self._read(name, schema).where(F.col("load_date").isin(*drops)).select("load_date").distinct().collect()
+    def replace_drops(self, df: DataFrame, name: str, schema: StructType, drops: list[dt.date] | None = None) -> None:
+        """Replace the rows loaded from `drops` (default: all), also of those that now give no rows."""
+        stored = self._read(name, schema).select("load_date")
+        if drops is not None:
+            stored = stored.where(F.col("load_date").isin(*drops))
+        stored = stored.distinct().collect()
         empty = self.spark.createDataFrame([], schema).drop("load_date")
         for drop, in stored:
             empty.write.mode("overwrite").parquet(f"{self.path(name)}/load_date={drop}")
@@ -170,6 +176,10 @@ class SilverStore:
     def write_snapshot(self, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> None:
         self.write_partitioned(dim.withColumn("snapshot_date", F.lit(drop)), f"dim_{spec.name}", "snapshot_date")
 
+    def snapshot(self, spec: scd2.DimensionSpec, drop: dt.date) -> DataFrame:
+        """The dimension as it was written after `drop`."""
+        return self.snapshots(spec).where(F.col("snapshot_date") == F.lit(drop)).drop("snapshot_date")
+
     def write_lookups(self) -> None:
         """Declare the two static lookup dimensions."""
         lookups.seed_subjects(self.spark).write.mode("overwrite").parquet(self.path("dim_subjects"))
@@ -196,6 +206,27 @@ class SilverStore:
                 for d, c in sorted(counts.items())]
         self.write_partitioned(self.spark.createDataFrame(rows, LOADS_SCHEMA), "loads", "drop")
 
+
+def backfill_facts(sessions: DataFrame, store: SilverStore) -> None:
+    """Write the whole fact table by load date: the migration and every daily drop."""
+    store.replace_drops(fact_plans.backfill_session_facts(sessions, keep_drop=True), "fct_sessions", FACT_SCHEMA)
+
+
+def backfill_errors(sessions: DataFrame, store: SilverStore) -> None:
+    """Write the error log of every daily drop by load date."""
+    store.replace_drops(fact_plans.session_errors(sessions, keep_drop=True), "err_sessions", ERROR_SCHEMA)
+
+
+def backfill_dimension(changes: DataFrame, store: SilverStore, spec: scd2.DimensionSpec) -> dt.date:
+    """Write a dimension's snapshots after the migration and after each drop with changes; return the last date."""
+    store.write_snapshot(scd2.init_versions(changes, spec), spec, settings.MIGRATION_DATE)
+    drops = scd2.change_drops(changes)
+    if drops:
+        first = store.snapshot(spec, settings.MIGRATION_DATE)
+        store.write_partitioned(scd2.advance(first, changes, spec, drops, snapshots=True), f"dim_{spec.name}", "snapshot_date")
+    return drops[-1] if drops else settings.MIGRATION_DATE
+
+
 def _step(drop: dt.date, name: str, fn):
     try:
         return fn()
@@ -307,10 +338,15 @@ def refresh_reports(store: SilverStore, generated_at: dt.datetime | None = None)
     out = {}
     for name, df in [("active_students", reports.active_students_report(f, students, tutors, generated_at)),
                      ("monthly_rev", reports.monthly_revenue_report(f, students, tutors))]:
-        df.write.mode("overwrite").parquet(store.path(f"gold/{name}"))
-        out[name] = read_gold(store, name).count()
+        out[name] = replace_gold(store, name, df).count()
     return out
 
 
+def replace_gold(store: SilverStore, name: str, report: DataFrame) -> DataFrame:
+    """Replace a stored report as a whole; return what is stored."""
+    report.write.mode("overwrite").parquet(store.path(f"gold/{name}"))
+    return read_gold(store, name)
+
+
 def read_gold(store: SilverStore, name: str) -> DataFrame:
     return store.spark.read.parquet(store.path(f"gold/{name}"))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tutorstar import settings
 from tutorstar.functions import calendar as cal
+from tutorstar.operators.indexing import dense_index
 from tutorstar.operators.periods import activity_periods, latest_session, period_start
 
 DEFAULT_RETURN_DAY = dt.date(2026, 9, 15)
 
 __all__ = ["latest_session", "period_start", "activity_periods", "tutor_load", "available_tutors",
-           "students_awaiting_first_session", "student_session_context", "sessions_due", "churn_flags",
+           "students_awaiting_first_session", "place_waiting_students", "student_session_context", "sessions_due", "churn_flags",
            "return_candidates", "contract_rate_tier_audit", "seasonal_signups", "next_business_day"]
 
 
@@ -66,6 +67,20 @@ def students_awaiting_first_session(sessions: DataFrame, students: DataFrame) ->
             .select("student_id", "first_name", "last_name", "status", "created"))
 
 
+def place_waiting_students(sessions: DataFrame, students: DataFrame, tutors: DataFrame, cap: int = settings.TUTOR_CAP) -> DataFrame:
+    """Students without a session, in the order of their sign-up, each with a tutor's free place while places last.
+
+    Students and places are numbered and meet by number. Every tutor's first place comes before
+    anyone's second, so new students spread over the tutors."""
+    waiting = students_awaiting_first_session(sessions, students).select("student_id", "created")
+    places = tutors.where(F.col("active_students") < cap).select(
+        "tutor_id", F.explode(F.sequence(F.col("active_students") + 1, F.lit(cap))).alias("nth"))
+    served = dense_index(waiting, [F.col("created"), F.col("student_id")], name="place")
+    numbered = dense_index(places, [F.col("nth"), F.col("tutor_id")], name="place").select("place", "tutor_id")
+    return served.join(numbered, "place", "left").select(
+        "student_id", "created", F.col("tutor_id").isNotNull().alias("placed"), "tutor_id")
+
+
 def student_session_context(sessions: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per calendar row: the school calendar, the current period's first session and the latest session."""
     start = period_start(sessions).select(

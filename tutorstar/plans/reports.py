@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tutorstar import settings
 from tutorstar.functions import calendar as cal
 from tutorstar.functions.repair import ts_lit
+from tutorstar.operators import scd2
 from tutorstar.plans.facts import BACKFILL_FACTS_SQL
 
 DEFAULT_GENERATED_AT = dt.datetime(2026, 4, 1, 6, 0, 0)
@@ -217,6 +218,37 @@ def student_retention_cohorts(facts: DataFrame, offsets: tuple[int, ...] = (1, 3
 
 
 
+def active_roster_by_drop(raw_students: DataFrame) -> DataFrame:
+    """Per drop with changes: active students after it, and how many joined, returned and lapsed since the one before.
+
+    Each version counts from the drop that brought it to the drop that closed it, so the dimension
+    is read once instead of once for each drop."""
+    versions = scd2.rebuild(raw_students, scd2.STUDENTS).select(
+        "student_id", F.to_date("slv_ingest_ts").alias("opened"), F.to_date("effective_end_ts").alias("closed"),
+        ((F.col("status") == "Active") & (F.col("effective_end_ts") > F.col("slv_ingest_ts"))).alias("counts"))
+    change = F.when(~F.coalesce("counts", F.lit(False)), 0)
+    steps = versions.select("student_id", F.explode(F.array(
+        F.struct(F.col("opened").alias("day"), change.otherwise(1).alias("step"), F.lit(True).alias("seen")),
+        F.struct(F.col("closed").alias("day"), change.otherwise(-1).alias("step"), F.lit(False).alias("seen")))).alias("s"))
+    daily = steps.groupBy("student_id", "s.day").agg(F.sum("s.step").alias("step"), F.max("s.seen").alias("seen"))
+    # One row for each drop that changed the student.
+    history = Window.partitionBy("student_id").orderBy("day")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    turns = (daily.withColumn("now", F.sum("step").over(history) > 0)
+             .withColumn("before", F.coalesce(F.sum("step").over(earlier), F.lit(0)) > 0)
+             .withColumn("known", F.coalesce(F.max("seen").over(earlier), F.lit(False))))
+    joined, came = F.col("now") & ~F.col("known"), F.col("now") & F.col("known") & ~F.col("before")
+    counts = turns.groupBy("day").agg(F.count_if(joined).alias("joined"), F.count_if(came).alias("returned"),
+                                      F.count_if(F.col("before") & ~F.col("now")).alias("lapsed"))
+    migration = raw_students.sparkSession.range(1).select(F.lit(settings.MIGRATION_DATE).alias("ingest_date"))
+    drops = scd2.change_rows(raw_students).select("ingest_date").unionByName(migration).distinct()
+    by_drop = drops.join(counts, F.col("ingest_date") == F.col("day"), "left").select(
+        "ingest_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("joined", "returned", "lapsed")])
+    # One row for each drop, so this window is short.
+    active = F.sum(F.col("joined") + F.col("returned") - F.col("lapsed")).over(Window.orderBy("ingest_date"))
+    return by_drop.select("ingest_date", active.alias("active"), "joined", "returned", "lapsed")
+
+
 def _rate_at_session(cells: DataFrame, dim: DataFrame, key: str, rate: str, lo: Column, hi: Column) -> DataFrame:
     """Cells (with `session_ts` and `month`, from `lo` to `hi`) joined to every version of their key
     valid at session_ts; a key's earliest version also covers the time before it starts. Of several

@@ -3,13 +3,15 @@
 Each function takes a SparkSession and the folder holding the landed tables (`raw_sessions`,
 `raw_students`, `raw_tutors`, `book_sessions`, `book_students`, `book_tutors`,
 `student_calendar`, each `<name>.parquet`) and returns a DataFrame. Jobs that write (loads,
-extracts, exports, the stream) write below a fresh folder inside the cluster's shared
-checkpoint folder and return what they wrote, read back.
+extracts, exports, reports, the stream) write below a fresh folder inside the cluster's shared
+checkpoint folder and return what they wrote, read back. Those with a parameter `silver` write to
+the silver store at that path instead, if it is given.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,11 @@ from tutorstar.operators import scd2
 from tutorstar.plans import audits, extract, jobs, lifecycle, reports
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources import drops
-from tutorstar.sources.tables import read_table, scratch_dir
+from tutorstar.sources.tables import RAW_TABLES, read_table, scratch_dir
 from tutorstar.streaming.daily_stream import stream_daily_loads as run_stream
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DIMENSION_DROP = dt.date(2026, 1, 1)
 DEFAULT_AS_OF = dt.datetime(2026, 2, 15, 12, 0, 0)
 DEFAULT_RESUME_AFTER = dt.date(2026, 1, 31)
@@ -41,6 +45,14 @@ def _dims(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
             scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS))
 
 
+def _silver(spark: SparkSession, path: str | None) -> jobs.SilverStore:
+    return jobs.SilverStore(spark, path or scratch_dir(spark, "silver"))
+
+
+def _load_drop(table: DataFrame, drop: dt.date, columns: list[str]) -> DataFrame:
+    return table.where(F.col("load_date") == F.lit(drop)).select(*columns)
+
+
 # Session facts and the error log.
 
 def repair_session_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -48,14 +60,20 @@ def repair_session_rows(spark: SparkSession, root: str) -> DataFrame:
     return fact_plans.repair_session_rows(_t(spark, root, "raw_sessions"))
 
 
-def load_session_history(spark: SparkSession, root: str) -> DataFrame:
+def load_session_history(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Migration facts: one per session over rows without lineage, on the fixed migration clock."""
-    return fact_plans.load_session_history(_t(spark, root, "raw_sessions"))
+    store, day = _silver(spark, silver), settings.MIGRATION_DATE
+    facts = fact_plans.load_session_history(_t(spark, root, "raw_sessions")).withColumn("load_date", F.lit(day))
+    store.replace_drops(facts, "fct_sessions", jobs.FACT_SCHEMA, [day])
+    return _load_drop(store.facts(), day, fact_plans.FACT_COLUMNS)
 
 
-def load_session_batch(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
+def load_session_batch(spark: SparkSession, root: str, drop: dt.date | None = None, silver: str | None = None) -> DataFrame:
     """Daily facts of one drop (default the latest): one per session, repaired rows kept."""
-    return fact_plans.load_session_batch(_t(spark, root, "raw_sessions"), drop)
+    store, raw = _silver(spark, silver), _t(spark, root, "raw_sessions")
+    drop = drop or fact_plans.latest_drop(raw)
+    store.replace_drops(fact_plans.batch_facts(raw, drop, keep_drop=True), "fct_sessions", jobs.FACT_SCHEMA, [drop])
+    return _load_drop(store.facts(), drop, fact_plans.FACT_COLUMNS)
 
 
 def impute_missing_tutor(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
@@ -68,19 +86,27 @@ def impute_missing_subject(spark: SparkSession, root: str, drop: dt.date | None
     return fact_plans.load_session_batch(_t(spark, root, "raw_sessions"), drop, impute_subject=True)
 
 
-def quarantine_session_errors(spark: SparkSession, root: str, drop: dt.date | None = None) -> DataFrame:
+def quarantine_session_errors(spark: SparkSession, root: str, drop: dt.date | None = None, silver: str | None = None) -> DataFrame:
     """Error log of one drop: duplicate emissions and defective kept emissions, with raw values."""
-    return fact_plans.quarantine_session_errors(_t(spark, root, "raw_sessions"), drop)
+    store, raw = _silver(spark, silver), _t(spark, root, "raw_sessions")
+    drop = drop or fact_plans.latest_drop(raw)
+    store.replace_drops(fact_plans.session_errors(raw, drop, keep_drop=True), "err_sessions", jobs.ERROR_SCHEMA, [drop])
+    return _load_drop(store.errors(), drop, fact_plans.ERROR_COLUMNS)
 
 
-def backfill_session_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The whole fact table: the migration and every daily drop, each deduplicated on its own."""
-    return _facts(spark, root)
+def backfill_session_facts(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """The whole fact table, written with the error log: the migration and every daily drop, each deduplicated on its own."""
+    store, raw = _silver(spark, silver), _t(spark, root, "raw_sessions")
+    jobs.backfill_facts(raw, store)
+    jobs.backfill_errors(raw, store)
+    return jobs.final_facts(store)
 
 
-def backfill_session_errors(spark: SparkSession, root: str) -> DataFrame:
+def backfill_session_errors(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """The whole error log: every daily drop judged on its own clock."""
-    return fact_plans.session_errors(_t(spark, root, "raw_sessions"))
+    store = _silver(spark, silver)
+    jobs.backfill_errors(_t(spark, root, "raw_sessions"), store)
+    return store.errors().select(*fact_plans.ERROR_COLUMNS)
 
 
 def max_tutor_text_per_student(spark: SparkSession, root: str) -> DataFrame:
@@ -105,14 +131,21 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Type-2 dimensions.
 
-def init_student_dimension(spark: SparkSession, root: str) -> DataFrame:
+def init_student_dimension(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Migration load of the student dimension: one open current version per snapshot row."""
-    return scd2.init_versions(_t(spark, root, "raw_students"), scd2.STUDENTS)
+    versions = scd2.init_versions(_t(spark, root, "raw_students"), scd2.STUDENTS)
+    return _stored_snapshot(_silver(spark, silver), versions, scd2.STUDENTS, settings.MIGRATION_DATE)
 
 
-def init_tutor_dimension(spark: SparkSession, root: str) -> DataFrame:
+def init_tutor_dimension(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Migration load of the tutor dimension: one open current version per snapshot row."""
-    return scd2.init_versions(_t(spark, root, "raw_tutors"), scd2.TUTORS)
+    versions = scd2.init_versions(_t(spark, root, "raw_tutors"), scd2.TUTORS)
+    return _stored_snapshot(_silver(spark, silver), versions, scd2.TUTORS, settings.MIGRATION_DATE)
+
+
+def _stored_snapshot(store: jobs.SilverStore, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> DataFrame:
+    store.write_snapshot(dim, spec, drop)
+    return store.snapshot(spec, drop)
 
 
 def _dimension_step(spark: SparkSession, root: str, table: str, spec: scd2.DimensionSpec, step: str,
@@ -133,9 +166,11 @@ def expire_student_versions(spark: SparkSession, root: str, drop: dt.date = DEFA
     return _dimension_step(spark, root, "raw_students", scd2.STUDENTS, "expire", drop)
 
 
-def apply_student_changes(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+def apply_student_changes(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP,
+                          silver: str | None = None) -> DataFrame:
     """The whole student dimension after one change drop: expire, then insert."""
-    return _dimension_step(spark, root, "raw_students", scd2.STUDENTS, "apply", drop)
+    after = _dimension_step(spark, root, "raw_students", scd2.STUDENTS, "apply", drop)
+    return _stored_snapshot(_silver(spark, silver), after, scd2.STUDENTS, drop)
 
 
 def insert_tutor_versions(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
@@ -148,34 +183,38 @@ def expire_tutor_versions(spark: SparkSession, root: str, drop: dt.date = DEFAUL
     return _dimension_step(spark, root, "raw_tutors", scd2.TUTORS, "expire", drop)
 
 
-def apply_tutor_changes(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP) -> DataFrame:
+def apply_tutor_changes(spark: SparkSession, root: str, drop: dt.date = DEFAULT_DIMENSION_DROP,
+                          silver: str | None = None) -> DataFrame:
     """The whole tutor dimension after one change drop: expire, then insert."""
-    return _dimension_step(spark, root, "raw_tutors", scd2.TUTORS, "apply", drop)
+    after = _dimension_step(spark, root, "raw_tutors", scd2.TUTORS, "apply", drop)
+    return _stored_snapshot(_silver(spark, silver), after, scd2.TUTORS, drop)
 
 
-def rebuild_student_dimension_history(spark: SparkSession, root: str) -> DataFrame:
-    """The student dimension after replaying the snapshot and every change drop."""
-    return scd2.rebuild(_t(spark, root, "raw_students"), scd2.STUDENTS)
+def rebuild_student_dimension_history(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """The student dimension after replaying the snapshot and every change drop; a dated snapshot of each is kept."""
+    store = _silver(spark, silver)
+    return store.snapshot(scd2.STUDENTS, jobs.backfill_dimension(_t(spark, root, "raw_students"), store, scd2.STUDENTS))
 
 
-def rebuild_tutor_dimension_history(spark: SparkSession, root: str) -> DataFrame:
-    """The tutor dimension after replaying the snapshot and every change drop."""
-    return scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS)
+def rebuild_tutor_dimension_history(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """The tutor dimension after replaying the snapshot and every change drop; a dated snapshot of each is kept."""
+    store = _silver(spark, silver)
+    return store.snapshot(scd2.TUTORS, jobs.backfill_dimension(_t(spark, root, "raw_tutors"), store, scd2.TUTORS))
 
 
 def student_dimension_as_of(spark: SparkSession, root: str, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Student versions valid at a moment (default 2026-02-15 12:00)."""
-    return scd2.as_of(rebuild_student_dimension_history(spark, root), moment)
+    return scd2.as_of(scd2.rebuild(_t(spark, root, "raw_students"), scd2.STUDENTS), moment)
 
 
 def tutor_dimension_as_of(spark: SparkSession, root: str, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Tutor versions valid at a moment (default 2026-02-15 12:00)."""
-    return scd2.as_of(rebuild_tutor_dimension_history(spark, root), moment)
+    return scd2.as_of(scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS), moment)
 
 
 def tutor_rate_history(spark: SparkSession, root: str) -> DataFrame:
     """Contract rate and student load of every tutor version, with its validity, to price sessions at past rates."""
-    return rebuild_tutor_dimension_history(spark, root).select(
+    return scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS).select(
         "tutor_sk", "tutor_id", "contract_rate", "active_students", "effective_start_ts", "effective_end_ts", "is_current")
 
 
@@ -188,14 +227,16 @@ def dimension_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 # Gold reports.
 
 def active_students_report(spark: SparkSession, root: str,
-                           generated_at: dt.datetime = reports.DEFAULT_GENERATED_AT) -> DataFrame:
+                           generated_at: dt.datetime = reports.DEFAULT_GENERATED_AT, silver: str | None = None) -> DataFrame:
     """Gold report of current active students with lifetime statistics and freshness stamps."""
-    return reports.active_students_report(_facts(spark, root), *_dims(spark, root), generated_at)
+    report = reports.active_students_report(_facts(spark, root), *_dims(spark, root), generated_at)
+    return jobs.replace_gold(_silver(spark, silver), "active_students", report)
 
 
-def monthly_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue_report(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Gold report of revenue, expense, hours and sessions by month, contractor, subject and status."""
-    return reports.monthly_revenue_report(_facts(spark, root), *_dims(spark, root))
+    report = reports.monthly_revenue_report(_facts(spark, root), *_dims(spark, root))
+    return jobs.replace_gold(_silver(spark, silver), "monthly_rev", report)
 
 
 def billable_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +251,7 @@ def unmatched_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def contractor_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Contractor names shared by several current tutors."""
-    return reports.contractor_name_collisions(rebuild_tutor_dimension_history(spark, root))
+    return reports.contractor_name_collisions(scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS))
 
 
 def contractor_utilization(spark: SparkSession, root: str, cap: int = settings.TUTOR_CAP) -> DataFrame:
@@ -245,10 +286,10 @@ def student_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 def export_student_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The active-student report as text, newest last session first, written as one file."""
-    report = active_students_report(spark, root)
-    ordered = report.orderBy(F.col("last_session_ts").desc_nulls_last(), F.col("student_id").asc())
     path = path or scratch_dir(spark, "student-extract")
-    drops.write_extract(all_text(ordered), path)
+    # As text, stamps still sort by time, and the blank of a student without sessions comes last.
+    drops.write_extract(all_text(active_students_report(spark, root)), path,
+                        F.col("last_session_ts").desc(), F.col("student_id").cast("int").asc())
     return drops.read_extract(spark, path, reports.ACTIVE_COLUMNS)
 
 
@@ -259,6 +300,16 @@ def export_revenue_report(spark: SparkSession, root: str, path: str | None = Non
     return drops.read_extract(spark, path, reports.REVENUE_COLUMNS)
 
 
+def active_roster_by_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Active students after each drop, and how many of them joined, returned or lapsed with it."""
+    return reports.active_roster_by_drop(_t(spark, root, "raw_students"))
+
+
+def reconcile_books_with_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that the fact table lacks, repeats or holds otherwise than the operational book, and unknown ones."""
+    return audits.reconcile_books_with_facts(_t(spark, root, "book_sessions"), _facts(spark, root))
+
+
 # Operational books: lifecycle rules.
 
 def _books(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -295,6 +346,11 @@ def students_awaiting_first_session(spark: SparkSession, root: str) -> DataFrame
     return lifecycle.students_awaiting_first_session(*_books(spark, root, "book_sessions", "book_students"))
 
 
+def place_waiting_students(spark: SparkSession, root: str, cap: int = settings.TUTOR_CAP) -> DataFrame:
+    """A tutor with a free place for each student who awaits the first session, while there are places."""
+    return lifecycle.place_waiting_students(*_books(spark, root, "book_sessions", "book_students", "book_tutors"), cap)
+
+
 def student_session_context(spark: SparkSession, root: str) -> DataFrame:
     """Per student: school calendar, current period start and latest session."""
     return lifecycle.student_session_context(*_books(spark, root, "book_sessions", "student_calendar"))
@@ -388,10 +444,36 @@ def daily_extract(spark: SparkSession, root: str, day: dt.date | None = None, se
     """Land the session, student and tutor drops of one business day; return the session drop."""
     sessions, students, tutors = _books(spark, root, "book_sessions", "book_students", "book_tutors")
     landing = scratch_dir(spark, "extract")
-    extract.land_daily_extract(sessions, students, tutors, landing, day, seed)
+    for table, rows in extract.land_daily_extract(sessions, students, tutors, landing, day, seed).items():
+        log.info("landed %d rows of %s", rows, table)
     return drops.read_drops(spark, f"{landing}/raw_sessions", "raw_sessions")
 
 
+# Text drops.
+
+def _text_records(spark: SparkSession, root: str, table: str) -> DataFrame:
+    lines = _t(spark, root, "text_drops").where((F.concat(F.lit("raw_"), "raw_table") == table) & (F.col("line_no") > 1))
+    return drops.parse_lines(lines.select(F.col("line").alias("value"), "ingest_date"), table)
+
+
+def read_student_text_drops(spark: SparkSession, root: str) -> DataFrame:
+    """The student change log read from landed text lines, short migration files and later ones together."""
+    return _text_records(spark, root, "raw_students")
+
+
+def load_text_drops(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Load facts, error log and both dimensions from landed text lines; return all facts."""
+    store, parsed = _silver(spark, silver), scratch_dir(spark, "text-records")
+    for table in RAW_TABLES:
+        _text_records(spark, root, table).write.parquet(f"{parsed}/{table}.parquet")
+    raw = jobs.RawDrops(spark, parsed, layout="tables")
+    jobs.backfill_facts(raw.sessions, store)
+    jobs.backfill_errors(raw.sessions, store)
+    jobs.backfill_dimension(raw.students, store, scd2.STUDENTS)
+    jobs.backfill_dimension(raw.tutors, store, scd2.TUTORS)
+    return jobs.final_facts(store)
+
+
 # Silver loads, resume, reports refresh and the stream.
 
 def _store(spark: SparkSession, root: str, purpose: str) -> tuple[jobs.RawDrops, jobs.SilverStore, str]:

@@ -65,5 +65,6 @@ def statements() -> dict[str, str]:
         "raw_partition_inventory": audits.RAW_PARTITION_INVENTORY_SQL,
         "drop_change_counts": audits.DROP_CHANGE_COUNTS_SQL,
         "book_state_counts": audits.BOOK_STATE_COUNTS_SQL,
+        "reconcile_books_with_facts": audits.RECONCILE_BOOKS_SQL,
         "next_load_clock": audits.NEXT_LOAD_CLOCK_SQL,
     }
