@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load", help="load pending drops and refresh the reports")
     load.add_argument("--raw", required=True)
     load.add_argument("--silver", required=True)
+    load.add_argument("--layout", choices=("landed", "text"), default="landed", help="Parquet or text drops")
     run = sub.add_parser("run", help="write one job's result")
     run.add_argument("job", choices=sorted(_jobs()))
     run.add_argument("--tables", required=True)
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName(f"tutorstar-{args.command}").getOrCreate()
     if args.command == "load":
-        raw, store = jobs.RawDrops(spark, args.raw), jobs.SilverStore(spark, args.silver)
+        raw, store = jobs.RawDrops(spark, args.raw, args.layout), jobs.SilverStore(spark, args.silver)
         loaded = jobs.resume_daily_loads(raw, store)
         counts = jobs.refresh_reports(store)
         print(json.dumps({"loaded": [str(d) for d in loaded], "reports": counts}))
