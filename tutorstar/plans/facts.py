@@ -143,10 +143,11 @@ def session_errors(raw: DataFrame, drop: dt.date | None = None, keep_drop: bool
     reason = error_reason(F.col("tutor_id"), F.col("subject_id"), F.col("duration"), F.col("status"),
                           F.col("stamp"), clock)
     dups = F.col("_copies") - F.when(F.col("_kept"), 1).otherwise(0)
-    tagged = ranked.withColumn("_reason", F.when(F.col("_kept"), reason))
-    duplicates = replicate(tagged.withColumn("_reason", F.lit(settings.DUPLICATE_EMISSION)), dups)
-    flagged = tagged.where(F.col("_reason").isNotNull())
-    logged = duplicates.unionByName(flagged)
+    # Both kinds of entries come from one pass: copies that were not kept, and the fault of the kept one.
+    entries = F.array(F.struct(F.lit(settings.DUPLICATE_EMISSION).alias("reason"), dups.cast("long").alias("n")),
+                      F.struct(F.when(F.col("_kept"), reason).alias("reason"), F.lit(1).cast("long").alias("n")))
+    tagged = ranked.withColumn("_entry", F.explode(entries)).where(F.col("_entry.reason").isNotNull())
+    logged = replicate(tagged.withColumn("_reason", F.col("_entry.reason")), F.col("_entry.n"))
     cols = [
         F.col("session_id").alias("raw_session_id"),
         F.col("student_id").alias("raw_student_id"),
