@@ -109,6 +109,17 @@ def test_reworded_questions_are_leaks(spark, odd):
     assert decontamination.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_questions_are_found_among_their_variants(spark):
+    repeating = "In the shop Tom had 3 red apples and Ann had 5 red apples so how many were there"
+    plain = "Yesterday the farmer sold 12 brown eggs for 3 dollars and kept 7 white eggs at home for the family dinner that was held on the same day"
+    benchmark = spark.createDataFrame([(1, repeating), (2, plain)], "item_id long, text string")
+    variant = plain.replace("12", "40").replace("3", "8").replace("7", "9")
+    texts = [repeating, f"{plain}. {variant}. {variant.replace('40', '41')}", f"{variant}. {plain.replace('kept 7', 'then kept 7')}",
+             repeating.replace("Tom had 3 red apples", "Tom had many old debts")]
+    got = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.contained == 1, r.consistent) for r in got) == [(0, 1, True, 1), (1, 2, True, 1), (2, 2, True, 1)]
+
+
 def test_exact_groups_equal_brute_force(spark, odd):
     long = "Block of text. " * 1500
     texts = ODD_TEXTS + [long, long.upper(), long[:-1] + "!", long + long, long + long, "É", "é"]

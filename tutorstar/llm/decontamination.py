@@ -5,6 +5,11 @@ words lose case and punctuation. Every window of five template words is hashed a
 windows of the benchmark. A document holds a question if enough of the question's windows occur in
 it, and if the placeholders were filled consistently: each number or name of the question must stand
 for one value throughout.
+
+A document can hold several copies of a question with other values each, and a question can repeat its
+own wording. Windows are therefore told apart by their shift, which is their place in the document less
+that in the question: the windows of one copy share it, but for words that were added or left out. One
+consistent copy is enough. A question whose parts are spread over the document is judged as a whole.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from tutorstar.llm.staging import stage
 WINDOW_WORDS = 5
 #: Benchmark windows that are sent to every executor, at 24 bytes each; more of them are shuffled instead.
 _MOST_SENT = 1_000_000
+#: By how many words the windows of one copy can be out of step.
+_MOST_ASTRAY = 4
 
 UNITS = ("%", "$", "€", "£", "cm", "day", "days", "dollars", "euros", "feet", "ft", "g", "hours", "inches", "kg", "km", "l",
          "m", "meters", "miles", "minutes", "ml", "mm", "mph", "percent", "pounds", "seconds", "weeks", "years")
@@ -34,7 +41,7 @@ def _template_word(words: Column, at: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, hash, values) of every window: `values` holds the words behind its placeholders, by place."""
+    """(key, at, hash, values) of every window: `values` holds the words behind its placeholders, by place."""
     words = texts.select(F.col(key), F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "").alias("words"))
     words = words.where(F.size("words") >= WINDOW_WORDS)
     last = F.size("words") - 1
@@ -42,8 +49,25 @@ def template_windows(texts: DataFrame, key: str, text: str) -> DataFrame:
     filled = F.transform("typed", lambda t, i: F.when(t.isin(_NUMBER, _UNIT, _NAME), F.btrim(F.get("words", i), F.lit(_AROUND))))
     hashed = typed.select(key, F.transform("typed", lambda t: F.xxhash64(t)).alias("hashed"), filled.alias("filled"))
     window = F.transform(F.sequence(F.lit(1), F.size("hashed") - (WINDOW_WORDS - 1)), lambda i: F.struct(
-        F.xxhash64(F.slice("hashed", i, WINDOW_WORDS)).alias("hash"), F.slice("filled", i, WINDOW_WORDS).alias("values")))
-    return hashed.select(key, F.explode(window).alias("w")).select(key, "w.hash", "w.values")
+        i.alias("at"), F.xxhash64(F.slice("hashed", i, WINDOW_WORDS)).alias("hash"), F.slice("filled", i, WINDOW_WORDS).alias("values")))
+    return hashed.select(key, F.explode(window).alias("w")).select(key, "w.*")
+
+
+def _consistent(slots: DataFrame, copy: list[str]) -> DataFrame:
+    """Share of the question's values that stand for one value throughout each copy; null without any."""
+    return (slots.select(*copy, F.explode_outer(F.arrays_zip("asked", "values")).alias("slot")).select(*copy, "slot.*").distinct()
+            .groupBy(*copy, "asked").agg(F.count(F.lit(1)).alias("fillings"))
+            .groupBy(*copy).agg(F.avg(F.when(F.col("asked").isNotNull(), (F.col("fillings") == 1).cast("int"))).alias("consistent")))
+
+
+def _aligned(pairs: DataFrame) -> DataFrame:
+    """`pairs` by copy: each copy has the windows of its own shift, and where it lacks one, that of the nearest shift."""
+    shifts = pairs.select("doc_id", "item_id", "shift").distinct()
+    near = shifts.select("*", F.explode(F.sequence(F.col("shift") - _MOST_ASTRAY, F.col("shift") + _MOST_ASTRAY)).alias("copy"))
+    near = near.join(shifts.withColumnRenamed("shift", "copy"), ["doc_id", "item_id", "copy"])
+    window = F.struct(F.abs(F.col("shift") - F.col("copy")), "shift", "hash", "asked", "values").alias("w")
+    return (pairs.join(near, ["doc_id", "item_id", "shift"]).groupBy("doc_id", "item_id", "copy", "asked_at").agg(F.min(window).alias("w"))
+            .select("doc_id", "item_id", "copy", "w.hash", "w.asked", "w.values"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_contained: float = 0.8, least_consistent: float = 0.8,
@@ -51,28 +75,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_contained: float = 0
     """(doc_id, item_id, contained, consistent) for every question that a document holds.
 
     `contained` is the share of the question's different windows that occur in the whole document,
-    `consistent` the share of its values that always stand for one value. Null texts and texts of
-    fewer words than a window hold nothing, and such questions are in no document. Repeated rows
-    count once; rows without an id are not reported.
+    `consistent` the share of its values that always stand for one value, in the copy where most do.
+    Null texts and texts of fewer words than a window hold nothing, and such questions are in no
+    document. Repeated rows count once; rows without an id are not reported.
     """
     items = template_windows(benchmark.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
                              .where("item_id is not null").distinct(), "item_id", "item_text")
     sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("windows"))
-    asked = items.select("item_id", "hash", F.col("values").alias("asked"))
+    asked = items.select("item_id", "hash", F.col("at").alias("asked_at"), F.col("values").alias("asked"))
     if asked.count() <= _MOST_SENT:
         asked = F.broadcast(asked)
     windows = template_windows(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
                                .where("doc_id is not null"), "doc_id", "doc_text")
-    met = windows.join(asked, "hash")
-    # Few windows meet. They are written down, so the documents are read once for both measures.
-    pairs = stage(met.select("doc_id", "item_id", "hash", "asked", "values").distinct(), "question-windows")
-    held = (pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("found"))
-            .join(sizes, "item_id").select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("contained"))
-            .where(F.col("contained") >= least_contained))
-    slots = (pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("asked", "values")).alias("slot"))
-             .select("doc_id", "item_id", "slot.*").where("asked is not null").distinct()
-             .groupBy("doc_id", "item_id", "asked").agg(F.count(F.lit(1)).alias("fillings"))
-             .groupBy("doc_id", "item_id").agg(F.avg((F.col("fillings") == 1).cast("int")).alias("consistent")))
-    return (held.join(slots, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "contained", F.coalesce("consistent", F.lit(1.0)).alias("consistent"))
+    met = windows.join(asked, "hash").withColumn("shift", F.col("at") - F.col("asked_at"))
+    # Few windows meet. They are written down, so the documents are read once for all measures.
+    pairs = stage(met.select("doc_id", "item_id", "hash", "asked_at", "shift", "asked", "values").distinct(), "question-windows")
+
+    def contained(found: DataFrame, copy: list[str]) -> DataFrame:
+        return (found.groupBy(*copy).agg(F.count_distinct("hash").alias("found")).join(sizes, "item_id")
+                .select(*copy, (F.col("found") / F.col("windows")).alias("contained")).where(F.col("contained") >= least_contained))
+
+    document, copy = ["doc_id", "item_id"], ["doc_id", "item_id", "copy"]
+    held = stage(contained(pairs, document), "held-questions")
+    likely = pairs.join(held.select(*document), document, "left_semi")
+    aligned = _aligned(likely)
+    whole_copies = _consistent(aligned, copy).join(contained(aligned, copy).select(*copy), copy, "left_semi")
+    best = (_consistent(likely, document).unionByName(whole_copies.drop("copy"))
+            .groupBy(*document).agg(F.max(F.coalesce("consistent", F.lit(1.0))).alias("consistent")))
+    return (held.join(best, document).select(*document, "contained", "consistent")
             .where(F.col("consistent") >= least_consistent))
