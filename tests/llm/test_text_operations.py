@@ -120,6 +120,15 @@ def test_questions_are_found_among_their_variants(spark):
     assert sorted((r.doc_id, r.item_id, r.contained == 1, r.consistent) for r in got) == [(0, 1, True, 1), (1, 2, True, 1), (2, 2, True, 1)]
 
 
+def test_question_templates_do_not_depend_on_what_precedes(spark):
+    questions = ["What is the boiling point of water?", "Tom has an older sister. Anna has a younger brother. Berta has no siblings."]
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    renamed = questions[1].replace("Tom", "Carl").replace("Anna", "Dora").replace("Berta", "Emil")
+    texts = ["Exercise\n" + questions[0], "exercise: " + questions[0], f'Task "{renamed}"', "This is the boiling point of oil"]
+    got = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.contained) for r in got) == [(0, 0, 1), (1, 0, 1), (2, 1, 1)]
+
+
 def test_exact_groups_equal_brute_force(spark, odd):
     long = "Block of text. " * 1500
     texts = ODD_TEXTS + [long, long.upper(), long[:-1] + "!", long + long, long + long, "É", "é"]

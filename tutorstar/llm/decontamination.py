@@ -1,7 +1,8 @@
 """Finding benchmark questions in training text, also when they were given other numbers or names.
 
 Words are reduced to a template: numbers, units and names become placeholders of their type, other
-words lose case and punctuation. Every window of five template words is hashed and joined with the
+words lose case and punctuation. Every word with a capital counts as a name unless it is a common
+function word, so a question has one template wherever it stands. Every window of five template words is hashed and joined with the
 windows of the benchmark. A document holds a question if enough of the question's windows occur in
 it, and if the placeholders were filled consistently: each number or name of the question must stand
 for one value throughout.
@@ -27,26 +28,43 @@ _MOST_ASTRAY = 4
 
 UNITS = ("%", "$", "€", "£", "cm", "day", "days", "dollars", "euros", "feet", "ft", "g", "hours", "inches", "kg", "km", "l",
          "m", "meters", "miles", "minutes", "ml", "mm", "mph", "percent", "pounds", "seconds", "weeks", "years")
+#: Words that are no names when they begin with a capital, in English, German, French and Spanish.
+FUNCTION_WORDS = tuple(sorted(set("""
+    a about after all also although am an and another any are as at because been before being both but by can could did do does
+    during each either every few for from had has have he her here his how i if in into is it its let many may might more most much
+    must my neither no nor not of on one only or other our out over shall she should since so some such than that the their them then
+    there these they this those though through to under until up was we were what when where whether which while who whom whose why
+    will with within without would yes you your
+    aber alle als also am an auch auf aus bei bis da damit dann das dass dem den denn der des die dies diese dieser dieses doch du durch
+    ein eine einem einen einer eines er es für hat hatte ich ihr im in ist jede jeder jedes kann kein keine man mit nach nicht noch nun
+    nur ob oder ohne seit sein seine sich sie sind so über um und uns unter vom von vor wann war waren warum was wegen welche welcher
+    welches wem wen wenn wer werden wie wieviel wir wird wo zu zum zur zwischen
+    alors après au aucun aussi autre aux avant avec car ce cela ces cet cette chaque combien comme comment dans de depuis des donc du elle
+    elles en entre est et eux il ils je la le les leur leurs lors lorsque mais même ne nous on ont ou où par parce pendant peut plus pour
+    pourquoi quand que quel quelle quelles quels qui quoi sa sans se ses si son sont sous sur ta tous tout toute toutes très tu un une vers
+    vous à était
+    al algunos antes aquel aquella así aunque cada como con contra cual cuál cuáles cuando cuándo cuánta cuántas cuánto cuántos cuya cuyo
+    de del desde después donde dónde durante e el él ella ellas ellos en entonces entre era es esa ese eso esta está estas este esto estos
+    fue ha hasta hay la las lo los más me mi mientras muy ni no nos o otra otro para pero por porque pues que qué quien quién se según ser
+    si sí sin sobre son su sus también tan todo todos tras tu un una unas unos y ya yo
+""".split())))
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 _AROUND = ".,;:!?\"'()[]{}|*#&-"
 
 
-def _template_word(words: Column, at: Column) -> Column:
-    word = F.get(words, at)
-    bare = F.lower(F.btrim(word, F.lit(_AROUND)))
-    initial, before = F.substring(word, 1, 1), F.get(words, at - 1)
-    # A capital tells a name only inside a sentence.
-    named = (initial != F.lower(initial)) & F.coalesce(~F.substring(before, -1, 1).isin(".", "!", "?", ":", "|"), F.lit(False))
-    return (F.when(bare.rlike("[0-9]"), _NUMBER).when(bare.isin(*UNITS), _UNIT).when(named, _NAME).otherwise(bare))
+def _template_word(word: Column) -> Column:
+    """The type of a word or the word itself, whatever stands before it."""
+    bare, initial = F.lower(word), F.substring(word, 1, 1)
+    named = (initial != F.lower(initial)) & ~bare.isin(*FUNCTION_WORDS)
+    return F.when(bare.rlike("[0-9]"), _NUMBER).when(bare.isin(*UNITS), _UNIT).when(named, _NAME).otherwise(bare)
 
 
 def template_windows(texts: DataFrame, key: str, text: str) -> DataFrame:
     """(key, at, hash, values) of every window: `values` holds the words behind its placeholders, by place."""
     words = texts.select(F.col(key), F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "").alias("words"))
-    words = words.where(F.size("words") >= WINDOW_WORDS)
-    last = F.size("words") - 1
-    typed = words.select(key, "words", F.transform(F.sequence(F.lit(0), last), lambda i: _template_word(F.col("words"), i)).alias("typed"))
-    filled = F.transform("typed", lambda t, i: F.when(t.isin(_NUMBER, _UNIT, _NAME), F.btrim(F.get("words", i), F.lit(_AROUND))))
+    words = words.where(F.size("words") >= WINDOW_WORDS).select(key, F.transform("words", lambda w: F.btrim(w, F.lit(_AROUND))).alias("words"))
+    typed = words.select(key, "words", F.transform("words", _template_word).alias("typed"))
+    filled = F.transform("typed", lambda t, i: F.when(t.isin(_NUMBER, _UNIT, _NAME), F.get("words", i)))
     hashed = typed.select(key, F.transform("typed", lambda t: F.xxhash64(t)).alias("hashed"), filled.alias("filled"))
     window = F.transform(F.sequence(F.lit(1), F.size("hashed") - (WINDOW_WORDS - 1)), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.slice("hashed", i, WINDOW_WORDS)).alias("hash"), F.slice("filled", i, WINDOW_WORDS).alias("values")))
