@@ -192,6 +192,16 @@ def test_language_of_held_out_documents(spark, odd):
     assert language_id.identify(odd, models).count() == odd.count()
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark):
+    # Texts of a few letters are never rejected.
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet")).where("length(text) >= 40")
+    models = language_id.fit(docs.where("lang <> 'es'"))
+    kept = language_id.keep_identified(docs, models).groupBy("lang").count()
+    kept, total = ({r["lang"]: r["count"] for r in x.collect()} for x in (kept, docs.groupBy("lang").count()))
+    assert kept.pop("es", 0) == 0 < total.pop("es")
+    assert all(kept[lang] > 0.99 * n for lang, n in total.items())
+
+
 def test_language_models_give_probabilities(spark):
     import numpy as np
     import pandas as pd

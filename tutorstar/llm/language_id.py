@@ -3,8 +3,8 @@
 Each language has a model of how likely a letter is after the three before it. The models share one
 sorted array of hashed letter sequences for each length, with a column of log-probabilities for
 each language, so one search serves all languages. The language with the lowest cross-entropy per
-letter is chosen. A text is rejected if even that is worse than blind guessing, and worse than any of
-the labelled texts of the language that were held back to set this limit.
+letter is chosen. A text is rejected if even that is clearly worse than all of the labelled texts of the
+language that were held back to set this limit, or worse than blind guessing if there were none.
 """
 
 from __future__ import annotations
@@ -195,7 +195,10 @@ def fit(labelled: DataFrame, texts_per_language: int = 600, longest: int = 20_00
 
 
 def _set_limits(models: LanguageModels, held_back: DataFrame) -> None:
-    """Accept whatever is no worse than guessing, or than the worst of the held-back texts."""
+    """Accept whatever is hardly worse than the worst of the language's held-back texts.
+
+    The fewer there are, the likelier another text is worse than all of them, so the margin is wider.
+    """
     state = held_back.sparkSession.sparkContext.broadcast(vars(models))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,10 +209,10 @@ def _set_limits(models: LanguageModels, held_back: DataFrame) -> None:
             yield pd.DataFrame({"lang": batch["lang"], "entropy": entropy[np.arange(len(own)), own]})
 
     measured = held_back.mapInPandas(measure, "lang string, entropy double").groupBy("lang").agg(
-        F.max("entropy").alias("highest")).collect()
+        F.max("entropy").alias("highest"), F.count(F.lit(1)).alias("n")).collect()
     for row in measured:
         if row["lang"] in models.languages:
-            models.limits[models.languages.index(row["lang"])] = max(row["highest"], -models.floor)
+            models.limits[models.languages.index(row["lang"])] = row["highest"] + row["n"] ** -0.5
 
 
 def _predictor(spark: SparkSession, models: LanguageModels):
