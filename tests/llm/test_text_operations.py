@@ -90,6 +90,17 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert got.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ") + ["dropped_lines"]
 
 
+def kept_lines(spark, lines):
+    return [i for i, r in enumerate(line_dedup.drop_repeated_lines(table(spark, lines)).orderBy("doc_id").collect()) if not r.dropped_lines]
+
+
+def test_lines_of_few_parts_are_copies_but_for_a_word(spark):
+    line = "the small boat went down the long river to the old harbour"
+    lines = [line, line.replace("river", "canal"), line.replace("small ", ""), "then " + line, line.replace("boat", "ship").replace("old", "new"),
+             "Indeed, " + line, "a line of other words that stands for itself"]
+    assert kept_lines(spark, lines) == [0, 4, 6]
+
+
 def test_line_dedup_keeps_odd_rows(odd):
     got = line_dedup.drop_repeated_lines(odd)
     assert got.count() == odd.count()

@@ -1,13 +1,15 @@
-"""Removing lines that repeat earlier ones, also when one part of the line was changed.
+"""Removing lines that repeat earlier ones, also when a short piece of the line was changed.
 
 The parts of a line are what punctuation separates. Two lines are copies if they are left with the
-same parts after dropping at most one part from each. Every line is therefore posted under the hash
-of all its parts and under that of each choice of all but one (its deletion neighbourhood), and
-copies meet under a common hash. The edit distance between the lines is then checked on their parts,
-and of all copies the earliest line stays, by document id and line number.
+same text after dropping at most one piece from each: a part that holds a fifth of the line's words at
+most, or a single word if the line has longer parts. Every line is therefore posted under the hash of
+its whole and under that of what each such deletion leaves (its deletion neighbourhood), and copies
+meet under a common hash. As no long piece is ever dropped, lines that share a hash differ little for
+their length. The edit distance between them is checked all the same, as hashes can collide.
 
-Dropping a part changes the sequence of neighbouring parts in one place, so each of these hashes
-follows from that of the whole line in one step, however long the line is.
+A hash combines the hashes of the pieces with their places, so their order counts. Dropping a piece
+moves the later ones up by one place. Running hashes up to each piece give the hash of what is left in
+one step, however long the line is.
 
 All lines of one hash are compared with the earliest of them alone. It is found by an aggregation
 that combines before the shuffle, and joined back in a join that can be split. Most lines have no
@@ -22,53 +24,70 @@ from pyspark.sql import functions as F
 from tutorstar.llm.staging import stage
 
 _PARTS = r"[.,;:!?|]+ +"
+_WORDS = r"\s+"
 
 
-def _parts(line: Column) -> Column:
-    return F.split(line, _PARTS)
+def _placed(hashed: Column, shift: int = 0) -> Column:
+    """Hash of each piece with its place, `shift` places further on."""
+    return F.transform(hashed, lambda h, i: F.xxhash64(h, i + shift))
 
 
-def _neighbourhood(line: Column, least_parts: int) -> tuple[Column, ...]:
-    """Columns `hashed`, `links`, `whole` and `without`, each computed from those before it.
+def _combined(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
 
-    `whole` is the hash of all parts of the line; `without` has those of the parts without each one,
-    and nothing for a line of few parts.
-    """
-    hashed = F.transform(_parts(line), lambda p: F.xxhash64(p))
-    size = F.size("hashed")
 
-    def beside(i: Column, j: Column) -> Column:
-        # Hashing skips nulls, so the places before and after the line count as 0.
-        return F.xxhash64(*[F.coalesce(F.get("hashed", k), F.lit(0)) for k in (i, j)])
+def _running(hashes: Column) -> Column:
+    """All hashes up to and including each one combined, in as many passes as the length has binary digits."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(hashes))).cast("int")), lambda k: F.call_function("shiftleft", F.lit(1), k))
+    return F.aggregate(steps, hashes, lambda sums, step: F.transform(
+        sums, lambda x, i: F.when(i >= step, x.bitwiseXOR(F.get(sums, i - step))).otherwise(x)))
+
 
-    links = F.transform(F.sequence(F.lit(0), size), lambda i: beside(i - 1, i))
-    whole = F.aggregate(links, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
-    without = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.xxhash64(
-        F.col("whole").bitwiseXOR(F.get("links", i)).bitwiseXOR(F.get("links", i + 1)).bitwiseXOR(beside(i - 1, i + 1)), size - 1))
-    return hashed, links, whole, F.when(size >= least_parts, without).otherwise(F.array().cast("array<bigint>"))
+def _without_each(pieces: str) -> Column:
+    """Hash of what is left of the array of hashes `pieces` without each of them."""
+    here, moved = _placed(F.col(pieces)), _placed(F.col(pieces), -1)
+    changes = F.zip_with(here, moved, lambda x, y: x.bitwiseXOR(y))
+    # Up to a piece the places stay; after it they are one less.
+    return F.zip_with(_running(changes), here, lambda x, y: x.bitwiseXOR(y).bitwiseXOR(F.col(f"{pieces}_moved")))
 
 
 def _postings(docs: DataFrame, least_chars: int, least_parts: int) -> DataFrame:
     """(key, place, whole): each line under every hash of its neighbourhood."""
-    hashed, links, whole, without = _neighbourhood(F.col("line"), least_parts)
     lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .where(F.length("line") >= least_chars))
-    keys = F.concat(F.array(F.xxhash64("whole", F.size("hashed"))), F.col("without"))
-    return (lines.select("doc_id", "at", hashed.alias("hashed")).select("*", links.alias("links")).select("*", whole.alias("whole"))
-            .select("doc_id", "at", "hashed", "whole", without.alias("without"))
-            .select("doc_id", "at", F.posexplode(keys).alias("dropped", "key"))
+    hashed = lines.select("doc_id", "at", F.transform(F.split("line", _WORDS), lambda w: F.xxhash64(w)).alias("words"),
+                          _parts(F.col("line")).alias("texts"))
+    split = hashed.select("doc_id", "at", "words", F.transform("texts", lambda p: F.xxhash64(p)).alias("parts"), F.transform(
+        "texts", lambda p: F.size(F.split(p, _WORDS)) * least_parts <= F.size("words")).alias("short"))
+    totals = split.select("*", _combined(_placed(F.col("parts"), -1)).alias("parts_moved"), _combined(_placed(F.col("words"), -1)).alias("words_moved"))
+    none = F.array().cast("array<bigint>")
+    short_parts = F.filter(F.zip_with(_without_each("parts"), "short", lambda k, short: F.when(short, k)), lambda k: k.isNotNull())
+    by_part = F.when(F.exists("short", lambda short: short), short_parts).otherwise(none)
+    by_word = F.when(F.exists("short", lambda short: ~short) & (F.size("words") >= least_parts), _without_each("words")).otherwise(none)
+
+    def sized(keys: Column, pieces: str, dropped: int) -> Column:
+        return F.transform(keys, lambda k: F.xxhash64(k, F.size(pieces) - dropped))
+
+    keys = F.concat(sized(F.array(_combined(_placed(F.col("parts")))), "parts", 0), sized(F.array(_combined(_placed(F.col("words")))), "words", 0),
+                    sized(by_part, "parts", 1), sized(by_word, "words", 1))
+    return (totals.select("doc_id", "at", F.posexplode(keys).alias("dropped", "key"))
             .select("key", F.struct("doc_id", "at").alias("place"), (F.col("dropped") == 0).alias("whole")))
 
 
-def _as_symbols(line: Column) -> Column:
-    """The parts of `line` as a string with one character for each, drawn from its hash."""
-    code = F.transform(_parts(line), lambda p: F.lpad(F.hex(F.pmod(F.xxhash64(p), F.lit(50_000)) + 32), 4, "0"))
+def _parts(line: Column) -> Column:
+    return F.split(line, _PARTS)
+
+
+def _as_symbols(line: Column, separator: str) -> Column:
+    """The pieces of `line` as a string with one character for each, drawn from its hash."""
+    code = F.transform(F.split(line, separator), lambda p: F.lpad(F.hex(F.pmod(F.xxhash64(p), F.lit(50_000)) + 32), 4, "0"))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
-def _distance(line: Column, original: Column) -> Column:
-    """How many parts must be added, dropped or replaced to turn one line into the other; -1 if over 2."""
-    return F.levenshtein(_as_symbols(line), _as_symbols(original), 2)
+def _near(line: Column, original: Column) -> Column:
+    """Whether adding, dropping or replacing two parts or two words at most turns one line into the other."""
+    by_part, by_word = (F.levenshtein(_as_symbols(line, x), _as_symbols(original, x), 2) >= 0 for x in (_PARTS, _WORDS))
+    return by_part | by_word
 
 
 def repeated_lines(docs: DataFrame, least_chars: int, least_parts: int) -> DataFrame:
@@ -88,9 +107,9 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, least_parts: int
                         text_col: str = "text", dropped_col: str = "dropped_lines") -> DataFrame:
     """Every row with its own columns, its text without repeated lines, and in `dropped_col` how many it lost.
 
-    Lines of fewer than `least_chars` characters repeat by chance and stay. Lines of fewer than
-    `least_parts` parts are copies only if all parts are equal. Null texts stay null and lose
-    nothing. Rows without an id are neither compared nor changed; rows that repeat an id count as one
+    Lines of fewer than `least_chars` characters repeat by chance and stay. What differs between copies
+    is one part or word, and the line has at least `least_parts` times as many words. Null texts stay
+    null and lose nothing. Rows without an id are neither compared nor changed; rows that repeat an id count as one
     document, and all of them lose its repeated lines. A text can lose all of its lines.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -112,7 +131,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 20, least_parts: int
 
     def stays(line: Column, at: Column) -> Column:
         original = F.col("_repeated")[at]
-        return ~F.map_contains_key("_repeated", at) | (original.isNotNull() & (_distance(line, original) < 0))
+        return ~F.map_contains_key("_repeated", at) | (original.isNotNull() & ~_near(line, original))
 
     kept = F.when(F.col("_repeated").isNotNull(), F.filter(lines, stays))
     cut = docs.join(repeated.hint("rebalance"), F.col(id_col) == F.col("_id"), "left").select(*docs.columns, kept.alias("_kept"))
