@@ -101,6 +101,12 @@ def test_lines_of_few_parts_are_copies_but_for_a_word(spark):
     assert kept_lines(spark, lines) == [0, 4, 6]
 
 
+def test_lines_that_differ_in_a_long_part_stay(spark):
+    own = [" ".join(f"{name}{i}" for i in range(100)) for name in ("red", "blue")]
+    lines = [f"One here, two here, three here, four here, {words}" for words in own]
+    assert kept_lines(spark, [*lines, lines[1].replace("blue50", "green"), lines[1].replace("two here", "2 here")]) == [0, 1]
+
+
 def test_line_dedup_keeps_odd_rows(odd):
     got = line_dedup.drop_repeated_lines(odd)
     assert got.count() == odd.count()
