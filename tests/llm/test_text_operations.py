@@ -107,6 +107,13 @@ def test_lines_that_differ_in_a_long_part_stay(spark):
     assert kept_lines(spark, [*lines, lines[1].replace("blue50", "green"), lines[1].replace("two here", "2 here")]) == [0, 1]
 
 
+def test_order_and_number_of_parts_count(spark):
+    numbers = "0.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0.0, 1.0, 0.0, 7.0"
+    refrain = "la la, one, la la, two, la la, three, la la"
+    lines = [numbers, numbers.replace("1.0", "2.0"), refrain, "la la, three, la la, two, la la, one, la la", numbers.replace("7.0", "8.0")]
+    assert kept_lines(spark, lines) == [0, 1, 2, 3]
+
+
 def test_line_dedup_keeps_odd_rows(odd):
     got = line_dedup.drop_repeated_lines(odd)
     assert got.count() == odd.count()
