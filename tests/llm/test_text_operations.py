@@ -278,6 +278,17 @@ def test_licenses_are_found_in_place(spark, odd):
     assert license_scan.scan_licenses(odd).count() == odd.count()
 
 
+def test_every_license_is_told_from_its_kin():
+    known = license_scan.known_licenses()
+    templates = license_scan.Templates(known, 0.8)
+    filler = " ".join(f"filler{i}" for i in range(300))
+    for name, texts in known.items():
+        for text in texts:
+            found = {license for _, _, license, _ in templates.matches([f"{filler} {text} {filler}"])[0]}
+            assert found == {name}, text[:80]
+    assert {"MPL-2.0", "ISC", "CC-BY-4.0", "Unlicense", "GPL-2.0", "AGPL-3.0", "LGPL-2.1", "BSD-2-Clause"} <= set(known)
+
+
 def test_urls_are_judged_by_rule_then_by_terms(spark):
     urls = {"https://Sub.Example.org/es/1?x": ("sub.example.org", "/es/1", "example.org/es/", "block"),
             "http://example.org": ("example.org", "", None, "allow"), "http://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),

@@ -5,7 +5,10 @@ part of the template that they can lie in as a whole, so a copied notice has win
 window of its template. The MinHash signature of a window is cut into bands; a template is retrieved
 when a window shares a band with one of its own. With `BANDS` bands of `ROWS` hashes, windows of
 similarity s meet with probability 1 - (1 - s**ROWS)**BANDS: 1 for equal ones, 0.98 at 0.8. What is
-retrieved counts as a match if the words around it contain enough of the template's shingles.
+retrieved counts as a match if the words around it contain enough of the template's shingles. Licenses
+share much of their wording. Where several match the same words, the one that explains them best counts.
+
+Templates are the notices below and the license texts in the folder `licenses`, named by SPDX identifier.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping
+from importlib import resources
 
 import numpy as np
 import pandas as pd
@@ -35,9 +39,35 @@ NOTICES = {
                 "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-}
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    "LGPL-2.1": ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",),
+    "LGPL-3.0": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",),
+    "AGPL-3.0": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the License",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Licensed under the Mozilla Public License, Version 2.0."),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0"),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.", "Boost Software License - Version 1.0"),
+    "ISC": ("Released under the ISC License.", "Licensed under the ISC License."),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": ("Licensed under CC0 1.0.", "Creative Commons CC0 1.0 Universal"),
+} | {f"CC-{short}-4.0": (f"Licensed under CC {short} 4.0.", f"Creative Commons {name} 4.0 International License",
+                         f"Creative Commons {name} 4.0 International Public License")
+     for short, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                         "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+
+
+def known_licenses() -> dict[str, tuple[str, ...]]:
+    """Notices and full texts of every known license."""
+    files = [f for f in (resources.files(__package__) / "licenses").iterdir() if f.name.endswith(".txt")]
+    texts = {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files}
+    return {name: NOTICES.get(name, ()) + ((texts[name],) if name in texts else ()) for name in sorted(NOTICES | texts)}
+
 
 # ASCII letters in lower case, digits as they are, other ASCII characters as blanks; lengths stay the same.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -79,6 +109,16 @@ def _bands(shingles: np.ndarray, steps: Mapping[int, int]) -> dict[int, np.ndarr
     return {size: np.stack(found, axis=1) for size, found in keys.items()}
 
 
+def _best(found: list[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, int, float]]:
+    """Of (first, end, template, surplus, contained), those whose words no match with a larger surplus explains."""
+    kept: list[tuple[int, int, int, int, float]] = []
+    for match in sorted(found, key=lambda m: (-m[3], m[0], m[2])):
+        first, end, template, surplus, _ = match
+        if not any((m[2], m[3]) != (template, surplus) and 2 * (min(end, m[1]) - max(first, m[0])) > end - first for m in kept):
+            kept.append(match)
+    return sorted(kept)
+
+
 class Templates:
     """The windows of all license templates, by band."""
 
@@ -125,12 +165,17 @@ class Templates:
             near = np.flatnonzero(np.isin(shingles[first:max(first, last)], own)) + first
             contained = len(np.unique(shingles[near])) / len(own)
             if contained >= self.least:
-                place = (text, int(near[0]) - starts[text], self.names[template])
-                best[place] = max(best.get(place, (0.0, 0)), (contained, int(near[-1]) + SHINGLE_WORDS - starts[text]))
-        for (text, first, name), (contained, end) in sorted(best.items()):
+                place = (int(near[0]) - starts[text], template)
+                there = best.setdefault(text, {})
+                there[place] = max(there.get(place, (0.0, 0)), (contained, int(near[-1]) + SHINGLE_WORDS - starts[text]))
+        for text, there in best.items():
             spans = [m.span() for m in _WORD.finditer(raw[text].translate(_PLAIN))]
-            start, stop = (len(raw[text][:byte].decode("utf-8", "surrogatepass")) for byte in (spans[first][0], spans[end - 1][1]))
-            out[text].append((start, stop, name, contained))
+            # How many more of the template's shingles are there than are missing.
+            found = [(first, end, template, round((2 * contained - 1) * len(self.shingles[template])), contained)
+                     for (first, template), (contained, end) in there.items()]
+            for first, end, template, _, contained in _best(found):
+                start, stop = (len(raw[text][:byte].decode("utf-8", "surrogatepass")) for byte in (spans[first][0], spans[end - 1][1]))
+                out[text].append((start, stop, self.names[template], contained))
         return out
 
 
@@ -145,13 +190,16 @@ def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     yield block
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, least_contained: float = 0.8,
+def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] | None = None, least_contained: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, licenses) of every row: the notices in its whole text, as (start, stop, license, contained).
 
     A notice matches if at least `least_contained` of its shingles of five words stand together.
-    Case and punctuation don't count. Null and empty texts have no licenses.
+    Case and punctuation don't count. Null and empty texts have no licenses. `notices` has the texts
+    by license, all known ones if not given.
     """
+    notices = known_licenses() if notices is None else notices
+
     @F.pandas_udf("array<struct<start: int, stop: int, license: string, contained: double>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         templates = Templates(notices, least_contained)
