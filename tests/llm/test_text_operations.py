@@ -180,6 +180,13 @@ def test_shards_are_even_gapless_and_repeatable(spark, odd, tmp_path):
     assert sharding.shuffled(odd.limit(0)).count() == 0
 
 
+def test_equal_rows_are_spread_over_buckets(spark):
+    for docs in (table(spark, [f"text {i}" for i in range(3000)], [None] * 3000), table(spark, ["same"] * 12_000, [7] * 12_000)):
+        rows = sharding.shuffled(docs, bucket_bytes=20_000)
+        assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 0.6 * docs.count()
+        assert rows.select("shard", "slot").distinct().count() == rows.count() == docs.count()
+
+
 def test_pieces_restore_every_text(spark, odd):
     docs = odd.union(table(spark, ["  two  spaces ", "own ▁ mark", "\n\t", " " * 300], [201, 202, 203, 204]))
     encoded = pieces.encode(docs, queries.piece_model())
