@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorstar.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, personal_data, pieces, sharding,
-                           simhash, url_filter)
+                           simhash, source_audit, substring_dedup, url_filter)
 from tutorstar.llm.staging import drop_at_exit
 from tutorstar.sources.tables import read_table, scratch_dir
 
@@ -87,3 +87,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page address, by site rule or else by its terms."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages that earlier ones hold, and the digest of what is left."""
+    cut = substring_dedup.drop_repeated_passages(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their wording, and the terms that set each apart."""
+    return source_audit.divergence(read_table(spark, folder, "documents"))
