@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tutorstar.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, personal_data, pieces, sharding,
+from tutorstar.llm import (decontamination, exact_dedup, language_id, license_scan, line_dedup, personal_data, phrases, pieces, sharding,
                            simhash, source_audit, substring_dedup, url_filter)
 from tutorstar.llm.staging import drop_at_exit
 from tutorstar.sources.tables import read_table, scratch_dir
@@ -98,3 +98,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart in their wording, and the terms that set each apart."""
     return source_audit.divergence(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most often for their frequency."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

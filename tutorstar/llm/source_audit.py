@@ -1,8 +1,8 @@
 """How the wording of each source differs from the other sources of its language.
 
-Texts are factored into chunks, which white space separates. Each document's chunks are counted, and the
-counts are summed by language and source. Each different chunk is then split into its terms once, however
-often it occurs, and the terms are joined back to the counts.
+Texts are factored into chunks, which white space separates, and each document's chunks are counted. Each
+different chunk of a language is then split into its terms once, however often it occurs, and the terms are
+joined back to the counts.
 
 A language keeps the terms that enough of its documents hold. A document may hold a term in several chunks
 ("word" and "word,"), so the number of documents can't always be read from the chunks. It mostly can: a
@@ -16,12 +16,14 @@ of its shares in two sources.
 from __future__ import annotations
 
 import string
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,11 @@ from tutorstar.llm.staging import stage
 
 #: A term is a run of letters and of characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_CHUNKS = r"[\x20\x09-\x0D]+"
 _GROUP = ["lang", "source"]
 #: Terms compared at a time; bounds the memory of a task.
 _BLOCK = 1 << 12
-#: Different chunks that a task counts before it sends them on.
-_HELD_CHUNKS = 1_000_000
+#: Chunks of documents that a task counts before it sends them on.
+_HELD_CHUNKS = 3_000_000
 
 
 def _texts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
@@ -43,58 +44,85 @@ def _texts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> Da
     return docs.select(filled(lang_col).alias("lang"), filled(source_col).alias("source"), filled(text_col).alias("text"))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of (lang, source, text), counted by language and source; a task sends what it has counted when that grows large."""
-    uses, docs = defaultdict(Counter), defaultdict(Counter)
-
-    def counts() -> Iterator[pa.RecordBatch]:
-        for (lang, source), of_group in uses.items():
-            chunks = pa.array(of_group.keys(), pa.binary()).cast(pa.string())
-            held = docs[lang, source]
-            yield pa.record_batch({"lang": pa.repeat(lang, len(chunks)), "source": pa.repeat(source, len(chunks)), "chunk": chunks,
-                                   "uses": pa.array(of_group.values(), pa.int64()), "docs": pa.array(map(held.__getitem__, of_group), pa.int64())})
-        uses.clear()
-        docs.clear()
-
-    for batch in batches:
-        langs, sources, texts = (column.to_pylist() for column in [batch["lang"], batch["source"], batch["text"].cast(pa.binary())])
-        for lang, source, text in zip(langs, sources, texts):
-            chunks = text.split()  # Of bytes, this splits at ASCII white space alone.
-            uses[lang, source].update(chunks)
-            docs[lang, source].update(set(chunks))
-        if sum(map(len, uses.values())) >= _HELD_CHUNKS:
-            yield from counts()
-    yield from counts()
+class _Tally:
+    """Chunks counted by document, as sorted arrays."""
+
+    def __init__(self, first_doc: int):
+        self.numbers, self.groups = defaultdict(count().__next__), defaultdict(count().__next__)
+        self.next_doc, self.parts, self.size = first_doc, [], 0
+
+    def add(self, group: tuple[str, str], text: bytes) -> None:
+        chunks = text.split()  # Of bytes, this splits at ASCII white space alone.
+        found, uses = np.unique(np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks)), return_counts=True)
+        self.parts.append((found, uses, np.full(len(found), self.groups[group]), np.full(len(found), self.next_doc)))
+        self.next_doc, self.size = self.next_doc + 1, self.size + len(found)
+
+    def rows(self, lang: str, least_docs: int) -> pa.RecordBatch:
+        """One row for each chunk of a language, with its documents where they are few."""
+        chunks, uses, groups, docs = map(np.concatenate, zip(*self.parts))
+        sources = [source if of == lang else None for of, source in self.groups]
+        own = np.flatnonzero(np.array([source is not None for source in sources])[groups])
+        own = own[np.lexsort((groups[own], chunks[own]))]
+        chunks, uses, groups, docs = chunks[own], uses[own], groups[own], docs[own]
+        starts = np.flatnonzero(np.diff(chunks, prepend=-1))
+        held = np.diff(starts, append=len(chunks))
+        by_source = np.flatnonzero((np.diff(chunks, prepend=-1) != 0) | (np.diff(groups, prepend=-1) != 0))
+        few = np.repeat(held < least_docs, held)
+        ends = np.append(np.searchsorted(by_source, starts), len(by_source))
+        totals = pa.StructArray.from_arrays(
+            [pa.array(sources, pa.string()).take(pa.array(groups[by_source])), pa.array(np.add.reduceat(uses, by_source) if len(own) else uses)], ["source", "uses"])
+        names = pa.array(self.numbers, pa.binary()).take(pa.array(chunks[starts])).cast(pa.string())
+        return pa.record_batch({
+            "lang": pa.repeat(pa.scalar(lang, pa.string()), len(starts)), "chunk": names, "docs": pa.array(held),
+            "few": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.where(held < least_docs, held, 0))), pa.int32()), pa.array(docs[few])),
+            "sources": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), totals)})
+
+
+def chunk_counts(texts: DataFrame, least_docs: int) -> DataFrame:
+    """(lang, chunk, docs, few, sources): in how many documents of a language a chunk occurs, and how often by source.
+
+    A chunk has a row for each part of the texts that was counted as one. `few` names its documents there if
+    they are less than `least_docs`.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Documents are numbered from the place of their partition on, so a repeated task numbers them alike.
+        tally = _Tally(TaskContext.get().partitionId() << 33)
+        for batch in batches:
+            langs, sources, texts = (column.to_pylist() for column in [batch["lang"], batch["source"], batch["text"].cast(pa.binary())])
+            for lang, source, text in zip(langs, sources, texts):
+                tally.add((lang, source), text)
+                if tally.size >= _HELD_CHUNKS:
+                    yield from (tally.rows(of, least_docs) for of in {of for of, _ in tally.groups})
+                    tally = _Tally(tally.next_doc)
+        if tally.size:
+            yield from (tally.rows(of, least_docs) for of in {of for of, _ in tally.groups})
+
+    return texts.mapInArrow(counted, "lang string, chunk string, docs long, few array<long>, sources array<struct<source: string, uses: long>>")
+
+
+def chunk_terms(counts: DataFrame) -> DataFrame:
+    """(lang, chunk, docs, terms) of each different chunk, its terms with A-Z in lower case."""
+    lower = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
+    return (counts.groupBy("lang", "chunk").agg(F.sum("docs").alias("docs"))
+            .withColumn("terms", F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))))
 
 
-def chunk_terms(texts: DataFrame) -> DataFrame:
-    """(chunk, terms, found): each different chunk with its terms, A-Z in lower case, and where it occurs.
+def term_uses(texts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The terms (lang, term) that at least `least_docs` documents of a language hold, and their uses (lang, source, term, count)."""
+    counts = stage(chunk_counts(texts, least_docs), "chunk-counts")
+    terms = stage(chunk_terms(counts), "chunk-terms")
+    held = terms.select("lang", F.explode(F.array_distinct("terms")).alias("term"), "docs")
+    bounds = held.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
+    bounds = stage(bounds.where(f"most >= {least_docs}").select("lang", "term", "least"), "term-bounds")
+    found = terms.select("lang", "chunk", F.explode("terms").alias("term")).join(bounds, ["lang", "term"])
+    back = stage(counts.join(found, ["lang", "chunk"]).select("lang", "term", "least", "few", "sources"), "term-counts")
 
-    `found` has for each language the number of documents and the uses by source. It is no longer than there
-    are sources.
-    """
-    counted = texts.mapInArrow(_counted, "lang string, source string, chunk string, uses long, docs long")
-    by_source = (counted.repartition("chunk").groupBy("chunk", *_GROUP).agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
-    by_lang = by_source.groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "uses")).alias("sources"))
-    lower = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    return (by_lang.groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs", "sources")).alias("found"))
-            .select("chunk", F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)).alias("terms"), "found"))
-
-
-def kept_terms(texts: DataFrame, chunks: DataFrame, least_docs: int) -> DataFrame:
-    """(lang, term) of the terms that at least `least_docs` documents of the language hold."""
-    held = (chunks.select("chunk", F.explode(F.array_distinct("terms")).alias("term"), F.col("found.lang").alias("langs"), F.col("found.docs").alias("docs"))
-            .select("chunk", "term", F.explode(F.arrays_zip("langs", "docs")).alias("in")).select("chunk", "term", "in.langs", "in.docs")
-            .withColumnRenamed("langs", "lang"))
-    bounds = held.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most")).where(f"most >= {least_docs}")
-    bounds = stage(bounds, "term-bounds")
-    unsure = held.join(bounds.where(f"least < {least_docs}"), ["lang", "term"]).select("lang", "chunk", "term")
-    # Numbers that tell documents apart within this one job.
-    numbered = texts.select("lang", "text", F.monotonically_increasing_id().alias("doc"))
-    held_by = numbered.select("lang", "doc", F.explode(F.array_distinct(F.split("text", _CHUNKS))).alias("chunk"))
-    counted = (held_by.join(stage(unsure, "unsure-chunks"), ["lang", "chunk"]).select("lang", "term", "doc").distinct()
+    counted = (back.where(f"least < {least_docs}").select("lang", "term", F.explode("few").alias("doc")).distinct()
                .groupBy("lang", "term").count().where(f"count >= {least_docs}"))
-    return bounds.where(f"least >= {least_docs}").select("lang", "term").unionByName(counted.select("lang", "term"))
+    kept = stage(bounds.where(f"least >= {least_docs}").select("lang", "term").unionByName(counted.select("lang", "term")), "kept-terms")
+    uses = (back.join(kept, ["lang", "term"]).select("lang", "term", F.explode("sources").alias("by"))
+            .groupBy("lang", "by.source", "term").agg(F.sum("by.uses").alias("count")))
+    return kept, stage(uses, "term-uses")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -109,13 +137,7 @@ def shares(texts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
 
     `unused` is the share of a term that a group never uses; `at` numbers the groups of a language from 0.
     """
-    chunks = stage(chunk_terms(texts), "chunk-terms")
-    kept = stage(kept_terms(texts, chunks, least_docs), "kept-terms")
-    uses = (chunks.select(F.explode("terms").alias("term"), "found").select("term", F.explode("found").alias("in"))
-            .select("term", "in.lang", "in.sources").join(kept, ["lang", "term"])
-            .select("lang", "term", F.explode("sources").alias("by")).groupBy("lang", "by.source", "term").agg(F.sum("by.uses").alias("count")))
-    uses = stage(uses, "term-uses")
-
+    kept, uses = term_uses(texts, least_docs)
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = uses.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
     groups = texts.select(*_GROUP).distinct().join(totals, _GROUP, "left").join(sizes, "lang", "left").na.fill(0, ["total", "terms"])
@@ -123,11 +145,11 @@ def shares(texts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
     unused = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms")))
     groups = stage(groups.select(*_GROUP, number.alias("at"), "total", "terms", unused.alias("unused")), "groups")
 
-    whole = uses.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
-    langs = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    used = uses.join(whole, ["lang", "term"]).join(groups, _GROUP).join(langs, "lang")
-    return groups, stage(used.select(*_GROUP, "at", "term", _share(F.col("count"), F.col("total"), F.col("terms")).alias("share"),
-                                     _share(F.col("lang_count"), F.col("lang_total"), F.col("terms")).alias("lang_share")), "shares")
+    langs = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.max("terms").alias("terms"))
+    whole = (uses.groupBy("lang", "term").agg(F.sum("count").alias("count")).join(langs, "lang")
+             .select("lang", "term", _share(F.col("count"), F.col("lang_total"), F.col("terms")).alias("lang_share")))
+    used = uses.join(whole, ["lang", "term"]).join(groups, _GROUP)
+    return groups, stage(used.select(*_GROUP, "at", "term", _share(F.col("count"), F.col("total"), F.col("terms")).alias("share"), "lang_share"), "shares")
 
 
 def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

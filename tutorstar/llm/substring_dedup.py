@@ -16,10 +16,11 @@ documents by joins that adaptive execution can split, so a passage may stand in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -29,8 +30,8 @@ from tutorstar.llm.staging import stage
 
 # Two odd multipliers for each of the two halves of a 128-bit hash.
 _MIX = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93, 0xA0761D6478BD642F]], np.uint64)
-# Place and hash columns are signed, as Spark's long is.
-_PLACE = "doc_id {id}, version int, at int, high long, low long"
+#: Rows that a task puts together before it sends them on.
+_BLOCK = 500_000
 
 
 class WordHashes(dict):
@@ -79,29 +80,42 @@ def _short_windows(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return short, choices(short[0], window - half + 1)
 
 
-def _rows(doc_id, version: int, places: np.ndarray, hashes: np.ndarray) -> pd.DataFrame:
-    high, low = np.ascontiguousarray(hashes).view(np.int64)
-    return pd.DataFrame({"doc_id": doc_id, "version": version, "at": places, "high": high, "low": low})
+def _places(texts: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]], window: int) -> DataFrame:
+    """(doc_id, version, at, high, low): windows that `find` names in each row of `texts` (doc_id, version, text, ...).
 
-
-def _in_blocks(found: Iterator[pd.DataFrame], rows: int = 200_000) -> Iterator[pd.DataFrame]:
-    """Small frames put together, so that Spark gets few and even ones."""
-    held, size = [], 0
-    for frame in found:
-        held.append(frame)
-        size += len(frame)
-        if size >= rows:
-            yield pd.concat(held)
-            held, size = [], 0
-    if size:
-        yield pd.concat(held)
-
-
-def _repeated(places: DataFrame, in_earlier: bool) -> DataFrame:
-    """Places whose window starts in another document too, or only those where that one has a smaller id."""
-    docs = places.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    met = places.join(docs.drop("last").hint("rebalance"), ["high", "low"])
-    return (met.where("doc_id > first") if in_earlier else met).select("doc_id", "version", "at")
+    `find` gets the word hashes of a text, and further columns, and returns places and their hashes. Texts of
+    less than `window` words are left out.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, rows, found, size = WordHashes(), [], [], 0
+            more = [batch.column(i) for i in range(3, batch.num_columns)]
+            for row, text in enumerate(batch["text"]):
+                words = _hashed(text.as_py(), known)
+                if words.shape[1] >= window:
+                    rows.append(row)
+                    found.append(find(words, *(column[row].values.to_numpy() for column in more)))
+                    size += len(found[-1][0])
+                if found and (size >= _BLOCK or row == batch.num_rows - 1):
+                    yield block(batch, rows, found)
+                    rows, found, size = [], [], 0
+            if found:
+                yield block(batch, rows, found)
+
+    def block(batch: pa.RecordBatch, rows: list[int], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        of = pa.array(np.repeat(rows, [len(places) for places, _ in found]))
+        high, low = np.concatenate([hashes for _, hashes in found], axis=1).view(np.int64)  # Spark's long is signed.
+        return pa.record_batch({"doc_id": batch["doc_id"].take(of), "version": batch["version"].take(of),
+                                "at": pa.array(np.concatenate([places for places, _ in found]), pa.int32()),
+                                "high": pa.array(high), "low": pa.array(low)})
+
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, version int, at int, high long, low long")
+
+
+def _repeated(places: DataFrame, window: list[str]) -> DataFrame:
+    """Places whose `window` also starts in another document, with the smallest id that has it as `first`."""
+    docs = places.groupBy(*window).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return places.join(docs.drop("last").hint("rebalance"), window).select("doc_id", "version", "at", "first")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -109,36 +123,41 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("doc_id", "version").agg(F.collect_list("at").alias("places"))
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(doc_id, version, places): where in `texts` (doc_id, version, text) windows start that an earlier document has."""
-    schema = _PLACE.format(id=texts.schema["doc_id"].dataType.simpleString())
+def later_copies(texts: DataFrame) -> DataFrame:
+    """(doc_id, version) of texts that a document with a smaller id has as a whole."""
+    digests = stage(texts.select("doc_id", "version", F.sha2("text", 256).alias("digest")), "digests")
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(first.drop("last").hint("rebalance"), "digest").where("doc_id > first").select("doc_id", "version").distinct()
+
 
-    def short(doc_id, version: int, words: np.ndarray) -> pd.DataFrame:
+def repeated_windows(texts: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """(doc_id, version, places): where in `texts` (doc_id, version, text) windows start that an earlier document has.
+
+    The `copies` (doc_id, version) are left out: whatever they repeat, the text that they copy has as well.
+    """
+    def short(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, chosen = _short_windows(words, window)
         places = np.unique(chosen)
-        return _rows(doc_id, version, places, hashes[:, places])
+        return places, hashes[:, places]
 
-    def full(doc_id, version: int, words: np.ndarray, repeated: np.ndarray) -> pd.DataFrame:
+    def full(words: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = np.flatnonzero(np.isin(_short_windows(words, window)[1], repeated))
-        return _rows(doc_id, version, starts, window_hashes(words, window)[:, starts])
+        return starts, window_hashes(words, window)[:, starts]
 
-    def of_each(make):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return _in_blocks(make(doc_id, version, words, *more) for batch in batches for known in [WordHashes()]
-                              for doc_id, version, text, *more in batch.itertuples(index=False)
-                              for words in [_hashed(text, known)] if words.shape[1] >= window)
-        return run
-
-    chosen_windows = stage(texts.mapInPandas(of_each(short), schema), "short-windows")
-    candidates = stage(_by_document(_repeated(chosen_windows, in_earlier=False)), "repeated-short-windows")
+    # One half of the hash will do here: a wrong match only has windows compared that differ.
+    short_windows = stage(_places(texts, short, window).drop("low"), "short-windows")
+    candidates = _by_document(_repeated(short_windows, ["high"])).join(copies, ["doc_id", "version"], "left_anti")
     extended = texts.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "text", "places")
-    return _by_document(_repeated(stage(extended.mapInPandas(of_each(full), schema), "long-windows"), in_earlier=True))
+    long_windows = stage(_places(extended, full, window), "long-windows")
+    return _by_document(_repeated(long_windows, ["high", "low"]).where("doc_id > first"))
+
 
+def without_windows(text: str, starts: np.ndarray | None, copy: bool, window: int) -> tuple[str, int, int]:
+    """The words of `text` that no window from `starts` covers, joined by spaces; how many words it had and lost.
 
-def without_windows(text: str, starts: np.ndarray | None, window: int) -> tuple[str, int, int]:
-    """The words of `text` that no window from `starts` covers, joined by spaces; how many words it had and lost."""
+    A `copy` of an earlier text has only repeated windows."""
     words = words_of(text)
-    kept = words
+    kept = [] if copy and len(words) >= window else words
     if starts is not None and len(starts):
         change = np.zeros(len(words) + 1, np.int64)
         np.add.at(change, starts, 1)
@@ -166,14 +185,17 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     rows = docs.toDF(*own).withColumn("version", F.hash(text_own))
     texts = rows.where(F.col(id_own).isNotNull() & F.col(text_own).isNotNull()).select(
         F.col(id_own).alias("doc_id"), "version", F.col(text_own).alias("text"))
-    repeated = stage(repeated_windows(texts, window), "repeated-windows")
+    copies = stage(later_copies(texts), "copies")
+    repeated = repeated_windows(texts, copies, window).withColumn("copy", F.lit(False))
+    found = repeated.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
+    found = stage(found.withColumnRenamed("doc_id", id_own), "repeated-windows")
 
     @F.pandas_udf("text string, words long, removed long")
-    def cut(text: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without_windows(t or "", p, window) for t, p in zip(text, places)], columns=["text", "words", "removed"])
+    def cut(text: pd.Series, places: pd.Series, copy: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without_windows(t or "", p, bool(c), window) for t, p, c in zip(text, places, copy)],
+                            columns=["text", "words", "removed"])
 
-    found = repeated.select(F.col("doc_id").alias(id_own), "version", "places")
-    done = rows.join(found.hint("rebalance"), [id_own, "version"], "left").withColumn("cut", cut(text_own, "places"))
+    done = rows.join(found.hint("rebalance"), [id_own, "version"], "left").withColumn("cut", cut(text_own, "places", "copy"))
     text = F.when(F.col(text_own).isNotNull(), F.col("cut.text"))
     return done.select(*[(text if name == text_col else F.col(at)).alias(name) for name, at in place.items()
                          if name not in (words_col, removed_col)],
