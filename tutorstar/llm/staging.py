@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tutorstar.sources.tables import scratch_dir
@@ -13,6 +15,10 @@ def drop_at_exit(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
 
 
+# Folders of the tables that `stage` returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """`df`, written once as Parquet below `spark.checkpoint.dir` and read back.
 
@@ -23,4 +29,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_dir(spark, purpose)
     df.write.parquet(folder)
     drop_at_exit(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    staged = spark.read.schema(df.schema).parquet(folder)
+    _folders[staged] = folder
+    return staged
+
+
+def replace_staged(df: DataFrame, purpose: str, used: DataFrame) -> DataFrame:
+    """`df` as `stage` returns it. The staged table `used`, which nothing else may still need, makes room.
+
+    Shuffle files of finished jobs go when the JVM collects garbage, which can be long after; here it is asked to.
+    """
+    spark = df.sparkSession
+    staged = stage(df, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(used))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    spark._jvm.System.gc()
+    return staged

@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tutorstar.llm.staging import stage
+from tutorstar.llm.staging import replace_staged, stage
 
 # Two odd multipliers for each of the two halves of a 128-bit hash.
 _MIX = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93, 0xA0761D6478BD642F]], np.uint64)
@@ -112,12 +112,6 @@ def _places(texts: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, version int, at int, high long, low long")
 
 
-def _repeated(places: DataFrame, window: list[str]) -> DataFrame:
-    """Places whose `window` also starts in another document, with the smallest id that has it as `first`."""
-    docs = places.groupBy(*window).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return places.join(docs.drop("last").hint("rebalance"), window).select("doc_id", "version", "at", "first")
-
-
 def _by_document(places: DataFrame) -> DataFrame:
     """(doc_id, version, places): no more of them than the document has words."""
     return places.groupBy("doc_id", "version").agg(F.collect_list("at").alias("places"))
@@ -146,10 +140,16 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, window: int) -> DataFr
 
     # One half of the hash will do here: a wrong match only has windows compared that differ.
     short_windows = stage(_places(texts, short, window).drop("low"), "short-windows")
-    candidates = _by_document(_repeated(short_windows, ["high"])).join(copies, ["doc_id", "version"], "left_anti")
+    common = short_windows.groupBy("high").count().where("count > 1").select("high")
+    candidates = _by_document(short_windows.join(common.hint("rebalance"), "high")).join(copies, ["doc_id", "version"], "left_anti")
+    candidates = replace_staged(candidates, "candidates", short_windows)
+
     extended = texts.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "text", "places")
-    long_windows = stage(_places(extended, full, window), "long-windows")
-    return _by_document(_repeated(long_windows, ["high", "low"]).where("doc_id > first"))
+    long_windows = replace_staged(_places(extended, full, window), "long-windows", candidates)
+    first = (long_windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").drop("last"))
+    repeated = long_windows.join(first.hint("rebalance"), ["high", "low"]).where("doc_id > first")
+    return replace_staged(_by_document(repeated), "repeated-windows", long_windows)
 
 
 def without_windows(text: str, starts: np.ndarray | None, copy: bool, window: int) -> tuple[str, int, int]:
@@ -188,7 +188,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
     copies = stage(later_copies(texts), "copies")
     repeated = repeated_windows(texts, copies, window).withColumn("copy", F.lit(False))
     found = repeated.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
-    found = stage(found.withColumnRenamed("doc_id", id_own), "repeated-windows")
+    found = found.withColumnRenamed("doc_id", id_own)
 
     @F.pandas_udf("text string, words long, removed long")
     def cut(text: pd.Series, places: pd.Series, copy: pd.Series) -> pd.DataFrame:
