@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -146,3 +147,40 @@ def test_loads_into_one_store_replace_only_their_part(spark):
     runs.apply_student_changes(spark, root, drops[0], silver)
     runs.init_student_dimension(spark, root, silver)
     assert store.snapshots(scd2.STUDENTS).select("snapshot_date").distinct().count() == 2
+
+
+@pytest.mark.parametrize("step", ["fct_sessions", "err_sessions", "dim_students", "dim_tutors", "loads"])
+def test_a_reload_that_stops_is_taken_up_again(spark, monkeypatch, step):
+    raw, store = _raw(spark), _store(spark, "stopped-reload-test")
+    drops = raw.drops()
+    jobs.load_migration(raw, store)
+    jobs.load_drops(raw, store, drops)
+    day, before = drops[1], spark_rows(store.facts())
+    write = jobs.SilverStore.write_partitioned
+
+    def failing(self, df, name, column):
+        if name == step and not (name == "loads" and df.where("completed_at is not null").isEmpty()):
+            raise OSError("storage is out of reach")
+        write(self, df, name, column)
+
+    monkeypatch.setattr(jobs.SilverStore, "write_partitioned", failing)
+    with pytest.raises(jobs.StepFailed, match="out of reach"):
+        jobs.load_drops(raw, store, [day])
+    monkeypatch.undo()
+    assert spark_rows(store.facts()) == before
+    assert day not in store.completed()
+    assert jobs.resume_daily_loads(raw, store) == [day]
+    assert spark_rows(jobs.final_facts(store)) == _expected_facts(spark)
+    assert _stored_dims(store) == _expected_dims(spark)
+    assert store.completed()[1:] == drops
+
+
+def test_writes_with_other_column_types_are_refused(spark):
+    raw, store = _raw(spark), _store(spark, "declared-test")
+    facts = fact_plans.load_session_history(raw.sessions).withColumn("load_date", F.lit(dt.date(2025, 12, 31)))
+    for wrong in (facts.withColumn("duration", F.col("duration").cast("string")), facts.drop("status"), facts.withColumn("extra", F.lit(1))):
+        with pytest.raises(jobs.SchemaMismatch):
+            store.replace_drops(wrong, "fct_sessions", jobs.FACT_SCHEMA)
+    with pytest.raises(jobs.SchemaMismatch, match="student_sk"):
+        store.write_snapshot(scd2.init_versions(raw.students, scd2.STUDENTS).withColumn("student_sk", F.lit("1")), scd2.STUDENTS, dt.date(2026, 1, 1))
+    assert store.facts().count() == 0

@@ -1,7 +1,7 @@
 """Repair rules for raw session fields, and the load clock.
 
 Raw fields are text; an empty string means the field was emitted empty, NULL means it was absent.
-All casts are strict (ANSI): an id that is not numeric text fails the load instead of being lost.
+Ids are strict: one that is not numeric text fails the load instead of being lost.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ def blank_to_null(c: str | Column) -> Column:
 
 
 def strict_int(c: str | Column) -> Column:
-    """Numeric text as an integer; fails on anything else."""
-    return col(c).cast("int")
+    """Numeric text as an integer; fails on anything else, whether or not the session casts strictly."""
+    number = col(c).try_cast("int")
+    return F.when(col(c).isNull() | number.isNotNull(), number).otherwise(
+        F.raise_error(F.concat(F.lit("malformed id: "), col(c).cast("string"))).cast("int"))
 
 
 def repaired_code(c: str | Column, default: int = 0) -> Column:

@@ -14,7 +14,10 @@ Every write replaces exactly the partition of the drop being loaded (dynamic par
 overwrite), and a dimension snapshot is computed from the snapshot of an earlier drop, never
 written over the one it read. Rerunning a drop, or finishing a drop that stopped part way,
 therefore leaves the same tables as one clean run. A drop counts as done only once its row in
-`loads` is written, after every other step.
+`loads` says so, which is withdrawn before anything else of a reload and written after every
+other step. The old rows of a drop stay readable until the new ones are written.
+
+A write whose columns differ from the declared ones, by name or type, is refused.
 """
 
 from __future__ import annotations
@@ -63,6 +66,19 @@ def dimension_schema(spec: scd2.DimensionSpec) -> StructType:
                     ("snapshot_date", "date")])
 
 
+class SchemaMismatch(TypeError):
+    """Rows to be written don't have the declared columns; the message names the differences."""
+
+
+def declared(df: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """`df` with its columns in declared order; refused unless names and types are those of `schema`."""
+    want, have = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (schema, df.schema))
+    if want != have:
+        wrong = [f"{c}: {have.get(c, 'absent')} instead of {want.get(c, 'none')}" for c in {**want, **have} if want.get(c) != have.get(c)]
+        raise SchemaMismatch(f"{table} isn't written: {'; '.join(wrong)}")
+    return df.select(*schema.names)
+
+
 class StepFailed(RuntimeError):
     """A step of a load failed; the message names the drop and the step."""
 
@@ -122,13 +138,15 @@ class SilverStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _stored(self, name: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception as exc:  # a table not yet written reads as empty
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
+        """A stored table with its declared columns; one not yet written reads as empty."""
+        if not self._stored(name):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def facts(self) -> DataFrame:
         return self._read("fct_sessions", FACT_SCHEMA)
@@ -140,7 +158,14 @@ class SilverStore:
         return self._read("loads", LOADS_SCHEMA)
 
     def completed(self) -> list[dt.date]:
-        return sorted(r[0] for r in self.loads().select("drop").distinct().collect())
+        return sorted(r[0] for r in self.loads().where("completed_at is not null").select("drop").distinct().collect())
+
+    def withdraw(self, drops: list[dt.date]) -> None:
+        """Record `drops` as not completed, so that a reload that stops part way is taken up again."""
+        done = [d for d in self.completed() if d in drops]
+        if done:
+            rows = [(None, None, None, None, None, d) for d in done]
+            self.write_partitioned(self.spark.createDataFrame(rows, LOADS_SCHEMA), "loads", "drop")
 
     def snapshots(self, spec: scd2.DimensionSpec) -> DataFrame:
         return self._read(f"dim_{spec.name}", dimension_schema(spec))
@@ -164,17 +189,26 @@ class SilverStore:
 
     def replace_drops(self, df: DataFrame, name: str, schema: StructType, drops: list[dt.date] | None = None) -> None:
         """Replace the rows loaded from `drops` (default: all), also of those that now give no rows."""
-        stored = self._read(name, schema).select("load_date")
-        if drops is not None:
-            stored = stored.where(F.col("load_date").isin(*drops))
-        stored = stored.distinct().collect()
+        def files() -> set:
+            if not self._stored(name):
+                return set()
+            stored = self._read(name, schema).where(F.col("load_date").isin(*drops) if drops is not None else F.lit(True))
+            return {tuple(r) for r in stored.groupBy("load_date").agg(F.min("_metadata.file_name")).collect()}
+
+        old = files()
+        self.write_partitioned(declared(df, schema, name), name, "load_date")
+        # Hardly ever any: drops that had rows and were corrected to have none.
         empty = self.spark.createDataFrame([], schema).drop("load_date")
-        for drop, in stored:
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/load_date={drop}")
-        self.write_partitioned(df, name, "load_date")
+        for day, _ in sorted(old & files()) if old else ():
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/load_date={day}")
 
     def write_snapshot(self, dim: DataFrame, spec: scd2.DimensionSpec, drop: dt.date) -> None:
-        self.write_partitioned(dim.withColumn("snapshot_date", F.lit(drop)), f"dim_{spec.name}", "snapshot_date")
+        self.write_snapshots(dim.withColumn("snapshot_date", F.lit(drop)), spec)
+
+    def write_snapshots(self, dated: DataFrame, spec: scd2.DimensionSpec) -> None:
+        """Replace the snapshots of the dates in `dated`."""
+        name = f"dim_{spec.name}"
+        self.write_partitioned(declared(dated, dimension_schema(spec), name), name, "snapshot_date")
 
     def snapshot(self, spec: scd2.DimensionSpec, drop: dt.date) -> DataFrame:
         """The dimension as it was written after `drop`."""
@@ -223,7 +257,7 @@ def backfill_dimension(changes: DataFrame, store: SilverStore, spec: scd2.Dimens
     drops = scd2.change_drops(changes)
     if drops:
         first = store.snapshot(spec, settings.MIGRATION_DATE)
-        store.write_partitioned(scd2.advance(first, changes, spec, drops, snapshots=True), f"dim_{spec.name}", "snapshot_date")
+        store.write_snapshots(scd2.advance(first, changes, spec, drops, snapshots=True), spec)
     return drops[-1] if drops else settings.MIGRATION_DATE
 
 
@@ -240,8 +274,9 @@ def load_migration(raw: RawDrops, store: SilverStore, facts: bool = True) -> Non
     Without `facts` only the dimensions are loaded, and nothing is recorded."""
     d = settings.MIGRATION_DATE
     if facts:
-        _step(d, "facts", lambda: store.write_partitioned(
-            fact_plans.load_session_history(raw.sessions).withColumn("load_date", F.lit(d)), "fct_sessions", "load_date"))
+        _step(d, "withdraw", lambda: store.withdraw([d]))
+        _step(d, "facts", lambda: store.replace_drops(
+            fact_plans.load_session_history(raw.sessions).withColumn("load_date", F.lit(d)), "fct_sessions", FACT_SCHEMA, [d]))
     _step(d, "init students", lambda: store.write_snapshot(scd2.init_versions(raw.students, scd2.STUDENTS), scd2.STUDENTS, d))
     _step(d, "init tutors", lambda: store.write_snapshot(scd2.init_versions(raw.tutors, scd2.TUTORS), scd2.TUTORS, d))
     if facts:
@@ -266,7 +301,7 @@ def replay_dimensions(raw: RawDrops, store: SilverStore, first: dt.date, through
                 snapshots = scd2.advance(base, changes, spec, drops, snapshots=True)
             else:
                 snapshots = scd2.advance(base, changes, spec, drops).withColumn("snapshot_date", F.lit(drops[-1]))
-            store.write_partitioned(snapshots, f"dim_{spec.name}", "snapshot_date")
+            store.write_snapshots(snapshots, spec)
         _step(first, f"{spec.name} expire and insert", run)
 
 
@@ -284,6 +319,7 @@ def load_drops(raw: RawDrops, store: SilverStore, drops: list[dt.date], keep_his
     if not drops:
         return {}
     first = drops[0]
+    _step(first, "withdraw", lambda: store.withdraw(drops))
     sessions = raw.sessions.where(F.col("ingest_date").isin(*drops))
     _step(first, "facts", lambda: store.replace_drops(
         fact_plans.batch_facts(sessions, keep_drop=True), "fct_sessions", FACT_SCHEMA, drops))
