@@ -13,7 +13,10 @@ from tutorstar.plans import extract
 from tutorstar.plans import facts as fact_plans
 from tutorstar.plans import jobs
 from tutorstar.sources.tables import read_table, scratch_dir
+from tutorstar.sources.drops import text_records
+from tutorstar.streaming import text_stream
 from tutorstar.streaming.daily_stream import stream_daily_loads
+from tutorstar.streaming.text_stream import stream_text_lines
 
 ROOT = "sf0.001"
 
@@ -22,6 +25,24 @@ def _raw(spark):
     return jobs.RawDrops(spark, data_dir(ROOT), layout="tables")
 
 
+def _few_drops(spark, count=3):
+    """The migration and the first drops alone, as tables of their own."""
+    whole, root = _raw(spark), scratch_dir(spark, "few-drops")
+    last = whole.drops()[count - 1]
+    for name in ("raw_sessions", "raw_students", "raw_tutors"):
+        whole.table(name).where(F.col("ingest_date") <= F.lit(last)).write.parquet(f"{root}/{name}.parquet")
+    return jobs.RawDrops(spark, root, layout="tables")
+
+
+def _expected(raw):
+    return (spark_rows(fact_plans.backfill_session_facts(raw.sessions)), spark_rows(fact_plans.session_errors(raw.sessions)),
+            spark_rows(scd2.rebuild(raw.students, scd2.STUDENTS)), spark_rows(scd2.rebuild(raw.tutors, scd2.TUTORS)))
+
+
+def _loaded(store):
+    return (spark_rows(jobs.final_facts(store)), spark_rows(store.errors().select(*fact_plans.ERROR_COLUMNS)), *_stored_dims(store))
+
+
 def _store(spark, purpose):
     return jobs.SilverStore(spark, scratch_dir(spark, purpose))
 
@@ -151,7 +172,7 @@ def test_loads_into_one_store_replace_only_their_part(spark):
 
 @pytest.mark.parametrize("step", ["fct_sessions", "err_sessions", "dim_students", "dim_tutors", "loads"])
 def test_a_reload_that_stops_is_taken_up_again(spark, monkeypatch, step):
-    raw, store = _raw(spark), _store(spark, "stopped-reload-test")
+    raw, store = _few_drops(spark), _store(spark, "stopped-reload-test")
     drops = raw.drops()
     jobs.load_migration(raw, store)
     jobs.load_drops(raw, store, drops)
@@ -170,8 +191,7 @@ def test_a_reload_that_stops_is_taken_up_again(spark, monkeypatch, step):
     assert spark_rows(store.facts()) == before
     assert day not in store.completed()
     assert jobs.resume_daily_loads(raw, store) == [day]
-    assert spark_rows(jobs.final_facts(store)) == _expected_facts(spark)
-    assert _stored_dims(store) == _expected_dims(spark)
+    assert _loaded(store) == _expected(raw)
     assert store.completed()[1:] == drops
 
 
@@ -184,3 +204,32 @@ def test_writes_with_other_column_types_are_refused(spark):
     with pytest.raises(jobs.SchemaMismatch, match="student_sk"):
         store.write_snapshot(scd2.init_versions(raw.students, scd2.STUDENTS).withColumn("student_sk", F.lit("1")), scd2.STUDENTS, dt.date(2026, 1, 1))
     assert store.facts().count() == 0
+
+
+def test_text_lines_stream_in_any_order_and_across_a_stop(spark, monkeypatch):
+    whole = read_table(spark, data_dir(ROOT), "text_drops")
+    first = [r[0] for r in whole.select("ingest_date").distinct().orderBy("ingest_date").limit(3).collect()]
+    lines = whole.where(F.col("ingest_date").isin(*first)).persist()
+    base, store = scratch_dir(spark, "text-stream-test"), _store(spark, "text-stream-store-test")
+
+    def land(part):
+        # Parts cut across drops, tables and files.
+        lines.where(F.pmod(F.xxhash64("line_id"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+
+    def run():
+        return stream_text_lines(spark, f"{base}/lines", f"{base}/records", store, f"{base}/checkpoint", max_files=1)
+
+    land(0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(text_stream, "refresh_reports", lambda store: 1 / 0)  # Stops once all but the reports is written.
+        with pytest.raises(Exception, match="ZeroDivision"):
+            run()
+    land(1)
+    run()
+    records = f"{base}/all"
+    for name in ("raw_sessions", "raw_students", "raw_tutors"):
+        text_records(lines, name).write.parquet(f"{records}/{name}.parquet")
+    expected = _expected(jobs.RawDrops(spark, records, layout="tables"))
+    assert _loaded(store) == expected
+    run()
+    assert _loaded(store) == expected and jobs.read_gold(store, "monthly_rev").count() > 0

@@ -34,7 +34,7 @@ from tutorstar import settings
 from tutorstar.operators import lookups, scd2
 from tutorstar.plans import facts as fact_plans
 from tutorstar.plans import reports
-from tutorstar.sources.drops import read_drops, stage_parquet_drops
+from tutorstar.sources.drops import raw_schema, read_drops, stage_parquet_drops
 from tutorstar.sources.tables import RAW_TABLES, read_table
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,8 @@ class RawDrops:
 
     `landed` reads Parquet drop folders (`<root>/<table>/ingest_date=D/`), the layout the loads
     prune on; `text` reads folders of the same names with delimited text, as the daily extract lands
-    them; `tables` reads one table per raw table (`<root>/<table>.parquet`)."""
+    them; `tables` reads one table per raw table (`<root>/<table>.parquet`); `batches` reads the
+    records that a stream of text lines has kept (`<root>/<table>/batch=N/ingest_date=D/`)."""
 
     def __init__(self, spark: SparkSession, root: str, layout: str = "landed"):
         self.spark, self.root, self.layout = spark, root.rstrip("/"), layout
@@ -98,6 +99,9 @@ class RawDrops:
             return read_table(self.spark, self.root, name)
         if self.layout == "text":
             return read_drops(self.spark, f"{self.root}/{name}", name)
+        if self.layout == "batches":
+            schema = raw_schema(name).add("batch", LongType()).add("ingest_date", DateType())
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}").drop("batch")
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     @property

@@ -24,6 +24,7 @@ from tutorstar.plans import facts as fact_plans
 from tutorstar.sources import drops
 from tutorstar.sources.tables import RAW_TABLES, read_table, scratch_dir
 from tutorstar.streaming.daily_stream import stream_daily_loads as run_stream
+from tutorstar.streaming.text_stream import stream_text_lines
 
 log = logging.getLogger(__name__)
 
@@ -452,8 +453,7 @@ def daily_extract(spark: SparkSession, root: str, day: dt.date | None = None, se
 # Text drops.
 
 def _text_records(spark: SparkSession, root: str, table: str) -> DataFrame:
-    lines = _t(spark, root, "text_drops").where((F.concat(F.lit("raw_"), "raw_table") == table) & (F.col("line_no") > 1))
-    return drops.parse_lines(lines.select(F.col("line").alias("value"), "ingest_date"), table)
+    return drops.text_records(_t(spark, root, "text_drops"), table)
 
 
 def read_student_text_drops(spark: SparkSession, root: str) -> DataFrame:
@@ -514,3 +514,12 @@ def stream_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     raw = jobs.RawDrops.stage(spark, root, f"{base}/raw")
     store = jobs.SilverStore(spark, f"{base}/silver")
     return run_stream(raw, store, f"{base}/stream-checkpoint").select(*fact_plans.FACT_COLUMNS)
+
+
+def stream_text_drops(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Load the store from landed text lines as they arrive, in any order; return the final facts."""
+    base = scratch_dir(spark, "text-stream")
+    store = _silver(spark, silver)
+    # A stream takes a table stored as one file only if its path is a pattern.
+    lines = f"{root.rstrip('/')}/text_drops.parque[t]"
+    return stream_text_lines(spark, lines, f"{base}/records", store, f"{base}/checkpoint")
