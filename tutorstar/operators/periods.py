@@ -29,15 +29,25 @@ def latest_session(sessions: DataFrame) -> DataFrame:
     return _unpack(best, "_r")
 
 
-def session_days(sessions: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
-    """One row per student and session day with that day's first row, the day's totals, and
-    `_starts` (the day starts a new period) and `_period` (the period number, from 1)."""
-    days = sessions.groupBy("student_id", F.to_date("stamp").alias("_day")).agg(
+def day_totals(sessions: DataFrame) -> DataFrame:
+    """One row per student and session day with that day's first row and the day's totals."""
+    return sessions.groupBy("student_id", F.to_date("stamp").alias("_day")).agg(
         F.min(F.struct(*_ROW)).alias("_first"),
         F.max("stamp").alias("_last_stamp"),
         F.count(F.lit(1)).alias("_sessions"),
         F.count_if(F.col("status") != settings.CANCELLED).alias("_billable"),
         F.sum("duration").alias("_hours"))
+
+
+def merged_days(totals: DataFrame) -> DataFrame:
+    """Day totals of several parts of the sessions, brought together."""
+    return totals.groupBy("student_id", "_day").agg(
+        F.min("_first").alias("_first"), F.max("_last_stamp").alias("_last_stamp"),
+        *[F.sum(c).alias(c) for c in ("_sessions", "_billable", "_hours")])
+
+
+def numbered_days(days: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """Day totals with `_starts` (the day starts a new period) and `_period` (the period number, from 1)."""
     w = Window.partitionBy("student_id").orderBy("_day")
     prev = F.lag("_day").over(w)
     days = days.withColumn("_starts", prev.isNull() | (F.datediff(F.col("_day"), prev) > gap))
@@ -47,15 +57,19 @@ def session_days(sessions: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> Da
 
 def period_start(sessions: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
     """Per student, the first session of the latest activity period."""
-    starts = session_days(sessions, gap).where(F.col("_starts"))
+    starts = numbered_days(day_totals(sessions), gap).where(F.col("_starts"))
     best = starts.groupBy("student_id").agg(F.max_by("_first", "_day").alias("_r"))
     return _unpack(best, "_r")
 
 
 def activity_periods(sessions: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
     """Every activity period of every student with its bounds and totals."""
-    days = session_days(sessions, gap)
-    out = days.groupBy("student_id", F.col("_period").alias("period_no")).agg(
+    return periods_of(day_totals(sessions), gap)
+
+
+def periods_of(days: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """Activity periods from day totals."""
+    out = numbered_days(days, gap).groupBy("student_id", F.col("_period").alias("period_no")).agg(
         F.min("_first").alias("_f"),
         F.max("_last_stamp").alias("end_ts"),
         F.sum("_sessions").alias("sessions"),
@@ -66,3 +80,19 @@ def activity_periods(sessions: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -
                       F.col("_f")["stamp"].alias("start_ts"), "end_ts",
                       F.col("sessions").cast("long"), F.col("billable_sessions").cast("long"),
                       F.col("hours").cast("double"))
+
+
+def survival(sessions: DataFrame, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """Kaplan-Meier estimate of how long activity periods last, per subject of their first session.
+
+    A period is over once more than `gap` days have passed since; until then it only says that the student
+    stayed that long. Lengths are few, whatever the number of periods, so the running totals stay small."""
+    periods = numbered_days(day_totals(sessions), gap).groupBy("student_id", "_period").agg(
+        F.min("_first")["subject_id"].alias("subject_id"), F.min("_day").alias("first"), F.max("_day").alias("last"))
+    today = sessions.agg(F.max(F.to_date("stamp"))).scalar()
+    lengths = periods.groupBy("subject_id", F.datediff("last", "first").alias("days")).agg(
+        F.count(F.lit(1)).alias("_periods"), F.count_if(F.datediff(today, F.col("last")) > gap).alias("ended"))
+    by_subject = Window.partitionBy("subject_id")
+    lasting = lengths.withColumn("at_risk", F.sum("_periods").over(by_subject.orderBy(F.desc("days")))).where("ended > 0")
+    kept = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_subject.orderBy("days"))
+    return lasting.select("subject_id", "days", F.col("at_risk").cast("long"), F.col("ended").cast("long"), kept.alias("survival"))

@@ -7,6 +7,7 @@ Silver layout below one root folder (all tables Parquet, with declared schemas):
   dim_students/snapshot_date=D/  the whole student dimension after drop D
   dim_tutors/snapshot_date=D/    the whole tutor dimension after drop D
   dim_subjects/, dim_appt_status/  the static lookups
+  day_students/load_date=D/      per session day, the sessions of drop D and a sketch of their students
   loads/drop=D/                  one row per completed drop with the rows written per table
   gold/active_students/, gold/monthly_rev/
 
@@ -27,11 +28,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 from tutorstar import settings
 from tutorstar.operators import lookups, scd2
+from tutorstar.operators.day_summaries import day_summaries, merged_summaries
 from tutorstar.plans import facts as fact_plans
 from tutorstar.plans import reports
 from tutorstar.sources.drops import raw_schema, read_drops, stage_parquet_drops
@@ -58,6 +60,9 @@ ERROR_SCHEMA = _schema([("raw_session_id", "string"), ("raw_student_id", "string
 LOADS_SCHEMA = _schema([("facts", "long"), ("errors", "long"), ("students", "long"), ("tutors", "long"),
                         ("completed_at", "ts"), ("drop", "date")])
 
+DAY_SCHEMA = StructType([StructField("sessions", LongType()), StructField("students", BinaryType()), StructField("session_date", DateType()),
+                         StructField("load_date", DateType())])
+
 
 def dimension_schema(spec: scd2.DimensionSpec) -> StructType:
     return _schema([(spec.sk, "int"), (spec.key, "int"), *spec.attrs, ("created_ts", "ts"),
@@ -265,6 +270,17 @@ def backfill_dimension(changes: DataFrame, store: SilverStore, spec: scd2.Dimens
     return drops[-1] if drops else settings.MIGRATION_DATE
 
 
+def summarize_days(facts: DataFrame, store: SilverStore, drops: list[dt.date] | None = None) -> DataFrame:
+    """Store summaries of the days that each drop has sessions of; return one summary for each day.
+
+    `facts` carry their `load_date`. With `drops`, only the facts of these are summarized: a drop that adds
+    sessions to earlier days adds to these days alone, and loading it again replaces what it added."""
+    if drops is not None:
+        facts = facts.where(F.col("load_date").isin(*drops))
+    store.replace_drops(day_summaries(facts, "load_date"), "day_students", DAY_SCHEMA, drops)
+    return merged_summaries(store._read("day_students", DAY_SCHEMA))
+
+
 def _step(drop: dt.date, name: str, fn):
     try:
         return fn()

@@ -256,3 +256,17 @@ SELECT CAST(year(created) AS INTEGER) AS year,
        ELSE 'spring' END AS season, COUNT(*) AS new_students
 FROM book_students GROUP BY ALL
 """
+
+# Kaplan-Meier estimate of the length of activity periods, per subject of their first session.
+STUDENT_SURVIVAL_SQL = """
+WITH days AS (SELECT *, CAST(stamp AS DATE) AS day, LAG(CAST(stamp AS DATE)) OVER w AS before FROM book_sessions
+              WINDOW w AS (PARTITION BY student_id ORDER BY stamp, session_id)),
+numbered AS (SELECT *, SUM(CASE WHEN before IS NULL OR day - before > 7 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY student_id ORDER BY stamp, session_id ROWS UNBOUNDED PRECEDING) AS period FROM days),
+periods AS (SELECT arg_min(subject_id, (stamp, session_id)) AS subject_id, MAX(day) - MIN(day) AS days,
+              (SELECT MAX(day) FROM days) - MAX(day) > 7 AS over FROM numbered GROUP BY student_id, period),
+lengths AS (SELECT subject_id, days, COUNT(*) FILTER (WHERE over) AS ended FROM periods GROUP BY ALL HAVING COUNT(*) FILTER (WHERE over) > 0),
+risks AS (SELECT l.*, (SELECT COUNT(*) FROM periods p WHERE p.subject_id = l.subject_id AND p.days >= l.days) AS at_risk FROM lengths l)
+SELECT subject_id, CAST(days AS INTEGER) AS days, at_risk, ended,
+  (SELECT PRODUCT(1 - e.ended / e.at_risk) FROM risks e WHERE e.subject_id = r.subject_id AND e.days <= r.days) AS survival FROM risks r
+"""

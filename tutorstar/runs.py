@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from tutorstar import settings
 from tutorstar.functions.render import all_text
-from tutorstar.operators import scd2
+from tutorstar.operators import periods, scd2
+from tutorstar.operators.day_summaries import trailing_students
 from tutorstar.plans import audits, extract, jobs, lifecycle, reports
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources import drops
 from tutorstar.sources.tables import RAW_TABLES, read_table, scratch_dir
 from tutorstar.streaming.daily_stream import stream_daily_loads as run_stream
+from tutorstar.streaming.live_periods import LivePeriods, follow_sessions
 from tutorstar.streaming.text_stream import stream_text_lines
 
 log = logging.getLogger(__name__)
@@ -280,6 +282,12 @@ def revenue_at_session_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_at_session_rates(_facts(spark, root), *_dims(spark, root))
 
 
+def students_in_any_period(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Students of the week, month and year up to each day, estimated from stored daily summaries alone."""
+    facts = fact_plans.backfill_session_facts(_t(spark, root, "raw_sessions"), keep_drop=True)
+    return trailing_students(jobs.summarize_days(facts, _silver(spark, silver)))
+
+
 def student_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cohorts by first billable session and how many return 1, 3 and 6 months later."""
     return reports.student_retention_cohorts(_facts(spark, root))
@@ -332,6 +340,18 @@ def student_activity_periods(spark: SparkSession, root: str, gap: int = settings
     return lifecycle.activity_periods(_t(spark, root, "book_sessions"), gap)
 
 
+def student_survival(spark: SparkSession, root: str, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """Per subject, the share of activity periods that last beyond each length; unfinished ones count as far as they go."""
+    return periods.survival(_t(spark, root, "book_sessions"), gap)
+
+
+def live_activity_periods(spark: SparkSession, root: str, gap: int = settings.PERIOD_GAP_DAYS) -> DataFrame:
+    """Activity periods kept up to date while the book's sessions arrive as a stream, and whether each is still open."""
+    base = scratch_dir(spark, "live-periods")
+    # A stream takes a table stored as one file only if its path is a pattern.
+    return follow_sessions(spark, f"{root.rstrip('/')}/book_sessions.parque[t]", LivePeriods(spark, f"{base}/periods", gap), f"{base}/checkpoint")
+
+
 def tutor_load(spark: SparkSession, root: str) -> DataFrame:
     """Per tutor: recorded load beside the active students whose latest session is theirs."""
     return lifecycle.tutor_load(*_books(spark, root, "book_sessions", "book_students", "book_tutors"))

@@ -53,6 +53,7 @@ def statements() -> dict[str, str]:
         "latest_session_per_student": lifecycle.LATEST_SESSION_SQL,
         "period_start_session": lifecycle.PERIOD_START_SQL,
         "student_activity_periods": lifecycle.ACTIVITY_PERIODS_SQL,
+        "student_survival": lifecycle.STUDENT_SURVIVAL_SQL,
         "tutor_load": lifecycle.TUTOR_LOAD_SQL,
         "available_tutors": lifecycle.AVAILABLE_TUTORS_SQL,
         "students_awaiting_first_session": lifecycle.AWAITING_FIRST_SESSION_SQL,
