@@ -63,6 +63,18 @@ def test_patterns_discover_unseen_identifiers(spark, odd):
     assert personal_data.find_personal_data(odd.limit(0)).count() == 0
 
 
+def test_every_edit_of_one_word_is_found(spark):
+    for size in (5, 6, 9, 30):
+        line = [f"word{i}" for i in range(size)]
+        edits = [line[:i] + new + line[i + old:] for i in range(size) for old, new in ((0, ["new"]), (1, []), (1, ["other"]))]
+        far = [["x", *line[1:-1], "y"], [line[0].upper(), *line[2:]], [*line[1:], line[0]]]
+        texts = [" ".join(line)] + [" ".join(e) for e in edits if len(e) >= 5]
+        rows = line_dedup.drop_repeated_lines(table(spark, texts), least_chars=5).orderBy("doc_id").collect()
+        assert [r.dropped_lines for r in rows] == [0] + [1] * (len(texts) - 1), size
+        rows = line_dedup.drop_repeated_lines(table(spark, [" ".join(line)] + [" ".join(f) for f in far]), least_chars=5).collect()
+        assert {r.dropped_lines for r in rows} == {0}, size
+
+
 def test_line_dedup_equals_comparing_all_lines(spark):
     base = "first part here, second part here, third part here, fourth part here, fifth part here"
     texts = [f"{base}\nshort\nAn ordinary line of text stands here", f"short\n{base}\nnew words that nobody wrote before",

@@ -1,11 +1,13 @@
 """Removing lines that repeat earlier ones, also when a short piece of the line was changed.
 
-The parts of a line are what punctuation separates. Two lines are copies if they are left with the
-same text after dropping at most one piece from each: a part that holds a fifth of the line's words at
-most, or a single word if the line has longer parts. Every line is therefore posted under the hash of
-its whole and under that of what each such deletion leaves (its deletion neighbourhood), and copies
-meet under a common hash. As no long piece is ever dropped, lines that share a hash differ little for
-their length. The edit distance between them is checked all the same, as hashes can collide.
+The parts of a line are what punctuation separates. Two lines are copies if one piece inserted, dropped or
+replaced turns one into the other: a part that holds a fifth of the line's words at most, or a single word if
+the line has longer parts. A piece that was moved counts as two edits. Lines are posted under the hash of
+their whole and under that of what each such deletion leaves (their deletion neighbourhood), and copies meet
+under a common hash. The edit distance between them is checked all the same.
+
+Two lines with one edit between them share their first or their last half. Only lines that share a half with
+another one are therefore posted without each piece, and these are few.
 
 A hash combines the hashes of the pieces with their places, so their order counts. Dropping a piece
 moves the later ones up by one place. Running hashes up to each piece give the hash of what is left in
@@ -51,10 +53,40 @@ def _without_each(pieces: str) -> Column:
     return F.zip_with(_running(changes), here, lambda x, y: x.bitwiseXOR(y).bitwiseXOR(F.col(f"{pieces}_moved")))
 
 
+def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
+    return (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+            .where(F.length("line") >= least_chars))
+
+
+def _halves(pieces: str) -> list[Column]:
+    """Hashes of the first and last half of the array `pieces`, as they are against one of equal or next length."""
+    size = F.size(pieces)
+    lengths = [F.greatest(F.floor(x / 2).cast("int"), F.lit(1)) for x in (size, size - 1)]
+    return ([F.xxhash64(F.lit("first"), F.slice(pieces, F.lit(1), n)) for n in lengths]
+            + [F.xxhash64(F.lit("last"), F.slice(pieces, -n, n)) for n in lengths])
+
+
+def _related(docs: DataFrame, least_chars: int) -> DataFrame:
+    """(line_hash) of the lines that share a half of their words or parts with a different line."""
+    lines = _lines(docs, least_chars).select(F.xxhash64("line").alias("line_hash"), F.split("line", _WORDS).alias("words"), _parts(F.col("line")).alias("parts"))
+    # Lines of one part have no other part to share.
+    keys = F.array_distinct(F.when(F.size("parts") > 1, F.array(*_halves("words"), *_halves("parts"))).otherwise(
+        F.array(*_halves("words"), F.xxhash64(F.lit("first"), "parts"))))
+    halves = stage(lines.select("line_hash", F.explode(keys).alias("half")), "line-halves")
+    shared = halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("half")
+    return halves.join(shared.hint("rebalance"), "half").select("line_hash").distinct()
+
+
 def _postings(docs: DataFrame, least_chars: int, least_parts: int) -> DataFrame:
-    """(key, place, whole): each line under every hash of its neighbourhood."""
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .where(F.length("line") >= least_chars))
+    """(key, place, whole): each line under its whole, and the related ones under every hash of their neighbourhood."""
+    every = _lines(docs, least_chars).withColumn("line_hash", F.xxhash64("line"))
+    lines = every.join(stage(_related(docs, least_chars), "related-lines"), "line_hash")
+    place = F.struct("doc_id", "at").alias("place")
+    alike = every.select(F.xxhash64(F.lit("line"), F.col("line_hash")).alias("key"), place, F.lit(True).alias("whole"))
+    return stage(alike.unionByName(_neighbourhoods(lines, least_parts)), "line-postings")
+
+
+def _neighbourhoods(lines: DataFrame, least_parts: int) -> DataFrame:
     hashed = lines.select("doc_id", "at", F.transform(F.split("line", _WORDS), lambda w: F.xxhash64(w)).alias("words"),
                           _parts(F.col("line")).alias("texts"))
     split = hashed.select("doc_id", "at", "words", F.transform("texts", lambda p: F.xxhash64(p)).alias("parts"), F.transform(
@@ -85,8 +117,8 @@ def _as_symbols(line: Column, separator: str) -> Column:
 
 
 def _near(line: Column, original: Column) -> Column:
-    """Whether adding, dropping or replacing two parts or two words at most turns one line into the other."""
-    by_part, by_word = (F.levenshtein(_as_symbols(line, x), _as_symbols(original, x), 2) >= 0 for x in (_PARTS, _WORDS))
+    """Whether adding, dropping or replacing one part or one word at most turns one line into the other."""
+    by_part, by_word = (F.levenshtein(_as_symbols(line, x), _as_symbols(original, x), 1) >= 0 for x in (_PARTS, _WORDS))
     return by_part | by_word
 
 
