@@ -4,6 +4,7 @@ Silver layout below one root folder (all tables Parquet, with declared schemas):
 
   fct_sessions/load_date=D/      session facts loaded from drop D
   err_sessions/load_date=D/      error log of drop D
+  err_people/load_date=D/        error log of the student and tutor changes of drop D
   dim_students/snapshot_date=D/  the whole student dimension after drop D
   dim_tutors/snapshot_date=D/    the whole tutor dimension after drop D
   dim_subjects/, dim_appt_status/  the static lookups
@@ -57,6 +58,9 @@ ERROR_SCHEMA = _schema([("raw_session_id", "string"), ("raw_student_id", "string
                         ("raw_subject_id", "string"), ("raw_stamp", "ts"), ("raw_duration", "string"),
                         ("raw_status", "string"), ("source_batch_id", "string"), ("source_ingest_ts", "ts"),
                         ("source_err_desc", "string"), ("slv_ingest_ts", "ts"), ("load_date", "date")])
+PEOPLE_ERROR_SCHEMA = _schema([("source_table", "string"), ("person_id", "string"), ("change_type", "string"), ("updated", "ts"),
+                               ("source_batch_id", "string"), ("ingest_ts", "ts"), ("ingest_date", "date"), ("reason", "string"),
+                               ("load_date", "date")])
 LOADS_SCHEMA = _schema([("facts", "long"), ("errors", "long"), ("students", "long"), ("tutors", "long"),
                         ("completed_at", "ts"), ("drop", "date")])
 
@@ -163,6 +167,9 @@ class SilverStore:
     def errors(self) -> DataFrame:
         return self._read("err_sessions", ERROR_SCHEMA)
 
+    def people_errors(self) -> DataFrame:
+        return self._read("err_people", PEOPLE_ERROR_SCHEMA)
+
     def loads(self) -> DataFrame:
         return self._read("loads", LOADS_SCHEMA)
 

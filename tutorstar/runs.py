@@ -20,7 +20,7 @@ from tutorstar import settings
 from tutorstar.functions.render import all_text
 from tutorstar.operators import periods, scd2
 from tutorstar.operators.day_summaries import trailing_students
-from tutorstar.plans import audits, extract, jobs, lifecycle, reports
+from tutorstar.plans import audits, extract, jobs, lifecycle, people_errors, reports
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources import drops
 from tutorstar.sources.tables import RAW_TABLES, read_table, scratch_dir
@@ -215,6 +215,14 @@ def tutor_dimension_as_of(spark: SparkSession, root: str, moment: dt.datetime =
     return scd2.as_of(scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS), moment)
 
 
+def people_change_errors(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Error log of student and tutor changes, written by drop: unknown people, repeated, outdated and unreadable changes."""
+    store = _silver(spark, silver)
+    found = people_errors.people_change_errors(_t(spark, root, "raw_students"), _t(spark, root, "raw_tutors"))
+    store.replace_drops(found.withColumn("load_date", F.col("ingest_date")), "err_people", jobs.PEOPLE_ERROR_SCHEMA)
+    return store.people_errors().select(*people_errors.COLUMNS)
+
+
 def tutor_rate_history(spark: SparkSession, root: str) -> DataFrame:
     """Contract rate and student load of every tutor version, with its validity, to price sessions at past rates."""
     return scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS).select(
@@ -387,15 +395,16 @@ def churn_flags(spark: SparkSession, root: str, day: dt.date | None = None) -> D
     return lifecycle.churn_flags(*_books(spark, root, "book_sessions", "book_students", "student_calendar"), day)
 
 
-def return_candidates(spark: SparkSession, root: str, day: dt.date = lifecycle.DEFAULT_RETURN_DAY) -> DataFrame:
+def return_candidates(spark: SparkSession, root: str, day: dt.date = lifecycle.DEFAULT_RETURN_DAY,
+                      cap: int = settings.TUTOR_CAP) -> DataFrame:
     """Inactive students who may return at their school-year start month."""
     return lifecycle.return_candidates(
-        *_books(spark, root, "book_sessions", "book_students", "book_tutors", "student_calendar"), day)
+        *_books(spark, root, "book_sessions", "book_students", "book_tutors", "student_calendar"), day, cap)
 
 
-def contract_rate_tier_audit(spark: SparkSession, root: str) -> DataFrame:
+def contract_rate_tier_audit(spark: SparkSession, root: str, opening_year: int | None = None) -> DataFrame:
     """Each student's rate against the tier of their sign-up year."""
-    return lifecycle.contract_rate_tier_audit(_t(spark, root, "book_students"))
+    return lifecycle.contract_rate_tier_audit(_t(spark, root, "book_students"), opening_year)
 
 
 def seasonal_signups(spark: SparkSession, root: str) -> DataFrame:
@@ -427,38 +436,38 @@ def next_load_clock(spark: SparkSession, root: str) -> DataFrame:
 
 # Daily extract.
 
-def land_session_batch(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def land_session_batch(spark: SparkSession, root: str, day: dt.date | None = None, prefix: str = extract.DEFAULT_PREFIX) -> DataFrame:
     """One business day's sessions landed as a text drop, read back."""
-    df = extract.land_session_batch(_t(spark, root, "book_sessions"), day)
+    df = extract.land_session_batch(_t(spark, root, "book_sessions"), day, prefix)
     path = scratch_dir(spark, "session-drop")
     drops.write_drops(df, path)
     return drops.read_drops(spark, path, "raw_sessions")
 
 
-def land_student_changes(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def land_student_changes(spark: SparkSession, root: str, day: dt.date | None = None, prefix: str = extract.DEFAULT_PREFIX) -> DataFrame:
     """Students updated on one business day, tagged INSERT or UPDATE, landed as a text drop and read back."""
-    df = extract.land_student_changes(_t(spark, root, "book_students"), day)
+    df = extract.land_student_changes(_t(spark, root, "book_students"), day, prefix)
     path = scratch_dir(spark, "student-drop")
     drops.write_drops(df, path)
     return drops.read_drops(spark, path, "raw_students")
 
 
-def land_tutor_changes(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+def land_tutor_changes(spark: SparkSession, root: str, day: dt.date | None = None, prefix: str = extract.DEFAULT_PREFIX) -> DataFrame:
     """Tutors updated on one business day, tagged INSERT or UPDATE, landed as a text drop and read back."""
-    df = extract.land_tutor_changes(_t(spark, root, "book_tutors"), day)
+    df = extract.land_tutor_changes(_t(spark, root, "book_tutors"), day, prefix)
     path = scratch_dir(spark, "tutor-drop")
     drops.write_drops(df, path)
     return drops.read_drops(spark, path, "raw_tutors")
 
 
-def inject_session_faults(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def inject_session_faults(spark: SparkSession, root: str, seed: int = 42, rate: float = extract.FAULT_RATE) -> DataFrame:
     """Rendered book sessions with one of six faults at a 7% rate."""
-    return extract.inject_session_faults(_t(spark, root, "book_sessions"), seed)
+    return extract.inject_session_faults(_t(spark, root, "book_sessions"), seed, rate)
 
 
-def inject_duplicate_emissions(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def inject_duplicate_emissions(spark: SparkSession, root: str, seed: int = 42, rate: float = extract.COPY_RATE) -> DataFrame:
     """Faulted rendered sessions plus exact or altered copies at a 2% rate."""
-    return extract.inject_duplicate_emissions(_t(spark, root, "book_sessions"), seed)
+    return extract.inject_duplicate_emissions(_t(spark, root, "book_sessions"), seed, rate)
 
 
 def daily_extract(spark: SparkSession, root: str, day: dt.date | None = None, seed: int = 42) -> DataFrame:

@@ -6,7 +6,7 @@ statement and the matching Spark query over the same tables and compare the rows
 
 from __future__ import annotations
 
-from tutorstar.plans import audits, facts, lifecycle, reports
+from tutorstar.plans import audits, facts, lifecycle, people_errors, reports
 
 
 def _as_of(dimension_sql: str) -> str:
@@ -54,6 +54,7 @@ def statements() -> dict[str, str]:
         "period_start_session": lifecycle.PERIOD_START_SQL,
         "student_activity_periods": lifecycle.ACTIVITY_PERIODS_SQL,
         "student_survival": lifecycle.STUDENT_SURVIVAL_SQL,
+        "people_change_errors": people_errors.PEOPLE_CHANGE_ERRORS_SQL,
         "tutor_load": lifecycle.TUTOR_LOAD_SQL,
         "available_tutors": lifecycle.AVAILABLE_TUTORS_SQL,
         "students_awaiting_first_session": lifecycle.AWAITING_FIRST_SESSION_SQL,
