@@ -31,7 +31,7 @@ from tutorstar.operators.indexing import dense_index
 #: Phrases don't reach across these characters.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Words that a task puts into one shard.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_000_000
 # A byte that UTF-8 never uses stands for the end of a piece.
 _END = b"\xff"
 _TO_END = bytes.maketrans(PIECE_ENDS, _END * len(PIECE_ENDS))
