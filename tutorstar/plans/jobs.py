@@ -10,7 +10,8 @@ Silver layout below one root folder (all tables Parquet, with declared schemas):
   dim_subjects/, dim_appt_status/  the static lookups
   day_students/load_date=D/      per session day, the sessions of drop D and a sketch of their students
   loads/drop=D/                  one row per completed drop with the rows written per table
-  gold/active_students/, gold/monthly_rev/
+  rev_changes/load_date=D/       by how much drop D changes each row of the revenue report
+  gold/active_students/, gold/monthly_rev/eomonth=M/
 
 Every write replaces exactly the partition of the drop being loaded (dynamic partition
 overwrite), and a dimension snapshot is computed from the snapshot of an earlier drop, never
@@ -155,23 +156,23 @@ class SilverStore:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table with its declared columns; one not yet written reads as empty."""
         if not self._stored(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def facts(self) -> DataFrame:
-        return self._read("fct_sessions", FACT_SCHEMA)
+        return self.read("fct_sessions", FACT_SCHEMA)
 
     def errors(self) -> DataFrame:
-        return self._read("err_sessions", ERROR_SCHEMA)
+        return self.read("err_sessions", ERROR_SCHEMA)
 
     def people_errors(self) -> DataFrame:
-        return self._read("err_people", PEOPLE_ERROR_SCHEMA)
+        return self.read("err_people", PEOPLE_ERROR_SCHEMA)
 
     def loads(self) -> DataFrame:
-        return self._read("loads", LOADS_SCHEMA)
+        return self.read("loads", LOADS_SCHEMA)
 
     def completed(self) -> list[dt.date]:
         return sorted(r[0] for r in self.loads().where("completed_at is not null").select("drop").distinct().collect())
@@ -184,7 +185,7 @@ class SilverStore:
             self.write_partitioned(self.spark.createDataFrame(rows, LOADS_SCHEMA), "loads", "drop")
 
     def snapshots(self, spec: scd2.DimensionSpec) -> DataFrame:
-        return self._read(f"dim_{spec.name}", dimension_schema(spec))
+        return self.read(f"dim_{spec.name}", dimension_schema(spec))
 
     def dimension(self, spec: scd2.DimensionSpec, before: dt.date | None = None) -> DataFrame | None:
         """The latest dimension snapshot, or the latest one strictly before `before`."""
@@ -208,7 +209,7 @@ class SilverStore:
         def files() -> set:
             if not self._stored(name):
                 return set()
-            stored = self._read(name, schema).where(F.col("load_date").isin(*drops) if drops is not None else F.lit(True))
+            stored = self.read(name, schema).where(F.col("load_date").isin(*drops) if drops is not None else F.lit(True))
             return {tuple(r) for r in stored.groupBy("load_date").agg(F.min("_metadata.file_name")).collect()}
 
         old = files()
@@ -285,7 +286,7 @@ def summarize_days(facts: DataFrame, store: SilverStore, drops: list[dt.date] |
     if drops is not None:
         facts = facts.where(F.col("load_date").isin(*drops))
     store.replace_drops(day_summaries(facts, "load_date"), "day_students", DAY_SCHEMA, drops)
-    return merged_summaries(store._read("day_students", DAY_SCHEMA))
+    return merged_summaries(store.read("day_students", DAY_SCHEMA))
 
 
 def _step(drop: dt.date, name: str, fn):
@@ -406,9 +407,22 @@ def refresh_reports(store: SilverStore, generated_at: dt.datetime | None = None)
 
 
 def replace_gold(store: SilverStore, name: str, report: DataFrame) -> DataFrame:
-    """Replace a stored report as a whole; return what is stored."""
-    report.write.mode("overwrite").parquet(store.path(f"gold/{name}"))
-    return read_gold(store, name)
+    """Replace a stored report as a whole, the revenue report by month; return what is stored."""
+    path = store.path(f"gold/{name}")
+    if name == "monthly_rev":
+        report.hint("rebalance", "eomonth").write.mode("overwrite").partitionBy("eomonth").parquet(path)
+    else:
+        report.write.mode("overwrite").parquet(path)
+    return store.spark.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
+def replace_months(store: SilverStore, report: DataFrame, months: list[dt.date]) -> None:
+    """Replace these months of the stored revenue report, also those that `report` has no rows of."""
+    name = "gold/monthly_rev"
+    store.write_partitioned(report, name, "eomonth")
+    kept = {r[0] for r in report.select("eomonth").distinct().collect()}
+    for month in sorted(set(months) - kept):  # Hardly ever any.
+        store.spark.createDataFrame([], report.schema).drop("eomonth").write.mode("overwrite").parquet(f"{store.path(name)}/eomonth={month}")
 
 
 def read_gold(store: SilverStore, name: str) -> DataFrame:

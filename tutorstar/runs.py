@@ -20,7 +20,7 @@ from tutorstar import settings
 from tutorstar.functions.render import all_text
 from tutorstar.operators import periods, scd2
 from tutorstar.operators.day_summaries import trailing_students
-from tutorstar.plans import audits, extract, jobs, lifecycle, people_errors, reports
+from tutorstar.plans import audits, extract, jobs, lifecycle, people_errors, report_changes, reports
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources import drops
 from tutorstar.sources.tables import RAW_TABLES, read_table, scratch_dir
@@ -537,6 +537,15 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(sorted(counts.items()), "report string, row_count long")
 
 
+def refresh_reports_by_change(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Load all drops, bring the stored reports up to date by their changes, and show each month's figures after every drop."""
+    raw, store = jobs.RawDrops(spark, root, layout="tables"), _silver(spark, silver)
+    drops = [settings.MIGRATION_DATE, *raw.drops()]
+    jobs.bootstrap(raw, store, drops[-1], errors=False)
+    report_changes.refresh_changed_reports(store, generated_at=reports.DEFAULT_GENERATED_AT)
+    return report_changes.figures_by_drop(report_changes.stored_changes(store), drops)
+
+
 def stream_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     """Land the raw tables as drop folders, then ingest them with the streaming job."""
     base = scratch_dir(spark, "stream")
