@@ -34,6 +34,7 @@ from pyspark.sql.types import (BinaryType, BooleanType, DateType, DecimalType, D
                                StructField, StructType, TimestampNTZType)
 
 from tutorstar import settings
+from tutorstar.functions.repair import clock_of
 from tutorstar.operators import lookups, scd2
 from tutorstar.operators.day_summaries import day_summaries, merged_summaries
 from tutorstar.plans import facts as fact_plans
@@ -231,6 +232,13 @@ class SilverStore:
         """The dimension as it was written after `drop`."""
         return self.snapshots(spec).where(F.col("snapshot_date") == F.lit(drop)).drop("snapshot_date")
 
+    def create_tables(self) -> None:
+        """Create the fact, error and dimension tables that don't exist yet, with their declared columns."""
+        dimensions = [(f"dim_{spec.name}", dimension_schema(spec), "snapshot_date") for spec in (scd2.STUDENTS, scd2.TUTORS)]
+        for name, schema, column in [("fct_sessions", FACT_SCHEMA, "load_date"), ("err_sessions", ERROR_SCHEMA, "load_date"), *dimensions]:
+            if not self._stored(name):
+                self.write_partitioned(self.spark.createDataFrame([], schema), name, column)
+
     def write_lookups(self) -> None:
         """Declare the two static lookup dimensions."""
         lookups.seed_subjects(self.spark).write.mode("overwrite").parquet(self.path("dim_subjects"))
@@ -312,6 +320,19 @@ def load_migration(raw: RawDrops, store: SilverStore, facts: bool = True) -> Non
         _step(d, "record", lambda: store.record(store.counts([d])))
 
 
+def load_books(raw: RawDrops, store: SilverStore, drop: dt.date) -> None:
+    """First load of an empty store from a migration drop of whole books, on the drop's own clock."""
+    clock = clock_of(drop)
+    _step(drop, "create tables", store.create_tables)
+    _step(drop, "withdraw", lambda: store.withdraw([drop]))
+    facts = fact_plans.load_session_history(raw.sessions, clock).withColumn("load_date", F.lit(drop))
+    _step(drop, "facts", lambda: store.replace_drops(facts, "fct_sessions", FACT_SCHEMA, [drop]))
+    for spec, people in [(scd2.STUDENTS, raw.students), (scd2.TUTORS, raw.tutors)]:
+        _step(drop, f"init {spec.name}", lambda: store.write_snapshot(scd2.init_versions(people, spec, clock), spec, drop))
+    _step(drop, "lookups", store.write_lookups)
+    _step(drop, "record", lambda: store.record(store.counts([drop])))
+
+
 def replay_dimensions(raw: RawDrops, store: SilverStore, first: dt.date, through: dt.date, keep_history: bool = True) -> None:
     """Bring both dimensions up to `through`, from the last snapshot before the drop `first`.
 

@@ -17,6 +17,7 @@ from tutorstar import settings
 from tutorstar.functions import calendar as cal
 from tutorstar.functions.repair import ts_lit
 from tutorstar.operators import scd2
+from tutorstar.operators.forecast import forecast_months
 from tutorstar.plans.facts import BACKFILL_FACTS_SQL
 
 DEFAULT_GENERATED_AT = dt.datetime(2026, 4, 1, 6, 0, 0)
@@ -150,6 +151,11 @@ def subject_demand(facts: DataFrame) -> DataFrame:
         F.count_distinct("student_id").alias("students"))
 
 
+def subject_demand_forecast(facts: DataFrame) -> DataFrame:
+    """Expected sessions of each subject in the next three months, beside the error of such forecasts over the past year."""
+    return forecast_months(_subject_facts(facts), "subject_id", "session_date").withColumnRenamed("forecast", "forecast_sessions")
+
+
 def approx_subject_demand(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Subject demand with a HyperLogLog++ estimate of distinct students (mergeable sketches,
     no per-group set of ids)."""

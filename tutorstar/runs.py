@@ -20,9 +20,11 @@ from tutorstar import settings
 from tutorstar.functions.render import all_text
 from tutorstar.operators import periods, scd2
 from tutorstar.operators.day_summaries import trailing_students
+from tutorstar.operators.same_person import same_person_pairs
 from tutorstar.plans import audits, extract, jobs, lifecycle, people_errors, report_changes, reports
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources import drops
+from tutorstar.sources.books import read_book_csv, write_book_csv
 from tutorstar.sources.tables import RAW_TABLES, read_table, scratch_dir
 from tutorstar.streaming.daily_stream import stream_daily_loads as run_stream
 from tutorstar.streaming.live_periods import LivePeriods, follow_sessions
@@ -223,6 +225,12 @@ def people_change_errors(spark: SparkSession, root: str, silver: str | None = No
     return store.people_errors().select(*people_errors.COLUMNS)
 
 
+def same_person_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of student ids that probably are one person, entered twice, and how sure that is."""
+    students = reports.current(scd2.rebuild(_t(spark, root, "raw_students"), scd2.STUDENTS))
+    return same_person_pairs(students, "student_id").withColumnsRenamed({"a": "student_a", "b": "student_b"})
+
+
 def tutor_rate_history(spark: SparkSession, root: str) -> DataFrame:
     """Contract rate and student load of every tutor version, with its validity, to price sessions at past rates."""
     return scd2.rebuild(_t(spark, root, "raw_tutors"), scd2.TUTORS).select(
@@ -275,6 +283,11 @@ def subject_demand(spark: SparkSession, root: str) -> DataFrame:
     return reports.subject_demand(_facts(spark, root))
 
 
+def subject_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected sessions per subject for the next three months, to plan tutor hiring."""
+    return reports.subject_demand_forecast(_facts(spark, root))
+
+
 def approx_subject_demand(spark: SparkSession, root: str) -> DataFrame:
     """Subject demand with a sketch-based count of distinct students."""
     return reports.approx_subject_demand(_facts(spark, root))
@@ -479,6 +492,18 @@ def daily_extract(spark: SparkSession, root: str, day: dt.date | None = None, se
     return drops.read_drops(spark, f"{landing}/raw_sessions", "raw_sessions")
 
 
+def migrate_books(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
+    """Save the books as files, land these whole as the migration drop, and load an empty store from it; return the facts."""
+    base, store, books = scratch_dir(spark, "migration"), _silver(spark, silver), []
+    for name in ("book_sessions", "book_students", "book_tutors"):
+        book = _t(spark, root, name)
+        write_book_csv(book, f"{base}/{name}")
+        books.append(read_book_csv(spark, f"{base}/{name}", schema=book.schema))
+    drop = extract.land_books(*books, f"{base}/raw")
+    jobs.load_books(jobs.RawDrops(spark, f"{base}/raw", layout="text"), store, drop)
+    return _load_drop(store.facts(), drop, fact_plans.FACT_COLUMNS)
+
+
 # Text drops.
 
 def _text_records(spark: SparkSession, root: str, table: str) -> DataFrame:
