@@ -26,7 +26,8 @@ def test_each_drop_leaves_the_reports_of_a_full_refresh(spark):
     store = jobs.SilverStore(spark, scratch_dir(spark, "changes-test"))
     drops = raw.drops()
     jobs.bootstrap(raw, store, drops[1])
-    report_changes.refresh_changed_reports(store, generated_at=STAMP)
+    assert report_changes.refresh_changed_reports(store, []) == []
+    report_changes.refresh_changed_reports(store, [drops[1]], STAMP)  # The first one takes all drops.
     for drop in [*drops[2:4], drops[3]]:  # The last one is loaded again.
         before = _files(store)
         jobs.daily_silver_load(raw, store, drop)

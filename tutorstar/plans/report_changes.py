@@ -97,7 +97,11 @@ def refresh_changed_reports(store: jobs.SilverStore, drops: list[dt.date] | None
 
     Drops that follow one of `drops` count as changed too, as an earlier one that is loaded again can change
     what they do. Months that don't change keep their files. Every row of the student report states how fresh
-    it is, so that report is replaced as a whole."""
+    it is, so that report is replaced as a whole. The first refresh of a store takes all of its drops."""
+    if drops is not None and not drops:
+        return []
+    if stored_changes(store).isEmpty():
+        drops = None
     facts, students, tutors = jobs.final_facts(store), store.dimension(scd2.STUDENTS), store.dimension(scd2.TUTORS)
     first = min(drops) if drops else None
     later = None if first is None else sorted({d for d in store.completed() if d >= first} | set(drops))
