@@ -78,6 +78,21 @@ def test_daily_load_writes_the_drop_and_a_replay_changes_nothing(spark):
     assert _stored_dims(store) == _expected_dims(spark)
 
 
+def test_dated_snapshots_store_each_state_of_a_version_once(spark):
+    raw, store = _raw(spark), _store(spark, "snapshots-test")
+    last = jobs.backfill_dimension(raw.students, store, scd2.STUDENTS)
+    versions = scd2.rebuild(raw.students, scd2.STUDENTS).count()
+    assert store.snapshots(scd2.STUDENTS).count() <= 2 * versions
+    drops = scd2.change_drops(raw.students)
+    assert last == drops[-1]
+    for d in (drops[0], drops[len(drops) // 2], last):
+        assert spark_rows(store.snapshot(scd2.STUDENTS, d)) == spark_rows(scd2.rebuild(raw.students, scd2.STUDENTS, through=d))
+        assert store.counts([d])[d]["students"] == store.snapshot(scd2.STUDENTS, d).count()
+    # A drop loaded again on its own leaves the later snapshots right.
+    jobs.replay_dimensions(raw, store, drops[1], drops[1])
+    assert spark_rows(store.dimension(scd2.STUDENTS)) == spark_rows(scd2.rebuild(raw.students, scd2.STUDENTS))
+
+
 def test_resume_replaces_partial_output_and_matches_a_clean_run(spark):
     raw, store = _raw(spark), _store(spark, "resume-test")
     stop = dt.date(2026, 1, 31)
