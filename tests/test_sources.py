@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tests.compare import spark_rows
 from tutorstar.sources import drops
 from tutorstar.sources.tables import scratch_dir
@@ -83,3 +85,11 @@ def test_lookups_hold_the_seven_subjects_and_three_statuses(spark):
     assert {r[0]: r[1] for r in seed_subjects(spark).collect()} == {
         0: "Other", 1: "SAT/ACT/PSAT+", 2: "Math", 3: "Science", 4: "Foreign Language", 5: "Language Arts", 6: "Social Studies"}
     assert {r[0]: r[1] for r in seed_statuses(spark).collect()} == {0: "Completed", 1: "No-Show", 2: "Cancelled"}
+
+
+def test_lines_without_backslashes_are_split_at_commas_alone(spark):
+    lines = spark.createDataFrame([("1,2,,\\N,x\\,y",), ("1,2,,3,",)], "value string").withColumn("ingest_date", F.lit("2026-01-01").cast("date"))
+    read = drops.parse_lines(lines, "raw_sessions")
+    assert "split(" in read._jdf.queryExecution().executedPlan().toString()
+    got = [tuple(r) for r in read.select("session_id", "tutor_id", "subject_id", "stamp", "duration").collect()]
+    assert got == [("1", "", None, None, None), ("1", "", "3", None, None)]
