@@ -5,6 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tutorstar.operators.emissions import PRECEDENCE, kept_emissions, ranked_emissions
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources.drops import raw_schema
 
@@ -42,3 +43,10 @@ def test_repair_matches_model(spark, rows):
     got = sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
                   for r in fact_plans.repair_session_rows(raw).collect()), key=str)
     assert got == sorted((model(r) for r in rows), key=str)
+
+
+def test_emissions_are_dealt_out_before_they_are_sorted(spark):
+    raw = spark.createDataFrame([("1",) * 10], ["session_id", *PRECEDENCE])
+    for chosen in (kept_emissions(raw, ["session_id"]), ranked_emissions(raw, ["session_id"])):
+        steps = chosen._jdf.queryExecution().sparkPlan().toString()
+        assert "monotonically_increasing_id" in steps and "Exchange" in steps
