@@ -248,3 +248,26 @@ def test_text_lines_stream_in_any_order_and_across_a_stop(spark, monkeypatch):
     assert _loaded(store) == expected
     run()
     assert _loaded(store) == expected and jobs.read_gold(store, "monthly_rev").count() > 0
+
+
+def test_resumed_loads_keep_a_snapshot_of_each_drop_in_little_space(spark):
+    raw, store = _few_drops(spark), _store(spark, "resumed-snapshots-test")
+    drops = raw.drops()
+    jobs.bootstrap(raw, store, drops[0])
+    assert jobs.resume_daily_loads(raw, store) == drops[1:]
+    for d in drops:
+        assert spark_rows(store.snapshot(scd2.STUDENTS, d)) == spark_rows(scd2.rebuild(raw.students, scd2.STUDENTS, through=d))
+    assert store.snapshots(scd2.STUDENTS).count() <= 2 * store.dimension(scd2.STUDENTS).count()
+
+
+def test_a_drop_lands_in_few_files(spark):
+    landed = jobs.RawDrops.stage(spark, _rows_of_many_files(spark), scratch_dir(spark, "landed-test"))
+    assert landed.sessions.select("ingest_date", "_metadata.file_path").distinct().count() == landed.sessions.select("ingest_date").distinct().count()
+
+
+def _rows_of_many_files(spark):
+    root = scratch_dir(spark, "many-files")
+    for name in ("raw_sessions", "raw_students", "raw_tutors"):
+        few = _raw(spark).table(name).where(F.col("ingest_date").isin(dt.date(2026, 1, 1), dt.date(2026, 1, 2)))
+        few.repartition(6).write.parquet(f"{root}/{name}.parquet")
+    return root
