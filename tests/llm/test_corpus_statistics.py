@@ -6,10 +6,12 @@ All texts below are made up for the tests.
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from tutorstar.llm import phrases, source_audit, substring_dedup
+from tutorstar.sources.tables import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, copy string, n_words string"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -69,6 +71,11 @@ def test_phrases_are_the_same_in_many_shards(spark, rows, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(df.repartition(7), least=20).collect())) == counted_phrases(rows, 20, 2000)
 
 
+def stored(spark, purpose):
+    """Tables of a step that are still in the shared folder."""
+    return set(Path(shared_dir(spark).removeprefix("file:")).glob(f"*-{purpose}-*"))
+
+
 def without_repeats(rows, window):
     words = {i: re.findall("[^\x20\x09-\x0d]+", text or "") for i, text, *_ in rows}
     first = {}
@@ -137,3 +144,9 @@ def test_source_divergence_equals_comparing_all_terms(spark):
     for least, top in ((5, 50), (30, 3), (10**6, 50)):
         assert sorted(map(tuple, source_audit.divergence(df, least, top).collect())) == compared_sources(rows, least, top)
     assert source_audit.divergence(df.limit(0)).count() == 0
+
+
+def test_chunk_counts_make_room_once_terms_are_counted(spark):
+    before = stored(spark, "chunk-counts")
+    source_audit.divergence(spark.createDataFrame(made_up(["a", "b"], docs=9), SCHEMA), 2)
+    assert stored(spark, "chunk-counts") == before

@@ -18,6 +18,7 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tutorstar.llm.staging import stage
+from tutorstar.llm.staging import replace_staged, stage
 
 #: A term is a run of letters and of characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -36,6 +37,8 @@ _GROUP = ["lang", "source"]
 _BLOCK = 1 << 12
 #: Chunks of documents that a task counts before it sends them on.
 _HELD_CHUNKS = 3_000_000
+#: Turns in which counts are shuffled to their terms. Each makes room for the next, so all together never lie on disk.
+_TURNS = 3
 
 
 def _texts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> DataFrame:
@@ -110,12 +113,17 @@ def chunk_terms(counts: DataFrame) -> DataFrame:
 def term_uses(texts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
     """The terms (lang, term) that at least `least_docs` documents of a language hold, and their uses (lang, source, term, count)."""
     counts = stage(chunk_counts(texts, least_docs), "chunk-counts")
-    terms = stage(chunk_terms(counts), "chunk-terms")
+    terms = replace_staged(chunk_terms(counts), "chunk-terms")
     held = terms.select("lang", F.explode(F.array_distinct("terms")).alias("term"), "docs")
     bounds = held.groupBy("lang", "term").agg(F.max("docs").alias("least"), F.sum("docs").alias("most"))
     bounds = stage(bounds.where(f"most >= {least_docs}").select("lang", "term", "least"), "term-bounds")
     found = terms.select("lang", "chunk", F.explode("terms").alias("term")).join(bounds, ["lang", "term"])
-    back = stage(counts.join(found, ["lang", "chunk"]).select("lang", "term", "least", "few", "sources"), "term-counts")
+    found = replace_staged(found, "chunk-finds", terms)
+    turn = F.pmod(F.hash("chunk"), F.lit(_TURNS))
+    turns = [replace_staged(counts.where(turn == at).join(found.where(turn == at).hint("shuffle_hash"), ["lang", "chunk"])
+                            .select("lang", "term", "least", "few", "sources"), "term-counts", *([counts, found] if at == _TURNS - 1 else []))
+             for at in range(_TURNS)]
+    back = reduce(DataFrame.unionByName, turns)
 
     counted = (back.where(f"least < {least_docs}").select("lang", "term", F.explode("few").alias("doc")).distinct()
                .groupBy("lang", "term").count().where(f"count >= {least_docs}"))

@@ -34,14 +34,15 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return staged
 
 
-def replace_staged(df: DataFrame, purpose: str, used: DataFrame) -> DataFrame:
-    """`df` as `stage` returns it. The staged table `used`, which nothing else may still need, makes room.
+def replace_staged(df: DataFrame, purpose: str, *used: DataFrame) -> DataFrame:
+    """`df` as `stage` returns it. The staged tables `used`, which nothing else may still need, make room.
 
     Shuffle files of finished jobs go when the JVM collects garbage, which can be long after; here it is asked to.
     """
     spark = df.sparkSession
     staged = stage(df, purpose)
-    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(used))
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    for table in used:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     spark._jvm.System.gc()
     return staged
