@@ -76,6 +76,18 @@ def stored(spark, purpose):
     return set(Path(shared_dir(spark).removeprefix("file:")).glob(f"*-{purpose}-*"))
 
 
+def test_phrase_shards_of_finished_levels_take_no_space(spark, rows):
+    before = stored(spark, "phrase-shards") | stored(spark, "word-shards")
+    phrases.collocations(spark.createDataFrame(rows, SCHEMA), least=20)
+    assert len((stored(spark, "phrase-shards") | stored(spark, "word-shards")) - before) == 1
+
+
+def test_shards_keep_their_entries_in_rows_of_their_own(spark, rows):
+    # Rows made up of lists would have a reader hold the entries of many shards at once.
+    texts = spark.createDataFrame([(r[2] or "und", r[1] or "") for r in rows], "lang string, text string")
+    assert not [f.name for f in phrases.word_shards(texts).schema if f.dataType.typeName() == "array"]
+
+
 def without_repeats(rows, window):
     words = {i: re.findall("[^\x20\x09-\x0d]+", text or "") for i, text, *_ in rows}
     first = {}

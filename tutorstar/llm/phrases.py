@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tutorstar.llm.staging import stage
+from tutorstar.llm.staging import replace_staged, stage
 from tutorstar.operators.indexing import dense_index
 
 #: Phrases don't reach across these characters.
@@ -63,8 +63,19 @@ class _Shard:
         return len(words)
 
 
+def _rows(shard: int, lang: str, codes: np.ndarray, entries: dict[str, pa.Array]) -> Iterator[pa.RecordBatch]:
+    """A row with the codes of a shard, then a row for each of its entries, numbered by `at`.
+
+    Readers take thousands of rows at a time, so entries in lists would have them hold many shards at once."""
+    size = len(entries["uses"])
+    yield pa.record_batch({"shard": pa.array([shard]), "lang": pa.array([lang]), "codes": pa.array([codes.tobytes()]), "at": pa.nulls(1, pa.int32()),
+                           **{name: pa.nulls(1, column.type) for name, column in entries.items()}})
+    yield pa.record_batch({"shard": pa.repeat(shard, size), "lang": pa.repeat(lang, size), "codes": pa.nulls(size, pa.binary()),
+                           "at": pa.array(np.arange(size, dtype=np.int32)), **entries})
+
+
 def word_shards(texts: DataFrame) -> DataFrame:
-    """(shard, lang, codes, words, counts): texts as numbers; number n is the n-th of `words`, which occurs `counts` times."""
+    """(shard, lang, codes, at, phrase, uses): texts as numbers, then the words that they stand for: n + 1 for the one at n."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Shards are numbered from the place of their partition on, so a repeated task numbers them alike.
         numbers, shards, size = count(TaskContext.get().partitionId() << 33), defaultdict(_Shard), 0
@@ -72,31 +83,32 @@ def word_shards(texts: DataFrame) -> DataFrame:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 size += shards[lang].add(text)
                 if size >= SHARD_WORDS:
-                    yield from (row(next(numbers), of, shard) for of, shard in shards.items())
+                    for of, shard in shards.items():
+                        yield from rows(next(numbers), of, shard)
                     shards, size = defaultdict(_Shard), 0
-        yield from (row(next(numbers), of, shard) for of, shard in shards.items())
+        for of, shard in shards.items():
+            yield from rows(next(numbers), of, shard)
 
-    def row(number: int, lang: str, shard: _Shard) -> pa.RecordBatch:
+    def rows(number: int, lang: str, shard: _Shard) -> Iterator[pa.RecordBatch]:
         codes, words = np.concatenate(shard.parts), list(shard.numbers)[1:]
-        return pa.record_batch({"shard": pa.array([number]), "lang": pa.array([lang]), "codes": pa.array([codes.tobytes()]),
-                                "words": pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())),
-                                "counts": pa.array([np.bincount(codes, minlength=len(words) + 1)[1:]])})
+        return _rows(number, lang, codes, {"phrase": pa.array(words, pa.binary()).cast(pa.string()),
+                                           "uses": pa.array(np.bincount(codes, minlength=len(words) + 1)[1:])})
 
-    return texts.mapInArrow(run, "shard long, lang string, codes binary, words array<string>, counts array<long>")
+    return texts.mapInArrow(run, "shard long, lang string, codes binary, at int, phrase string, uses long")
 
 
 def longer_phrases(shards: DataFrame) -> DataFrame:
     """Shards of phrases one word longer, from (shard, lang, codes, found), with their counting quotient filters.
 
-    `found` numbers the frequent phrases among those that `codes` names by place. In the result, code n is the
-    n-th counter of the filter (quotients, remainders, counts).
+    `found` numbers the frequent phrases among those that `codes` names by place; it has the place in the upper
+    half and the number in the lower one. In the result, code n + 1 is the counter (quotient, remainder, uses) at n.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, lang, codes, found in zip(*(batch[name] for name in ("shard", "lang", "codes", "found"))):
-                codes, (at, ids) = np.frombuffer(codes.as_py(), np.int32), (x.to_numpy() for x in found.values.flatten())
+                codes, found = np.frombuffer(codes.as_py(), np.int32), found.values.to_numpy().view(np.uint64)
                 table = np.zeros(codes.max() + 1, np.uint64)
-                table[at + 1] = ids
+                table[(found >> _HALF).astype(np.int64) + 1] = found.astype(np.uint32)
                 here = table[codes]
                 here = here[(here != 0) | (np.append(0, here[:-1]) != 0)]  # Gaps shrink to one place.
                 first, second = here[:-1], here[1:]
@@ -104,19 +116,22 @@ def longer_phrases(shards: DataFrame) -> DataFrame:
                 keys, places, counts = np.unique(permuted((first << _HALF | second)[whole]), return_inverse=True, return_counts=True)
                 longer = np.zeros(len(first), np.int32)
                 longer[whole] = places + 1
-                yield pa.record_batch({
-                    "shard": pa.array([shard.as_py()]), "lang": pa.array([lang.as_py()]), "codes": pa.array([longer.tobytes()]),
-                    "quotients": pa.array([(keys >> _HALF).astype(np.uint32).view(np.int32)]),
-                    "remainders": pa.array([keys.astype(np.uint32).view(np.int32)]), "counts": pa.array([counts])})
+                yield from _rows(shard.as_py(), lang.as_py(), longer, {
+                    "quotient": pa.array((keys >> _HALF).astype(np.uint32).view(np.int32)),
+                    "remainder": pa.array(keys.astype(np.uint32).view(np.int32)), "uses": pa.array(counts)})
+
+    return shards.mapInArrow(run, "shard long, lang string, codes binary, at int, quotient int, remainder int, uses long")
+
 
-    return shards.mapInArrow(run, "shard long, lang string, codes binary, quotients array<int>, remainders array<int>, counts array<long>")
+def _entries(shards: DataFrame) -> DataFrame:
+    return shards.where("codes is null").drop("codes")
 
 
-def _with_numbers(shards: DataFrame, entries: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
-    """Shards with the numbers of those of their `entries` that are frequent; shards without any drop out."""
-    found = (entries.join(frequent.select(*key, "id").hint("rebalance"), key).groupBy("shard")
-             .agg(F.collect_list(F.struct("at", "id")).alias("found")))
-    return shards.select("shard", "lang", "codes").join(found, "shard")
+def _with_numbers(shards: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
+    """Shards with the numbers of those of their entries that are frequent; shards without any drop out."""
+    found = (_entries(shards).select("shard", "at", *key).join(frequent.select(*key, "id").hint("rebalance"), key).groupBy("shard")
+             .agg(F.collect_list(F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("id"))).alias("found")))
+    return shards.where("codes is not null").select("shard", "lang", "codes").join(found, "shard")
 
 
 @F.pandas_udf(StructType().add("first", LongType()).add("second", LongType()))
@@ -133,30 +148,27 @@ def phrase_counts(texts: DataFrame, max_words: int, least: int) -> tuple[DataFra
     `second` are the numbers of the phrases that lack the last and the first word.
     """
     shards = stage(word_shards(texts), "word-shards")
-    entries = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "of"))
-    entries = entries.select("shard", "lang", "at", F.col("of.words").alias("phrase"), F.col("of.counts").alias("uses"))
-    words = stage(entries.groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")), "words")
+    words = replace_staged(_entries(shards).groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")), "words")
+    totals = stage(words.groupBy("lang").agg(F.sum("uses").alias("n")), "totals")
     none = F.lit(None).cast("long")
-    frequent = stage(dense_index(words.where(F.col("uses") >= least), [F.col("lang"), F.col("phrase")], name="id").select(
-        "lang", "id", F.lit(1).alias("size"), "phrase", F.col("phrase").alias("last"), "uses", none.alias("first"), none.alias("second")), "phrases")
+    frequent = replace_staged(dense_index(words.where(F.col("uses") >= least), [F.col("lang"), F.col("phrase")], name="id").select(
+        "lang", "id", F.lit(1).alias("size"), "phrase", F.col("phrase").alias("last"), "uses", none.alias("first"), none.alias("second")), "phrases", words)
     levels, key = [frequent], ["lang", "phrase"]
     for size in range(2, max_words + 1):
-        shards = stage(longer_phrases(_with_numbers(shards, entries, frequent, key)), "phrase-shards")
+        # The shards of one level make room for those of the next.
+        shards = replace_staged(longer_phrases(_with_numbers(shards, frequent, key)), "phrase-shards", shards)
         key = ["quotient", "remainder"]
-        entries = (shards.select("shard", "lang", F.posexplode(F.arrays_zip("quotients", "remainders", "counts")).alias("at", "of"))
-                   .select("shard", "lang", "at", F.col("of.quotients").alias("quotient"), F.col("of.remainders").alias("remainder"),
-                           F.col("of.counts").alias("uses")))
-        merged = entries.groupBy("lang", *key).agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
+        merged = _entries(shards).groupBy("lang", *key).agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
         merged = dense_index(merged, [F.col("quotient"), F.col("remainder")], name="id").withColumn("parts", _parts(*key))
         shorter = frequent.select(F.col("id").alias("first"), F.col("phrase").alias("start"))
         ends = frequent.select(F.col("id").alias("second"), "last")
-        frequent = stage(merged.select("lang", "id", F.lit(size).alias("size"), "uses", "parts.*", *key).join(shorter, "first").join(ends, "second")
+        frequent = replace_staged(merged.select("lang", "id", F.lit(size).alias("size"), "uses", "parts.*", *key).join(shorter, "first").join(ends, "second")
                          .select("lang", "id", "size", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "uses", "first", "second", *key), "phrases")
         levels.append(frequent.drop(*key))
     phrases = levels[0]
     for level in levels[1:]:
         phrases = phrases.unionByName(level)
-    return words.groupBy("lang").agg(F.sum("uses").alias("n")), phrases
+    return totals, phrases
 
 
 def _exact(value: Column) -> Column:
