@@ -126,6 +126,19 @@ def test_repeated_passages_of_odd_rows(spark):
     assert substring_dedup.drop_repeated_passages(df.limit(0)).count() == 0
 
 
+def test_no_step_shuffles_the_windows_twice(spark, monkeypatch):
+    staged, read = substring_dedup.replace_staged, []
+
+    def spy(df, purpose, *used):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        read.append((purpose, len(re.findall(r"Relation \[doc_id#\w+,version#\w+,at#", plan))))
+        return staged(df, purpose, *used)
+
+    monkeypatch.setattr(substring_dedup, "replace_staged", spy)
+    substring_dedup.drop_repeated_passages(spark.createDataFrame(made_up(["a", "b"], docs=9), SCHEMA))
+    assert max(times for _, times in read) == 1
+
+
 def compared_sources(rows, least, top):
     docs, uses, sources = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for _, text, lang, source, *_ in rows:

@@ -140,16 +140,18 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, window: int) -> DataFr
 
     # One half of the hash will do here: a wrong match only has windows compared that differ.
     short_windows = stage(_places(texts, short, window).drop("low"), "short-windows")
-    common = short_windows.groupBy("high").count().where("count > 1").select("high")
+    # Those that occur again are stored by themselves, so that the shuffle that counts makes room for the one that joins.
+    common = replace_staged(short_windows.groupBy("high").count().where("count > 1").select("high"), "common-windows")
     candidates = _by_document(short_windows.join(common.hint("rebalance"), "high")).join(copies, ["doc_id", "version"], "left_anti")
-    candidates = replace_staged(candidates, "candidates", short_windows)
+    candidates = replace_staged(candidates, "candidates", short_windows, common)
 
     extended = texts.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "text", "places")
     long_windows = replace_staged(_places(extended, full, window), "long-windows", candidates)
     first = (long_windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").drop("last"))
+    first = replace_staged(first, "first-windows")
     repeated = long_windows.join(first.hint("rebalance"), ["high", "low"]).where("doc_id > first")
-    return replace_staged(_by_document(repeated), "repeated-windows", long_windows)
+    return replace_staged(_by_document(repeated), "repeated-windows", long_windows, first)
 
 
 def without_windows(text: str, starts: np.ndarray | None, copy: bool, window: int) -> tuple[str, int, int]:
