@@ -139,6 +139,21 @@ def test_no_step_shuffles_the_windows_twice(spark, monkeypatch):
     assert max(times for _, times in read) == 1
 
 
+def test_no_turn_compares_most_of_the_windows(spark, monkeypatch):
+    staged, sizes = substring_dedup.replace_staged, []
+
+    def spy(df, purpose, *used):
+        table = staged(df, purpose, *used)
+        if purpose == "first-windows":
+            sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "replace_staged", spy)
+    passage = " ".join(f"p{i}" for i in range(600))
+    substring_dedup.drop_repeated_passages(spark.createDataFrame([(i, f"{passage} {i}", *"abcd") for i in range(3)], SCHEMA))
+    assert sum(sizes) == 588 and max(sizes) < 294
+
+
 def compared_sources(rows, least, top):
     docs, uses, sources = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for _, text, lang, source, *_ in rows:

@@ -17,6 +17,7 @@ documents by joins that adaptive execution can split, so a passage may stand in
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ from tutorstar.llm.staging import replace_staged, stage
 _MIX = np.array([[0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], [0xD6E8FEB86659FD93, 0xA0761D6478BD642F]], np.uint64)
 #: Rows that a task puts together before it sends them on.
 _BLOCK = 500_000
+#: Turns in which long windows are compared. Each makes room for the next, so their shuffles never lie on disk all together.
+_TURNS = 3
 
 
 class WordHashes(dict):
@@ -147,11 +150,17 @@ def repeated_windows(texts: DataFrame, copies: DataFrame, window: int) -> DataFr
 
     extended = texts.join(candidates, ["doc_id", "version"]).select("doc_id", "version", "text", "places")
     long_windows = replace_staged(_places(extended, full, window), "long-windows", candidates)
-    first = (long_windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").drop("last"))
-    first = replace_staged(first, "first-windows")
-    repeated = long_windows.join(first.hint("rebalance"), ["high", "low"]).where("doc_id > first")
-    return replace_staged(_by_document(repeated), "repeated-windows", long_windows, first)
+    turn = F.pmod(F.col("high"), F.lit(_TURNS))
+    found = []
+    for at in range(_TURNS):
+        windows = long_windows.where(turn == at)
+        first = (windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                 .where("first < last").drop("last"))
+        first = replace_staged(first, "first-windows")
+        repeated = windows.join(first.hint("rebalance"), ["high", "low"]).where("doc_id > first")
+        found.append(replace_staged(_by_document(repeated), "repeated-windows", first, *([long_windows] if at == _TURNS - 1 else [])))
+    places = F.flatten(F.collect_list("places")).alias("places")
+    return replace_staged(reduce(DataFrame.unionByName, found).groupBy("doc_id", "version").agg(places), "repeated-places", *found)
 
 
 def without_windows(text: str, starts: np.ndarray | None, copy: bool, window: int) -> tuple[str, int, int]:
