@@ -190,3 +190,12 @@ def test_chunk_counts_make_room_once_terms_are_counted(spark):
     before = stored(spark, "chunk-counts")
     source_audit.divergence(spark.createDataFrame(made_up(["a", "b"], docs=9), SCHEMA), 2)
     assert stored(spark, "chunk-counts") == before
+
+
+def test_counted_chunks_are_held_in_little_memory():
+    tally = source_audit._Tally(1 << 33)
+    tally.add(("en", "s1"), b"one two three two")
+    assert sum(column.nbytes for column in tally.parts[0]) <= 3 * 16
+    assert [batch.to_pylist() for batch in tally.batches(2)] == [[
+        {"lang": "en", "chunk": chunk, "docs": 1, "few": [1 << 33], "sources": [{"source": "s1", "uses": uses}]}
+        for chunk, uses in (("one", 1), ("two", 2), ("three", 1))]]

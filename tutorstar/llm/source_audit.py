@@ -48,36 +48,47 @@ def _texts(docs: DataFrame, text_col: str, lang_col: str, source_col: str) -> Da
 
 
 class _Tally:
-    """Chunks counted by document, as sorted arrays."""
+    """Chunks counted by document, as sorted arrays of 32-bit numbers."""
 
     def __init__(self, first_doc: int):
         self.numbers, self.groups = defaultdict(count().__next__), defaultdict(count().__next__)
-        self.next_doc, self.parts, self.size = first_doc, [], 0
+        self.first_doc, self.docs, self.parts, self.size = first_doc, 0, [], 0
 
     def add(self, group: tuple[str, str], text: bytes) -> None:
         chunks = text.split()  # Of bytes, this splits at ASCII white space alone.
-        found, uses = np.unique(np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks)), return_counts=True)
-        self.parts.append((found, uses, np.full(len(found), self.groups[group]), np.full(len(found), self.next_doc)))
-        self.next_doc, self.size = self.next_doc + 1, self.size + len(found)
-
-    def rows(self, lang: str, least_docs: int) -> pa.RecordBatch:
+        found, uses = np.unique(np.fromiter(map(self.numbers.__getitem__, chunks), np.int32, len(chunks)), return_counts=True)
+        self.parts.append((found, uses.astype(np.int32), np.full(len(found), self.groups[group], np.int32), np.full(len(found), self.docs, np.int32)))
+        self.docs, self.size = self.docs + 1, self.size + len(found)
+
+    def batches(self, least_docs: int) -> Iterator[pa.RecordBatch]:
+        """A batch for each language. The tally is used up."""
+        counts, self.parts = [np.concatenate(column) for column in zip(*self.parts)], []
+        names = pa.array(self.numbers, pa.binary())
+        self.numbers.clear()
+        for lang in {of for of, _ in self.groups}:
+            yield self._rows(lang, least_docs, names, *counts)
+
+    def _rows(self, lang: str, least_docs: int, names: pa.Array, chunks: np.ndarray, uses: np.ndarray, groups: np.ndarray,
+              docs: np.ndarray) -> pa.RecordBatch:
         """One row for each chunk of a language, with its documents where they are few."""
-        chunks, uses, groups, docs = map(np.concatenate, zip(*self.parts))
         sources = [source if of == lang else None for of, source in self.groups]
         own = np.flatnonzero(np.array([source is not None for source in sources])[groups])
         own = own[np.lexsort((groups[own], chunks[own]))]
         chunks, uses, groups, docs = chunks[own], uses[own], groups[own], docs[own]
-        starts = np.flatnonzero(np.diff(chunks, prepend=-1))
+        none = np.int32(-1)
+        another = np.diff(chunks, prepend=none) != 0
+        starts = np.flatnonzero(another)
         held = np.diff(starts, append=len(chunks))
-        by_source = np.flatnonzero((np.diff(chunks, prepend=-1) != 0) | (np.diff(groups, prepend=-1) != 0))
+        by_source = np.flatnonzero(another | (np.diff(groups, prepend=none) != 0))
         few = np.repeat(held < least_docs, held)
         ends = np.append(np.searchsorted(by_source, starts), len(by_source))
         totals = pa.StructArray.from_arrays(
-            [pa.array(sources, pa.string()).take(pa.array(groups[by_source])), pa.array(np.add.reduceat(uses, by_source) if len(own) else uses)], ["source", "uses"])
-        names = pa.array(self.numbers, pa.binary()).take(pa.array(chunks[starts])).cast(pa.string())
+            [pa.array(sources, pa.string()).take(pa.array(groups[by_source])),
+             pa.array(np.add.reduceat(uses, by_source, dtype=np.int64) if len(own) else uses.astype(np.int64))], ["source", "uses"])
         return pa.record_batch({
-            "lang": pa.repeat(pa.scalar(lang, pa.string()), len(starts)), "chunk": names, "docs": pa.array(held),
-            "few": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.where(held < least_docs, held, 0))), pa.int32()), pa.array(docs[few])),
+            "lang": pa.repeat(pa.scalar(lang, pa.string()), len(starts)), "chunk": names.take(pa.array(chunks[starts])).cast(pa.string()), "docs": pa.array(held),
+            "few": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.where(held < least_docs, held, 0))), pa.int32()),
+                                            pa.array(docs[few].astype(np.int64) + self.first_doc)),
             "sources": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), totals)})
 
 
@@ -95,10 +106,10 @@ def chunk_counts(texts: DataFrame, least_docs: int) -> DataFrame:
             for lang, source, text in zip(langs, sources, texts):
                 tally.add((lang, source), text)
                 if tally.size >= _HELD_CHUNKS:
-                    yield from (tally.rows(of, least_docs) for of in {of for of, _ in tally.groups})
-                    tally = _Tally(tally.next_doc)
+                    yield from tally.batches(least_docs)
+                    tally = _Tally(tally.first_doc + tally.docs)
         if tally.size:
-            yield from (tally.rows(of, least_docs) for of in {of for of, _ in tally.groups})
+            yield from tally.batches(least_docs)
 
     return texts.mapInArrow(counted, "lang string, chunk string, docs long, few array<long>, sources array<struct<source: string, uses: long>>")
 
