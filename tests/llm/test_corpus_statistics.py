@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tutorstar.llm import phrases, source_audit, substring_dedup
 from tutorstar.sources.tables import shared_dir
@@ -88,6 +89,16 @@ def test_shards_keep_their_entries_in_rows_of_their_own(spark, rows):
     assert not [f.name for f in phrases.word_shards(texts).schema if f.dataType.typeName() == "array"]
 
 
+def test_frequent_entries_of_shards_are_found_in_turns(spark, rows):
+    # One lookup of all entries would take the disk for all of them at once.
+    texts = spark.createDataFrame([(r[2] or "und", r[1] or "") for r in rows], "lang string, text string")
+    entries = phrases.word_shards(texts).where("codes is null")
+    known = entries.select("lang", "phrase").distinct().withColumn("id", F.lit(7).cast("long"))
+    turns = [{(r.shard, r.found >> 32) for r in t.collect()} for t in phrases._frequent_places(phrases.word_shards(texts), known, ["lang", "phrase"])]
+    assert all(turns) and len(turns) > 1
+    assert sum(map(len, turns)) == entries.count() and set.union(*turns) == {(r.shard, r.at) for r in entries.collect()}
+
+
 def without_repeats(rows, window):
     words = {i: re.findall("[^\x20\x09-\x0d]+", text or "") for i, text, *_ in rows}
     first = {}

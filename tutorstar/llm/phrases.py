@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -25,13 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tutorstar.llm.staging import replace_staged, stage
+from tutorstar.llm.staging import COMPACT, replace_staged, stage
 from tutorstar.operators.indexing import dense_index
 
 #: Phrases don't reach across these characters.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Words that a task puts into one shard.
 SHARD_WORDS = 1_000_000
+#: Entries of shards are looked up in so many turns; the shuffles of each make room for the next.
+TURNS = 3
 # A byte that UTF-8 never uses stands for the end of a piece.
 _END = b"\xff"
 _TO_END = bytes.maketrans(PIECE_ENDS, _END * len(PIECE_ENDS))
@@ -127,10 +130,19 @@ def _entries(shards: DataFrame) -> DataFrame:
     return shards.where("codes is null").drop("codes")
 
 
-def _with_numbers(shards: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
+def _frequent_places(shards: DataFrame, frequent: DataFrame, key: list[str]) -> list[DataFrame]:
+    """(shard, found) for each entry that is frequent: its place in the upper half, its number in the lower one."""
+    places, number = [], F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("id")).alias("found")
+    for turn in range(TURNS):
+        own, known = (df.where(F.pmod(F.xxhash64(*key), F.lit(TURNS)) == turn) for df in (_entries(shards), frequent))
+        places.append(replace_staged(own.select("shard", "at", *key).join(known.select(*key, "id").hint("rebalance"), key)
+                                     .select("shard", number), "frequent-places", **COMPACT))
+    return places
+
+
+def _with_numbers(shards: DataFrame, places: list[DataFrame]) -> DataFrame:
     """Shards with the numbers of those of their entries that are frequent; shards without any drop out."""
-    found = (_entries(shards).select("shard", "at", *key).join(frequent.select(*key, "id").hint("rebalance"), key).groupBy("shard")
-             .agg(F.collect_list(F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("id"))).alias("found")))
+    found = reduce(DataFrame.unionByName, places).groupBy("shard").agg(F.collect_list("found").alias("found"))
     return shards.where("codes is not null").select("shard", "lang", "codes").join(found, "shard")
 
 
@@ -147,7 +159,7 @@ def phrase_counts(texts: DataFrame, max_words: int, least: int) -> tuple[DataFra
     Phrases are (lang, id, size, phrase, last, uses, first, second): `last` is the last word, `first` and
     `second` are the numbers of the phrases that lack the last and the first word.
     """
-    shards = stage(word_shards(texts), "word-shards")
+    shards = stage(word_shards(texts), "word-shards", **COMPACT)
     words = replace_staged(_entries(shards).groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")), "words")
     totals = stage(words.groupBy("lang").agg(F.sum("uses").alias("n")), "totals")
     none = F.lit(None).cast("long")
@@ -156,7 +168,8 @@ def phrase_counts(texts: DataFrame, max_words: int, least: int) -> tuple[DataFra
     levels, key = [frequent], ["lang", "phrase"]
     for size in range(2, max_words + 1):
         # The shards of one level make room for those of the next.
-        shards = replace_staged(longer_phrases(_with_numbers(shards, frequent, key)), "phrase-shards", shards)
+        places = _frequent_places(shards, frequent, key)
+        shards = replace_staged(longer_phrases(_with_numbers(shards, places)), "phrase-shards", shards, *places, **COMPACT)
         key = ["quotient", "remainder"]
         merged = _entries(shards).groupBy("lang", *key).agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
         merged = dense_index(merged, [F.col("quotient"), F.col("remainder")], name="id").withColumn("parts", _parts(*key))
