@@ -5,6 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tutorstar.operators import emissions
 from tutorstar.operators.emissions import PRECEDENCE, kept_emissions, ranked_emissions
 from tutorstar.plans import facts as fact_plans
 from tutorstar.sources.drops import raw_schema
@@ -50,3 +51,13 @@ def test_emissions_are_dealt_out_before_they_are_sorted(spark):
     for chosen in (kept_emissions(raw, ["session_id"]), ranked_emissions(raw, ["session_id"])):
         steps = chosen._jdf.queryExecution().sparkPlan().toString()
         assert "monotonically_increasing_id" in steps and "Exchange" in steps
+
+
+def test_tasks_that_choose_emissions_get_no_more_rows_as_tables_grow(spark, monkeypatch):
+    monkeypatch.setattr(emissions, "PIECE_ROWS", 50)
+    for rows in (500, 2000):
+        # Made-up emissions; each session has four, one of them is the latest.
+        raw = spark.range(rows).selectExpr("cast(id div 4 as string) session_id", *[f"cast(id as string) {c}" for c in PRECEDENCE])
+        for chosen in (kept_emissions(raw, ["session_id"]), ranked_emissions(raw, ["session_id"]).where("_kept")):
+            assert chosen.count() == rows // 4
+            assert chosen.rdd.getNumPartitions() == rows // 50
