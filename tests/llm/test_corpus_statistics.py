@@ -72,6 +72,23 @@ def test_phrases_are_the_same_in_many_shards(spark, rows, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(df.repartition(7), least=20).collect())) == counted_phrases(rows, 20, 2000)
 
 
+def test_phrases_of_very_common_words_are_counted_over_many_slots(spark, rows, monkeypatch):
+    monkeypatch.setattr(phrases, "SLOT_WINDOWS", 500)
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, phrases.collocations(df, least=20).collect())) == counted_phrases(rows, 20, 2000)
+
+
+def test_windows_hold_no_more_when_more_phrases_are_frequent(spark):
+    # Each text repeats one phrase of its own, so with three times the copies all phrases become frequent.
+    def held(copies):
+        texts = spark.createDataFrame([("en", f"a{i} b{i} c{i} d{i} e{i}") for i in range(40)] * copies, "lang string, text string")
+        words = phrases.word_shards(texts.coalesce(1))
+        known = words.where("codes is null").select("lang", "phrase", (F.col("at") + 1).cast("long").alias("id"))
+        numbered = phrases._with_numbers(words, phrases._frequent_places(words, known, ["lang", "phrase"]))
+        return sum(len(r.uses) // 4 for r in phrases.phrase_windows(numbered, 5, 3, 0).collect())
+    assert held(1) == held(3) == 160
+
+
 def stored(spark, purpose):
     """Tables of a step that are still in the shared folder."""
     return set(Path(shared_dir(spark).removeprefix("file:")).glob(f"*-{purpose}-*"))

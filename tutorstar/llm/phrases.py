@@ -1,14 +1,16 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Texts are put into shards that fit into memory, their words numbered. Phrases are counted level by level: two
-frequent phrases that overlap in all but one word make up a longer one. The numbers of both, packed into 64
-bits, name it without loss, as no part of a frequent phrase can be rare.
-
-A shard counts its phrases in a counting quotient filter. An invertible permutation spreads the packed numbers
-evenly; their upper half is the quotient that says where a counter belongs, and the lower half is kept in full
-as its remainder. The counters are sorted, exact, and twelve bytes each. The filters of all shards are merged
-by adding up counters of equal quotient and remainder. Frequent ones are turned back into the two phrases that
-they stand for, numbered, and sent back to the shards that hold them, for the next level.
+Texts are put into shards that fit into memory, their words numbered. No part of a frequent phrase can be rare, so
+only frequent words count, and each of them begins a window: the words up to the longest phrase that can start there.
+
+Windows are counted in a counting quotient filter that is spread over the cluster. The numbers of a window's first
+two words are packed into 64 bits without loss, and an invertible permutation spreads these evenly. The upper half is
+the quotient, which says in what slot the window is counted. So all phrases that begin with the same two words meet in
+one slot, and one shuffle of the windows counts phrases of every length. A slot keeps exact, sorted counters, first of
+two words, then of each frequent phrase with the word that follows it.
+
+Two very common words may begin more windows than a slot should hold. Those are dealt out by their third word too, and
+the counts that their slots have of the pair are added up.
 """
 
 from __future__ import annotations
@@ -19,12 +21,10 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from tutorstar.llm.staging import COMPACT, replace_staged, stage
 from tutorstar.operators.indexing import dense_index
@@ -33,6 +33,8 @@ from tutorstar.operators.indexing import dense_index
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Words that a task puts into one shard.
 SHARD_WORDS = 1_000_000
+#: Windows that a slot holds on average, and the uses of a word from which on it counts as very common.
+SLOT_WINDOWS = 500_000
 #: Entries of shards are looked up in so many turns; the shuffles of each make room for the next.
 TURNS = 3
 # A byte that UTF-8 never uses stands for the end of a piece.
@@ -100,30 +102,88 @@ def word_shards(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "shard long, lang string, codes binary, at int, phrase string, uses long")
 
 
-def longer_phrases(shards: DataFrame) -> DataFrame:
-    """Shards of phrases one word longer, from (shard, lang, codes, found), with their counting quotient filters.
+def phrase_windows(shards: DataFrame, max_words: int, slots: int, common: int) -> DataFrame:
+    """(slot, windows, uses): where frequent words begin phrases, from (codes, found) of each shard, with copies counted.
 
-    `found` numbers the frequent phrases among those that `codes` names by place; it has the place in the upper
-    half and the number in the lower one. In the result, code n + 1 is the counter (quotient, remainder, uses) at n.
-    """
+    `found` numbers the frequent words among those that `codes` names by place; it has the place in the upper half
+    and the number in the lower one. Words numbered up to `common` are the very common ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, lang, codes, found in zip(*(batch[name] for name in ("shard", "lang", "codes", "found"))):
+            for codes, found in zip(batch["codes"], batch["found"]):
                 codes, found = np.frombuffer(codes.as_py(), np.int32), found.values.to_numpy().view(np.uint64)
-                table = np.zeros(codes.max() + 1, np.uint64)
+                table = np.zeros(codes.max() + 1, np.int32)
                 table[(found >> _HALF).astype(np.int64) + 1] = found.astype(np.uint32)
-                here = table[codes]
-                here = here[(here != 0) | (np.append(0, here[:-1]) != 0)]  # Gaps shrink to one place.
-                first, second = here[:-1], here[1:]
-                whole = (first != 0) & (second != 0)
-                keys, places, counts = np.unique(permuted((first << _HALF | second)[whole]), return_inverse=True, return_counts=True)
-                longer = np.zeros(len(first), np.int32)
-                longer[whole] = places + 1
-                yield from _rows(shard.as_py(), lang.as_py(), longer, {
-                    "quotient": pa.array((keys >> _HALF).astype(np.uint32).view(np.int32)),
-                    "remainder": pa.array(keys.astype(np.uint32).view(np.int32)), "uses": pa.array(counts)})
-
-    return shards.mapInArrow(run, "shard long, lang string, codes binary, at int, quotient int, remainder int, uses long")
+                yield from dealt_out(np.append(table[codes], np.zeros(max_words - 1, np.int32)))
+
+    def dealt_out(words: np.ndarray) -> Iterator[pa.RecordBatch]:
+        windows = np.lib.stride_tricks.sliding_window_view(words, max_words).T
+        windows = windows[:, (windows[0] != 0) & (windows[1] != 0)]
+        for before, word in zip(windows[1:], windows[2:]):
+            word[before == 0] = 0  # Nothing counts beyond a gap.
+        if not windows.size:
+            return
+        mixed = permuted(_packed(windows[0], windows[1]))
+        if max_words > 2:
+            mixed = np.where(_both_common(windows, common), permuted(mixed ^ windows[2].astype(np.uint64)), mixed)
+        quotient, rest = mixed >> _HALF, mixed
+        for word in windows[2:]:
+            rest = permuted(rest ^ word.astype(np.uint64))
+        # Copies of a window come to stand together, and so do the windows of a slot.
+        order = np.argsort(quotient << _HALF | rest >> _HALF)
+        windows, slot = windows[:, order], (quotient[order] * np.uint64(slots) >> _HALF).astype(np.int32)
+        first = np.flatnonzero(np.append(True, (windows[:, 1:] != windows[:, :-1]).any(axis=0)))
+        uses = np.diff(np.append(first, len(slot))).astype(np.int32)
+        windows, slot = windows[:, first], slot[first]
+        edges = [0, *(np.flatnonzero(np.diff(slot)) + 1), len(slot)]
+        parts = list(zip(edges, edges[1:]))
+        yield pa.record_batch({"slot": pa.array(slot[edges[:-1]]), "windows": pa.array([_compact(windows[:, a:z]) for a, z in parts], pa.binary()),
+                               "uses": pa.array([uses[a:z].tobytes() for a, z in parts], pa.binary())})
+
+    return shards.select("codes", "found").mapInArrow(run, "slot int, windows binary, uses binary")
+
+
+def _packed(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return upper.astype(np.uint64) << _HALF | lower.astype(np.uint64)
+
+
+def _compact(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second ones and so on; `_numbers` reads them."""
+    return pa.compress(np.frombuffer(numbers.tobytes(), np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _numbers(compact: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(compact, 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.frombuffer(planes.reshape(4, -1).T.tobytes(), np.int32)
+
+
+def _both_common(words: np.ndarray, common: int) -> np.ndarray:
+    return (words[0] <= common) & (words[1] <= common)
+
+
+def counted_windows(windows: DataFrame, max_words: int, least: int, common: int) -> DataFrame:
+    """(words, uses): phrases of two and more words that occur at least `least` times, as the numbers of their words."""
+    def run(table: pa.Table) -> pa.Table:
+        each = [np.frombuffer(u, np.int32) for u in table["uses"].to_pylist()]
+        here = np.concatenate([_numbers(w, max_words * len(u)).reshape(max_words, -1) for w, u in zip(table["windows"].to_pylist(), each)], axis=1)
+        uses = np.concatenate(each)
+        shorter, words, found = here[0], None, []
+        for last in range(1, max_words):
+            keys, places = np.unique(permuted(_packed(shorter, here[last])), return_inverse=True)
+            counts, packed = np.bincount(places, uses, len(keys)).astype(np.int64), restored(keys)
+            start, end = (packed >> _HALF).astype(np.int64), packed.astype(np.uint32).astype(np.int32)
+            words = np.vstack([start.astype(np.int32) if words is None else words[:, start], end])
+            frequent = counts >= least
+            # Other slots may hold more of a very common pair.
+            kept = frequent | _both_common(words, common) if last == 1 else frequent
+            found.append(pa.table({"words": pa.ListArray.from_arrays(np.arange(kept.sum() + 1, dtype=np.int32) * (last + 1), words[:, kept].T.ravel()),
+                                   "uses": counts[kept]}))
+            if last + 1 < max_words:
+                longer = frequent[places] & (here[last + 1] != 0)
+                here, uses, shorter = here[:, longer], uses[longer], places[longer]
+        return pa.concat_tables(found)
+
+    counts = windows.groupBy("slot").applyInArrow(run, "words array<int>, uses long")
+    return counts.groupBy("words").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
 
 
 def _entries(shards: DataFrame) -> DataFrame:
@@ -146,42 +206,27 @@ def _with_numbers(shards: DataFrame, places: list[DataFrame]) -> DataFrame:
     return shards.where("codes is not null").select("shard", "lang", "codes").join(found, "shard")
 
 
-@F.pandas_udf(StructType().add("first", LongType()).add("second", LongType()))
-def _parts(quotients: pd.Series, remainders: pd.Series) -> pd.DataFrame:
-    upper, lower = (x.to_numpy(np.int32).view(np.uint32).astype(np.uint64) for x in (quotients, remainders))
-    packed = restored(upper << _HALF | lower)
-    return pd.DataFrame({"first": (packed >> _HALF).astype(np.int64), "second": packed.astype(np.uint32).astype(np.int64)})
-
-
 def phrase_counts(texts: DataFrame, max_words: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Words by language (lang, n), and every phrase of up to `max_words` words that occurs at least `least` times.
 
-    Phrases are (lang, id, size, phrase, last, uses, first, second): `last` is the last word, `first` and
-    `second` are the numbers of the phrases that lack the last and the first word.
+    Phrases are (lang, phrase, words, uses); `words` are the numbers of their words, which differ between languages.
     """
     shards = stage(word_shards(texts), "word-shards", **COMPACT)
     words = replace_staged(_entries(shards).groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")), "words")
     totals = stage(words.groupBy("lang").agg(F.sum("uses").alias("n")), "totals")
-    none = F.lit(None).cast("long")
-    frequent = replace_staged(dense_index(words.where(F.col("uses") >= least), [F.col("lang"), F.col("phrase")], name="id").select(
-        "lang", "id", F.lit(1).alias("size"), "phrase", F.col("phrase").alias("last"), "uses", none.alias("first"), none.alias("second")), "phrases", words)
-    levels, key = [frequent], ["lang", "phrase"]
-    for size in range(2, max_words + 1):
-        # The shards of one level make room for those of the next.
-        places = _frequent_places(shards, frequent, key)
-        shards = replace_staged(longer_phrases(_with_numbers(shards, places)), "phrase-shards", shards, *places, **COMPACT)
-        key = ["quotient", "remainder"]
-        merged = _entries(shards).groupBy("lang", *key).agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
-        merged = dense_index(merged, [F.col("quotient"), F.col("remainder")], name="id").withColumn("parts", _parts(*key))
-        shorter = frequent.select(F.col("id").alias("first"), F.col("phrase").alias("start"))
-        ends = frequent.select(F.col("id").alias("second"), "last")
-        frequent = replace_staged(merged.select("lang", "id", F.lit(size).alias("size"), "uses", "parts.*", *key).join(shorter, "first").join(ends, "second")
-                         .select("lang", "id", "size", F.concat_ws(" ", "start", "last").alias("phrase"), "last", "uses", "first", "second", *key), "phrases")
-        levels.append(frequent.drop(*key))
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.unionByName(level)
-    return totals, phrases
+    # The most frequent words have the lowest numbers.
+    order = [F.desc("uses"), F.col("lang"), F.col("phrase")]
+    frequent = replace_staged(dense_index(words.where(F.col("uses") >= least), order, name="id").select("lang", "id", "phrase", "uses"), "phrases", words)
+    common = frequent.where(F.col("uses") >= SLOT_WINDOWS).count()
+    slots = -(-(totals.agg(F.sum("n")).first()[0] or 1) // SLOT_WINDOWS)
+
+    places = _frequent_places(shards, frequent, ["lang", "phrase"])
+    windows = phrase_windows(_with_numbers(shards, places), max_words, slots, common)
+    longer = replace_staged(counted_windows(windows, max_words, least, common), "phrases", *places)
+    named = (longer.select("words", "uses", F.posexplode("words").alias("at", "id")).join(frequent.select("id", "lang", "phrase"), "id")
+             .groupBy("words", "uses").agg(F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "phrase"))).alias("named")))
+    single = frequent.select("lang", "phrase", F.array(F.col("id").cast("int")).alias("words"), "uses")
+    return totals, single.unionByName(named.select("lang", F.array_join("named.phrase", " ").alias("phrase"), "words", "uses"))
 
 
 def _exact(value: Column) -> Column:
@@ -203,12 +248,13 @@ def collocations(docs: DataFrame, max_words: int = 5, least: int = 100, top: int
     totals, phrases = phrase_counts(texts, max_words, least)
     phrases = stage(phrases, "phrase-counts")
 
-    parts = F.explode(F.array("first", "second"))
-    always = phrases.where("size > 2").select((F.col("size") - 1).alias("size"), parts.alias("id"), "uses").distinct()
-    alone = phrases.where("size > 1").join(always, ["size", "id", "uses"], "left_anti")
+    size = F.size("words")
+    parts = F.explode(F.array(F.slice("words", F.lit(1), size - 1), F.slice("words", F.lit(2), size - 1)))
+    always = phrases.where(size > 2).select(parts.alias("words"), "uses").distinct()
+    alone = phrases.where(size > 1).join(always, ["words", "uses"], "left_anti")
 
-    words = F.split("phrase", " ")
-    cuts = (alone.select("lang", "phrase", F.col("uses").alias("a"), words.alias("words"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
+    cuts = (alone.select("lang", "phrase", F.col("uses").alias("a"), F.split("phrase", " ").alias("words"),
+                         F.explode(F.sequence(F.lit(1), size - 1)).alias("cut"))
             .select("lang", "phrase", "a", "cut", F.array_join(F.slice("words", F.lit(1), F.col("cut")), " ").alias("left"),
                     F.array_join(F.slice("words", F.col("cut") + 1, F.size("words")), " ").alias("right")))
     for part, uses in (("left", "l"), ("right", "r")):
